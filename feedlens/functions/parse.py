@@ -152,3 +152,8 @@ def iso_timestamp(c: Column | str) -> Column:
 def utc_text(ts: Column | str, pattern: str) -> Column:
     """Format a timestamp as UTC wall-clock text, whatever the session time zone."""
     return F.date_format(F.to_utc_timestamp(col(ts), F.current_timezone()), pattern)
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp."""
+    return F.to_date(utc_text(ts, "yyyy-MM-dd"))
