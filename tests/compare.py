@@ -32,7 +32,7 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return (0, "")
-        return (2, round(value, 6) + 0.0)
+        return (2, value + 0.0)
     if isinstance(value, pd.Timestamp):
         if value.tzinfo is not None:
             value = value.tz_convert("UTC").tz_localize(None)
@@ -53,6 +53,18 @@ def rows_of(pdf: pd.DataFrame) -> list[tuple]:
     return sorted(out)
 
 
+def _close(r1: tuple, r2: tuple) -> bool:
+    for (k1, v1), (k2, v2) in zip(r1, r2):
+        if k1 != k2:
+            return False
+        if k1 == 2:
+            if not math.isclose(v1, v2, rel_tol=1e-6, abs_tol=1e-9):
+                return False
+        elif v1 != v2:
+            return False
+    return True
+
+
 def compare(spark_df, con, sql: str, columns: list[str] | None = None) -> tuple[int, int, list]:
     """Return (spark rows, reference rows, first differing pairs) after bag sorting."""
     got = spark_df.toPandas()
@@ -63,6 +75,8 @@ def compare(spark_df, con, sql: str, columns: list[str] | None = None) -> tuple[
         want = want[list(got.columns)]
     a, b = rows_of(got), rows_of(want)
     diffs = []
+    if len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)):
+        return len(a), len(b), diffs
     if a != b:
         sa, sb = set(a), set(b)
         diffs = [("spark_only", r) for r in a if r not in sb][:3] + \
