@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from feedlens.functions.parse import utc_date
 
@@ -30,9 +32,18 @@ def store_days(df: DataFrame, path: str) -> None:
 
 
 def scan(spark: SparkSession, path: str, columns: list[str] | None = None,
-         days: tuple[str, str] | None = None) -> DataFrame:
-    """Read a stored table: only `columns`, and only the `days` (first, last) asked for."""
-    df = spark.read.parquet(path)
+         days: tuple[str, str] | None = None, schema: T.StructType | None = None) -> DataFrame:
+    """Read a stored table: only `columns`, and only the `days` (first, last) asked for.
+
+    With `schema`, a table that has no rows yet (no data files) reads as empty.
+    """
+    if schema is None:
+        df = spark.read.parquet(path)
+    else:
+        try:
+            df = spark.read.schema(schema).parquet(path)
+        except AnalysisException:
+            df = spark.createDataFrame([], schema)
     if days is not None:
         df = df.filter(F.col("slot_date").between(F.to_date(F.lit(days[0])),
                                                   F.to_date(F.lit(days[1]))))
