@@ -272,8 +272,12 @@ def _positions(n_by_col: DataFrame, ps: list[float]) -> DataFrame:
             .withColumn("hi", F.ceil("h").cast("bigint")))
 
 
-def _exact_quantiles(counts: DataFrame, ps: list[float]) -> DataFrame:
-    """`(column, p, q)` from a `(column, x, freq)` value-count table, exactly."""
+# Beyond this many distinct values in one column, order statistics switch from the
+# in-memory `percentile` aggregate to the bucketed position lookup.
+MAX_IN_MEMORY_DISTINCT = 1_000_000
+
+
+def _bucketed_quantiles(counts: DataFrame, ps: list[float]) -> DataFrame:
     ranked = cumulative_counts(counts, "column", "x", "freq")
     sizes = counts.groupBy("column").agg(F.sum("freq").alias("n"))
     pos = _positions(sizes, ps)
@@ -287,6 +291,24 @@ def _exact_quantiles(counts: DataFrame, ps: list[float]) -> DataFrame:
         (F.col("x_lo") + (F.col("h") - F.col("lo")) * (F.col("x_hi") - F.col("x_lo"))).alias("q"))
 
 
+def _exact_quantiles(counts: DataFrame, ps: list[float]) -> DataFrame:
+    """`(column, p, q)` from a `(column, x, freq)` value-count table, exactly.
+
+    When every column has at most `MAX_IN_MEMORY_DISTINCT` distinct values (checked on
+    the value-count table), Spark's `percentile` with frequencies does it in one
+    aggregate; otherwise sorted positions are looked up bucket by bucket, so no task
+    holds a whole column.
+    """
+    widest = counts.groupBy("column").count().agg(F.max("count")).first()[0]
+    if widest is not None and widest > MAX_IN_MEMORY_DISTINCT:
+        return _bucketed_quantiles(counts, ps)
+    probs = F.array(*[F.lit(p) for p in ps])
+    per_col = counts.groupBy("column").agg(
+        F.percentile(F.col("x"), probs, F.col("freq")).alias("qs"))
+    return per_col.select("column", F.inline(F.arrays_zip(probs.alias("p"),
+                                                          F.col("qs").alias("q"))))
+
+
 def quantiles(df: DataFrame, cols: list[str], ps: list[float] = QUANTILES,
               names: list[str] = QUANTILE_NAMES) -> DataFrame:
     """Exact linear quantiles, IQR and median absolute deviation per column.
@@ -296,7 +318,7 @@ def quantiles(df: DataFrame, cols: list[str], ps: list[float] = QUANTILES,
     """
     # The value-count table is read four times below; cut its lineage once.
     counts = numeric_value_counts(df, cols).checkpoint()
-    q = _exact_quantiles(counts, ps)
+    q = _exact_quantiles(counts, ps).checkpoint()
     wide = q.groupBy("column").pivot("p", ps).agg(F.first("q"))
     for p, name in zip(ps, names):
         wide = wide.withColumnRenamed(str(p), name)
@@ -635,44 +657,43 @@ def monotonicity(df: DataFrame, cols: list[str], order: list[str],
                  ranges: int | None = None) -> DataFrame:
     """Whether each column rises or falls along a total row order.
 
-    Rows are range-partitioned on the order key; within each range a lag over the
-    non-null values gives local flags and the first and last values; the ranges are
-    then checked against their neighbours on a table of one row per range.
+    Rows are range-partitioned on the order key; within each range and column a lag
+    over the non-null values gives local flags and the first and last values; ranges
+    are then checked against their neighbours on a table of one row per range and
+    column. All columns go through the same single pass.
     """
     spark = df.sparkSession
     n_ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = F.struct(*[F.col(c) for c in order])
     ranged = (df.select(key.alias("_key"), *cols).repartitionByRange(n_ranges, "_key")
               .withColumn("_range", F.spark_partition_id()))
-    out = None
-    for c in cols:
-        x = F.col(c).cast("double")
-        vals = ranged.select("_range", "_key", x.alias("x")).filter(F.col("x").isNotNull())
-        w = Window.partitionBy("_range").orderBy("_key")
-        prev = F.lag("x").over(w)
-        local = vals.withColumn("prev", prev).groupBy("_range").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.coalesce(F.bool_and(F.col("x") >= F.col("prev")), F.lit(True)).alias("inc"),
-            F.coalesce(F.bool_and(F.col("x") <= F.col("prev")), F.lit(True)).alias("dec"),
-            F.coalesce(F.bool_or(F.col("x") == F.col("prev")), F.lit(False)).alias("tie"),
-            F.min_by("x", "_key").alias("first"), F.max_by("x", "_key").alias("last"))
-        across = Window.orderBy("_range")
-        joined = local.withColumn("prev_last", F.lag("last").over(across))
-        summary = joined.agg(
-            F.sum("n").alias("n"),
-            F.bool_and(F.col("inc") & F.coalesce(F.col("first") >= F.col("prev_last"),
-                                                 F.lit(True))).alias("inc"),
-            F.bool_and(F.col("dec") & F.coalesce(F.col("first") <= F.col("prev_last"),
-                                                 F.lit(True))).alias("dec"),
-            F.bool_or(F.col("tie") | F.coalesce(F.col("first") == F.col("prev_last"),
-                                                F.lit(False))).alias("tie"))
-        row = summary.select(
-            F.lit(c).alias("column"),
-            F.when(F.coalesce(F.col("n"), F.lit(0)) < 2, "constant")
-            .when(F.col("inc") & F.col("dec"), "constant")
-            .when(F.col("inc"), "increasing").when(F.col("dec"), "decreasing")
-            .otherwise("none").alias("monotonic"),
-            F.coalesce((F.col("inc") | F.col("dec")) & ~(F.col("inc") & F.col("dec"))
-                       & ~F.col("tie") & (F.col("n") >= 2), F.lit(False)).alias("strict"))
-        out = row if out is None else out.unionByName(row)
-    return out
+    long = ranged.select("_range", "_key", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("x"))
+        for c in cols]))).filter(F.col("x").isNotNull())
+    w = Window.partitionBy("_range", "column").orderBy("_key")
+    local = long.withColumn("prev", F.lag("x").over(w)).groupBy("_range", "column").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.bool_and(F.col("x") >= F.col("prev")), F.lit(True)).alias("inc"),
+        F.coalesce(F.bool_and(F.col("x") <= F.col("prev")), F.lit(True)).alias("dec"),
+        F.coalesce(F.bool_or(F.col("x") == F.col("prev")), F.lit(False)).alias("tie"),
+        F.min_by("x", "_key").alias("first"), F.max_by("x", "_key").alias("last"))
+    across = Window.partitionBy("column").orderBy("_range")
+    prev_last = F.lag("last").over(across)
+    joined = local.withColumn("prev_last", prev_last)
+    summary = joined.groupBy("column").agg(
+        F.sum("n").alias("n"),
+        F.bool_and(F.col("inc") & F.coalesce(F.col("first") >= F.col("prev_last"),
+                                             F.lit(True))).alias("inc"),
+        F.bool_and(F.col("dec") & F.coalesce(F.col("first") <= F.col("prev_last"),
+                                             F.lit(True))).alias("dec"),
+        F.bool_or(F.col("tie") | F.coalesce(F.col("first") == F.col("prev_last"),
+                                            F.lit(False))).alias("tie"))
+    result = _names(df, cols).join(summary, "column", "left")
+    return result.select(
+        "column",
+        F.when(F.coalesce(F.col("n"), F.lit(0)) < 2, "constant")
+        .when(F.col("inc") & F.col("dec"), "constant")
+        .when(F.col("inc"), "increasing").when(F.col("dec"), "decreasing")
+        .otherwise("none").alias("monotonic"),
+        F.coalesce((F.col("inc") | F.col("dec")) & ~(F.col("inc") & F.col("dec"))
+                   & ~F.col("tie") & (F.col("n") >= 2), F.lit(False)).alias("strict"))

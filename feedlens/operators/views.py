@@ -25,14 +25,14 @@ EXPLODED = {
 VIEW_NAMES = ["events", "mentions", "gkg_main"] + [f"gkg_{name}" for name in EXPLODED]
 
 
-def events_view(events: DataFrame) -> DataFrame:
-    """Cleaned events without lineage: the 33 profiled columns."""
-    return events.select(*S.EVENT_VIEW_COLUMNS)
+def events_view(events: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned events without lineage: the 33 profiled columns (after any `carry`)."""
+    return events.select(*carry, *S.EVENT_VIEW_COLUMNS)
 
 
-def mentions_view(mentions: DataFrame) -> DataFrame:
-    """Cleaned mentions without lineage: the 9 profiled columns."""
-    return mentions.select(*S.MENTION_VIEW_COLUMNS)
+def mentions_view(mentions: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned mentions without lineage: the 9 profiled columns (after any `carry`)."""
+    return mentions.select(*carry, *S.MENTION_VIEW_COLUMNS)
 
 
 def _main_columns():
@@ -40,22 +40,22 @@ def _main_columns():
     return [F.col(c) for c in S.GKG_MAIN_COLUMNS[:4]] + tone
 
 
-def gkg_main_view(gkg: DataFrame) -> DataFrame:
+def gkg_main_view(gkg: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Identifiers, date, source, document and the seven tone fields as flat columns."""
-    return gkg.select(*_main_columns())
+    return gkg.select(*carry, *_main_columns())
 
 
-def explode_view(gkg: DataFrame, name: str) -> DataFrame:
+def explode_view(gkg: DataFrame, name: str, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per item of one list, carrying the record's main columns.
 
     A record with an empty list keeps one row whose item columns are null.
     """
     column, fields = EXPLODED[name]
     if fields is None:
-        return gkg.select(*_main_columns(), F.explode_outer(column).alias(column))
+        return gkg.select(*carry, *_main_columns(), F.explode_outer(column).alias(column))
     items = F.transform(column, lambda item: F.struct(
         *[item[f].alias(f"{column}_{f}") for f in fields]))
-    return gkg.select(*_main_columns(), F.inline_outer(items))
+    return gkg.select(*carry, *_main_columns(), F.inline_outer(items))
 
 
 def explode_locations(gkg: DataFrame) -> DataFrame:

@@ -47,6 +47,13 @@ def _earlier_files(spark: SparkSession, table_root: str, batch_id: int) -> DataF
     return ledger.filter(F.col("batch") < batch_id).select("source_file").distinct()
 
 
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    try:
+        return spark.read.parquet(path).select("source_file")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def store_batch(spark: SparkSession, table: str, lines: DataFrame, batch_id: int,
                 live_root: str, start_slot: str | None = None) -> None:
     """Clean one micro-batch of landed lines and write its live-table folders."""
@@ -60,11 +67,11 @@ def store_batch(spark: SparkSession, table: str, lines: DataFrame, batch_id: int
     accepted, rejected = _classify(table, lines)
     folder = f"batch={batch_id}"
     (accepted.withColumn("slot_date", utc_date("slot_ts"))
-     .write.mode("overwrite").parquet(f"{table_root}/records/{folder}"))
+     .write.mode("overwrite").partitionBy("slot_date").parquet(f"{table_root}/records/{folder}"))
     rejected.write.mode("overwrite").parquet(f"{table_root}/rejects/{folder}")
 
-    stored = spark.read.parquet(f"{table_root}/records/{folder}")
-    quarantined = spark.read.parquet(f"{table_root}/rejects/{folder}")
+    stored = _read_or_empty(spark, f"{table_root}/records/{folder}", "source_file string")
+    quarantined = _read_or_empty(spark, f"{table_root}/rejects/{folder}", "source_file string")
     per_file = (
         stored.groupBy("source_file").agg(F.count(F.lit(1)).alias("accepted"))
         .join(quarantined.groupBy("source_file").agg(F.count(F.lit(1)).alias("rejected")),
@@ -78,11 +85,13 @@ def store_batch(spark: SparkSession, table: str, lines: DataFrame, batch_id: int
 
 def start_live_ingest(spark: SparkSession, landing: dict[str, str], live_root: str,
                       checkpoint_root: str, start_slot: str | None = None,
-                      max_files_per_trigger: int | None = None, available_now: bool = True):
+                      max_files_per_trigger: int | None = None, available_now: bool = True,
+                      after_batch=None):
     """Start one checkpointed stream per table; return the running queries.
 
     `landing` maps a table name to the folder its line files land in.
     `start_slot` (`yyyyMMddHHmmss`, UTC) keeps only files of that slot or later.
+    `after_batch(spark, table, batch_id, live_root)` runs after each stored batch.
     """
     queries = []
     for table, folder in landing.items():
@@ -93,6 +102,8 @@ def start_live_ingest(spark: SparkSession, landing: dict[str, str], live_root: s
 
         def sink(batch: DataFrame, batch_id: int, table: str = table) -> None:
             store_batch(batch.sparkSession, table, batch, batch_id, live_root, start_slot)
+            if after_batch is not None:
+                after_batch(batch.sparkSession, table, batch_id, live_root)
 
         writer = (stream.writeStream.foreachBatch(sink)
                   .option("checkpointLocation", f"{checkpoint_root}/{table}")
@@ -104,7 +115,7 @@ def start_live_ingest(spark: SparkSession, landing: dict[str, str], live_root: s
 
 def run_live_ingest(spark: SparkSession, landing: dict[str, str], work: str,
                     start_slot: str | None = None,
-                    max_files_per_trigger: int | None = None) -> str:
+                    max_files_per_trigger: int | None = None, after_batch=None) -> str:
     """Ingest everything landed so far (`availableNow`), then stop. Returns the live root.
 
     Calling it again with the same `work` resumes from the checkpoints: files already
@@ -112,7 +123,8 @@ def run_live_ingest(spark: SparkSession, landing: dict[str, str], work: str,
     """
     live_root = f"{work}/live"
     for query in start_live_ingest(spark, landing, live_root, f"{work}/checkpoints",
-                                   start_slot, max_files_per_trigger):
+                                   start_slot, max_files_per_trigger,
+                                   after_batch=after_batch):
         query.awaitTermination()
     return live_root
 
