@@ -39,11 +39,20 @@ def _reason(rules: list[tuple[str, Column]]) -> Column:
 
 
 def _classified(rows: DataFrame, text: str, n_fields: int, rules) -> DataFrame:
-    """Add `_f` (the split fields) and `reject_reason` (null when accepted)."""
-    with_fields = rows.withColumn("_f", P.split_fields(text, "\t"))
-    f = F.col("_f")
-    checks = [("width", F.size(f) != n_fields)] + rules(f)
-    return with_fields.withColumn("reject_reason", _reason(checks))
+    """Add `_f` (the split fields) and `reject_reason` (null when accepted).
+
+    The line is split once inside a lambda that returns the fields and the reason
+    together. Catalyst pushes the accept/reject filter below this projection and
+    substitutes the expression into it; bound this way, the split runs once there
+    instead of once per field the checks look at.
+    """
+    def parse(f: Column) -> Column:
+        checks = [("width", F.size(f) != n_fields)] + rules(f)
+        return F.struct(f.alias("fields"), _reason(checks).alias("reason"))
+
+    parsed = F.element_at(F.transform(F.array(P.split_fields(text, "\t")), parse), 1)
+    return rows.withColumn("_p", parsed).select(
+        *rows.columns, F.col("_p.fields").alias("_f"), F.col("_p.reason").alias("reject_reason"))
 
 
 def _typed_columns(kept: list[tuple[str, str]], fields: list[str]) -> list[Column]:
@@ -178,3 +187,21 @@ def ingest_gkg(lines: DataFrame) -> DataFrame:
 
 def gkg_rejects(lines: DataFrame) -> DataFrame:
     return rejected_gkg(classify_gkg_lines(lines))
+
+
+CLASSIFIERS = {
+    "events": (classify_event_lines, accepted_events, rejected_lines),
+    "mentions": (classify_mention_lines, accepted_mentions, rejected_lines),
+    "gkg": (classify_gkg_lines, accepted_gkg, rejected_gkg),
+}
+
+
+def classify_table(table: str, lines: DataFrame):
+    """`(classified, accepted, rejected)` for one feed table's raw lines.
+
+    Callers that write both outputs can persist `classified` so the lines are
+    deduplicated and parsed once.
+    """
+    classify, accept, reject = CLASSIFIERS[table]
+    classified = classify(lines)
+    return classified, accept(classified), reject(classified)

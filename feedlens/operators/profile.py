@@ -228,39 +228,33 @@ def extreme_values(df: DataFrame, cols: list[str], k: int = 10) -> DataFrame:
 # ---------------------------------------------------------------- numbers
 
 def numeric_summary(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Moments, range, corrected skewness and kurtosis, zeros, negatives, infinities."""
-    aggs = []
-    for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        aggs += [
-            F.count(x).alias(f"n{i}"), F.sum(x).alias(f"s{i}"), F.avg(x).alias(f"mean{i}"),
-            F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}"),
-            F.var_samp(x).alias(f"var{i}"), F.var_pop(x).alias(f"m2{i}"),
-            F.skewness(x).alias(f"g1{i}"), F.kurtosis(x).alias(f"g2{i}"),
-            F.count_if(x == 0).alias(f"z{i}"), F.count_if(x < 0).alias(f"neg{i}"),
-            F.count_if(F.abs(x) == F.lit(math.inf)).alias(f"inf{i}"),
-        ]
-    row = df.agg(*aggs)
-    items = []
-    for i, c in enumerate(cols):
-        n = F.col(f"n{i}").cast("double")
-        ok_var = (F.col(f"n{i}") >= 2)
-        spread = ok_var & (F.col(f"m2{i}") > 0)
-        var = F.when(ok_var, F.col(f"var{i}"))
-        skew = F.when(spread & (F.col(f"n{i}") > 2),
-                      F.col(f"g1{i}") * F.sqrt(n * (n - 1)) / (n - 2))
-        kurt = F.when(spread & (F.col(f"n{i}") > 3),
-                      ((n + 1) * F.col(f"g2{i}") + 6) * (n - 1) / ((n - 2) * (n - 3)))
-        items.append(F.struct(
-            F.lit(c).alias("column"), F.col(f"n{i}").alias("n"), F.col(f"s{i}").alias("sum"),
-            F.col(f"mean{i}").alias("mean"), F.col(f"min{i}").alias("min"),
-            F.col(f"max{i}").alias("max"), (F.col(f"max{i}") - F.col(f"min{i}")).alias("range"),
-            var.alias("variance"), F.sqrt(var).alias("stddev"),
-            F.when(F.col(f"mean{i}") != 0, F.sqrt(var) / F.col(f"mean{i}")).alias("cv"),
-            skew.alias("skewness"), kurt.alias("kurtosis"),
-            F.col(f"z{i}").alias("n_zeros"), F.col(f"neg{i}").alias("n_negative"),
-            F.col(f"inf{i}").alias("n_infinite")))
-    return row.select(F.inline(F.array(*items)))
+    """Moments, range, corrected skewness and kurtosis, zeros, negatives, infinities.
+
+    Values are unpivoted to `(column, x)` and aggregated per column: one small set of
+    aggregate functions instead of one per column, and map-side partial aggregation.
+    """
+    x = F.col("x")
+    stats = numeric_long(df, cols).groupBy("column").agg(
+        F.count(x).alias("n"), F.sum(x).alias("sum"), F.avg(x).alias("mean"),
+        F.min(x).alias("min"), F.max(x).alias("max"), F.var_samp(x).alias("var"),
+        F.var_pop(x).alias("m2"), F.skewness(x).alias("g1"), F.kurtosis(x).alias("g2"),
+        F.count_if(x == 0).alias("n_zeros"), F.count_if(x < 0).alias("n_negative"),
+        F.count_if(F.abs(x) == F.lit(math.inf)).alias("n_infinite"))
+    out = _names(df, cols).join(stats, "column", "left")
+    n = F.col("n").cast("double")
+    spread = (F.col("n") >= 2) & (F.col("m2") > 0)
+    var = F.when(F.col("n") >= 2, F.col("var"))
+    return out.select(
+        "column", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "sum", "mean", "min",
+        "max", (F.col("max") - F.col("min")).alias("range"), var.alias("variance"),
+        F.sqrt(var).alias("stddev"),
+        F.when(F.col("mean") != 0, F.sqrt(var) / F.col("mean")).alias("cv"),
+        F.when(spread & (F.col("n") > 2),
+               F.col("g1") * F.sqrt(n * (n - 1)) / (n - 2)).alias("skewness"),
+        F.when(spread & (F.col("n") > 3),
+               ((n + 1) * F.col("g2") + 6) * (n - 1) / ((n - 2) * (n - 3))).alias("kurtosis"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+          for c in ("n_zeros", "n_negative", "n_infinite")])
 
 
 def _positions(n_by_col: DataFrame, ps: list[float]) -> DataFrame:
@@ -548,21 +542,27 @@ def uniformity(df: DataFrame, cols: list[str] | None = None, threshold: float =
 # ---------------------------------------------------------------- correlations
 
 def pearson(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Pearson correlation of every pair, over rows where both are present; one `agg`."""
+    """Pearson correlation of every pair over rows where both are present.
+
+    Each row is unpivoted into one `(column_a, column_b, x, y)` row per pair and the
+    co-moments are aggregated per pair; partial aggregation keeps one row per pair and
+    map task before the shuffle.
+    """
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        x, y = F.col(a).cast("double"), F.col(b).cast("double")
-        aggs += [F.regr_count(y, x).alias(f"n{i}"), F.regr_sxy(y, x).alias(f"sxy{i}"),
-                 F.regr_sxx(y, x).alias(f"sxx{i}"), F.regr_syy(y, x).alias(f"syy{i}")]
-    row = df.agg(*aggs)
-    items = [F.struct(
-        F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-        F.coalesce(F.col(f"n{i}"), F.lit(0)).cast("bigint").alias("n"),
-        F.when((F.col(f"n{i}") >= 2) & (F.col(f"sxx{i}") > 0) & (F.col(f"syy{i}") > 0),
-               F.col(f"sxy{i}") / F.sqrt(F.col(f"sxx{i}") * F.col(f"syy{i}"))).alias("r"))
-        for i, (a, b) in enumerate(pairs)]
-    return row.select(F.inline(F.array(*items))).withColumnRenamed("r", "pearson")
+    if not pairs:
+        return df.sparkSession.createDataFrame(
+            [], "column_a string, column_b string, n bigint, pearson double")
+    items = F.array(*[F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
+                               F.col(a).cast("double").alias("x"),
+                               F.col(b).cast("double").alias("y")) for a, b in pairs])
+    sums = df.select(F.inline(items)).groupBy("column_a", "column_b").agg(
+        F.regr_count("y", "x").alias("n"), F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
+    names = df.sparkSession.createDataFrame(pairs, "column_a string, column_b string")
+    return names.join(sums, ["column_a", "column_b"], "left").select(
+        "column_a", "column_b", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+        F.when((F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
+               F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))).alias("pearson"))
 
 
 def _average_ranks(values: DataFrame, name: str) -> DataFrame:

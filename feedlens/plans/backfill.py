@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -33,17 +34,6 @@ SLOTS_PER_DAY = 96
 FIRST_DAY, LAST_DAY = "2024-03-04", "2024-03-17"
 
 
-def _classify(table: str, lines: DataFrame):
-    if table == "events":
-        c = I.classify_event_lines(lines)
-        return I.accepted_events(c), I.rejected_lines(c)
-    if table == "mentions":
-        c = I.classify_mention_lines(lines)
-        return I.accepted_mentions(c), I.rejected_lines(c)
-    c = I.classify_gkg_lines(lines)
-    return I.accepted_gkg(c), I.rejected_gkg(c)
-
-
 def _stored_files(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path).select("source_file")
@@ -64,11 +54,13 @@ def backfill_table(spark: SparkSession, root: str, store_root: str, table: str,
         new_days = (lines.select("source_file", "slot_date").distinct()
                     .join(stored, "source_file", "left_anti").select("slot_date").distinct())
         todo = lines.join(new_days, "slot_date", "left_semi")
-    accepted, rejected = _classify(table, todo.drop("slot_date"))
+    classified, accepted, rejected = I.classify_table(table, todo.drop("slot_date"))
+    classified.persist(StorageLevel.MEMORY_AND_DISK)
     records = store.with_slot_date(accepted)
     store.store_days(records, f"{base}/records")
     rejects = rejected.join(expected, "source_file")
     store.store_days(rejects, f"{base}/rejects")
+    classified.unpersist()
 
     # The ledger: one row per stored file of the rewritten days, from what was written.
     days = todo.select("slot_date").distinct()

@@ -24,16 +24,26 @@ TONE_COLUMNS = [c for c in S.GKG_MAIN_COLUMNS if c.startswith("V15Tone_")]
 VIEW_TIME = {"events": "DATEADDED", "mentions": "MentionTimeDate", "gkg_main": "V21DATE"}
 
 
+def staged(df: DataFrame) -> DataFrame:
+    """Write the cleaned view once (a reliable checkpoint) so statistics that scan it
+    several times read the written copy instead of re-running the cleaning."""
+    return df.checkpoint()
+
+
 def events_view(spark: SparkSession, root: str) -> DataFrame:
-    return V.events_view(feed.ingest_events(spark, root))
+    return staged(V.events_view(feed.ingest_events(spark, root)))
 
 
 def mentions_view(spark: SparkSession, root: str) -> DataFrame:
-    return V.mentions_view(feed.ingest_mentions(spark, root))
+    return staged(V.mentions_view(feed.ingest_mentions(spark, root)))
 
 
 def gkg_main(spark: SparkSession, root: str) -> DataFrame:
-    return feed.gkg_main_view(spark, root)
+    return staged(feed.gkg_main_view(spark, root))
+
+
+def mentions_rows(spark: SparkSession, root: str) -> DataFrame:
+    return staged(feed.ingest_mentions(spark, root))
 
 
 MAIN_VIEWS = {"events": events_view, "mentions": mentions_view, "gkg_main": gkg_main}
@@ -88,7 +98,7 @@ def profile_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_frequency_histogram(spark: SparkSession, root: str) -> DataFrame:
-    gkg = feed.ingest_gkg(spark, root)
+    gkg = staged(feed.ingest_gkg(spark, root))
     counts = P.value_counts(V.explode_themes(gkg), ["V1Themes"]).unionByName(
         P.value_counts(V.gkg_main_view(gkg), ["V2SourceCommonName"]))
     return P.frequency_histogram(counts, k=50)
@@ -137,7 +147,7 @@ def profile_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_monotonicity(spark: SparkSession, root: str) -> DataFrame:
-    return P.monotonicity(feed.ingest_mentions(spark, root), MENTION_NUMERIC, STORED_ORDER)
+    return P.monotonicity(mentions_rows(spark, root), MENTION_NUMERIC, STORED_ORDER)
 
 
 def profile_top_values(spark: SparkSession, root: str) -> DataFrame:
@@ -150,7 +160,7 @@ def profile_extreme_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_samples(spark: SparkSession, root: str) -> DataFrame:
-    rows = feed.ingest_mentions(spark, root)
+    rows = mentions_rows(spark, root)
     return P.samples(rows, STORED_ORDER).select(
         "end", "rank", "source_file", "line_no", *S.MENTION_VIEW_COLUMNS)
 
@@ -161,7 +171,7 @@ def profile_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_distinct_approx(spark: SparkSession, root: str) -> DataFrame:
-    gkg = feed.ingest_gkg(spark, root)
+    gkg = staged(feed.ingest_gkg(spark, root))
     parts = [
         ("mentions", P.distinct_approx(mentions_view(spark, root),
                                        ["MentionSourceName", "MentionIdentifier"])),

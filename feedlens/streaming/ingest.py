@@ -17,6 +17,7 @@ ledger of earlier batches, which is small (one row per feed file).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -28,17 +29,6 @@ from feedlens.operators import ingest as I
 LEDGER_COLUMNS = ["source_file", "slot_ts", "accepted", "rejected"]
 
 
-def _classify(table: str, lines: DataFrame):
-    if table == "events":
-        c = I.classify_event_lines(lines)
-        return I.accepted_events(c), I.rejected_lines(c)
-    if table == "mentions":
-        c = I.classify_mention_lines(lines)
-        return I.accepted_mentions(c), I.rejected_lines(c)
-    c = I.classify_gkg_lines(lines)
-    return I.accepted_gkg(c), I.rejected_gkg(c)
-
-
 def _earlier_files(spark: SparkSession, table_root: str, batch_id: int) -> DataFrame | None:
     try:
         ledger = spark.read.parquet(f"{table_root}/files")
@@ -64,11 +54,13 @@ def store_batch(spark: SparkSession, table: str, lines: DataFrame, batch_id: int
     earlier = _earlier_files(spark, table_root, batch_id)
     if earlier is not None:
         lines = lines.join(earlier, "source_file", "left_anti")
-    accepted, rejected = _classify(table, lines)
+    classified, accepted, rejected = I.classify_table(table, lines)
+    classified.persist(StorageLevel.MEMORY_AND_DISK)
     folder = f"batch={batch_id}"
     (accepted.withColumn("slot_date", utc_date("slot_ts"))
      .write.mode("overwrite").partitionBy("slot_date").parquet(f"{table_root}/records/{folder}"))
     rejected.write.mode("overwrite").parquet(f"{table_root}/rejects/{folder}")
+    classified.unpersist()
 
     stored = _read_or_empty(spark, f"{table_root}/records/{folder}", "source_file string")
     quarantined = _read_or_empty(spark, f"{table_root}/rejects/{folder}", "source_file string")
