@@ -15,6 +15,7 @@ stored and rejected, read back from the stored ledger.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -118,11 +119,30 @@ def run_backfill(spark: SparkSession, root: str, store_root: str, first_day: str
                  last_day: str, tables: list[str] = TABLES) -> DataFrame:
     """Backfill `first_day`..`last_day` (UTC, inclusive) into `store_root`; return the report."""
     manifest = slot_manifest(spark, first_day, last_day, tables)
-    for table in tables:
-        backfill_table(spark, root, store_root, table, manifest)
+    # The tables are independent; their jobs run side by side on the cluster.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        for done in [pool.submit(backfill_table, spark, root, store_root, table, manifest)
+                     for table in tables]:
+            done.result()
     return report(spark, store_root, manifest, tables)
 
 
+def ingest_summary(report_rows: DataFrame) -> DataFrame:
+    """Totals per table of a backfill report: files present and missing, records
+    stored and rejected."""
+    return report_rows.groupBy("table_name").agg(
+        F.sum("files_expected").cast("bigint").alias("files_expected"),
+        F.sum("files_present").cast("bigint").alias("files_present"),
+        F.sum("files_missing").cast("bigint").alias("files_missing"),
+        F.sum("records_stored").cast("bigint").alias("records_stored"),
+        F.sum("records_rejected").cast("bigint").alias("records_rejected"))
+
+
 def backfill_job(spark: SparkSession, root: str) -> DataFrame:
     """Backfill the stored feed's period into a fresh store under the checkpoint root."""
     return run_backfill(spark, root, work_dir(spark, "backfill"), FIRST_DAY, LAST_DAY)
+
+
+def ingest_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per-table totals of a backfill of the stored feed's period."""
+    return ingest_summary(backfill_job(spark, root))

@@ -30,3 +30,11 @@ BACKFILL_REPORT = f"""
            CAST(coalesce(sum(f.rejected), 0) AS BIGINT) AS records_rejected
     FROM days d LEFT JOIN f ON f.table_name = d.table_name AND f.slot_date = d.slot_date
     GROUP BY d.table_name, d.slot_date"""
+
+INGEST_SUMMARY = f"""
+    SELECT table_name, CAST(sum(files_expected) AS BIGINT) AS files_expected,
+           CAST(sum(files_present) AS BIGINT) AS files_present,
+           CAST(sum(files_missing) AS BIGINT) AS files_missing,
+           CAST(sum(records_stored) AS BIGINT) AS records_stored,
+           CAST(sum(records_rejected) AS BIGINT) AS records_rejected
+    FROM ({BACKFILL_REPORT}) GROUP BY table_name"""

@@ -108,3 +108,21 @@ def test_notices_route_by_suffix(spark):
     assert set(got) == {"events", "mentions"}
     assert got["events"].size == 8 and got["mentions"].md5 == "aa"
     assert got["events"].url.endswith("export.CSV.zip")
+
+
+def test_feed_files_read_as_lines(spark, tmp_path):
+    from feedlens.operators.ingest import ingest_events
+    from feedlens.sources.feed_files import read_feed_files
+
+    folder = tmp_path / "landing" / "2024"
+    folder.mkdir(parents=True)
+    fields = [""] * 61
+    fields[0], fields[59] = "5", "20240304001500"
+    # Made-up event file: a CRLF line end stays in the line, like a line reader's output.
+    (folder / "20240304001500.export.CSV").write_text(
+        "\t".join(fields) + "\n" + "\t".join(fields) + "\r\n", encoding="utf-8")
+    (folder / "notes.txt").write_text("ignored\n")
+    lines = read_feed_files(spark, str(tmp_path / "landing"), "events")
+    got = sorted((r.source_file, r.line_no, r.line.endswith("\r")) for r in lines.collect())
+    assert got == [("20240304001500.export.CSV", 1, False), ("20240304001500.export.CSV", 2, True)]
+    assert ingest_events(lines).count() == 2
