@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from feedlens.functions.parse import utc_text
 from feedlens.operators.ranks import cumulative_counts, top_k, values_at_positions
+from feedlens.session import cut_lineage
 
 MAX_BINS = 40
 QUANTILES = [0.05, 0.25, 0.5, 0.75, 0.95]
@@ -311,8 +312,8 @@ def quantiles(df: DataFrame, cols: list[str], ps: list[float] = QUANTILES,
     column's values; MAD is a second pass on `|x - median|`.
     """
     # The value-count table is read four times below; cut its lineage once.
-    counts = numeric_value_counts(df, cols).checkpoint()
-    q = _exact_quantiles(counts, ps).checkpoint()
+    counts = cut_lineage(numeric_value_counts(df, cols))
+    q = cut_lineage(_exact_quantiles(counts, ps))
     wide = q.groupBy("column").pivot("p", ps).agg(F.first("q"))
     for p, name in zip(ps, names):
         wide = wide.withColumnRenamed(str(p), name)

@@ -12,9 +12,12 @@ whole file in one task:
    large a file is. Copies of a file landed twice collapse in the same stage.
 2. A running max within each chunk gives each line's owner when a start line precedes
    it in the chunk.
-3. A one-row-per-chunk summary (tiny: lines / `CHUNK_LINES` rows) carries the last
-   start of earlier chunks forward, for lines at the top of a chunk.
-4. Lines are grouped by `(source_file, chunk, owner)` in the same partitioning. Only
+3. A one-row-per-chunk summary (tiny: lines / `CHUNK_LINES` rows), taken from window
+   aggregates over the same partitioning, carries the last start of earlier chunks
+   forward, for lines at the top of a chunk.
+4. Those lines are written once (a reliable checkpoint that keeps the partitioning),
+   since both the summary and the records read them.
+5. Lines are grouped by `(source_file, chunk, owner)` in the same partitioning. Only
    records that cross a chunk boundary (at most two per chunk) are shuffled again to
    be merged.
 """
@@ -24,6 +27,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.session import cut_lineage
+
 START_RE = r"^[0-9]{14}-T?[0-9]+\t"
 CHUNK_LINES = 1 << 15
 
@@ -49,18 +54,29 @@ def repair_split_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> Da
     staged = (
         lines.select("source_file", "line_no", "line")
         .withColumn("chunk", F.floor(ln / F.lit(chunk_lines)))
+        # Stated once here, these filters keep every branch below the shuffle
+        # identical, so the one shuffle of the lines is reused by all of them.
+        .filter(sf.isNotNull() & F.col("chunk").isNotNull())
         .repartition("source_file", "chunk")
         .dropDuplicates(["source_file", "chunk", "line_no"])
         .withColumn("start_no", F.when(F.col("line").rlike(START_RE), ln))
     )
-    in_chunk = Window.partitionBy("source_file", "chunk").orderBy("line_no").rowsBetween(_UNBOUNDED, 0)
-    staged = staged.withColumn("owner_in_chunk", F.max("start_no").over(in_chunk))
+    chunk_rows = Window.partitionBy("source_file", "chunk")
+    in_chunk = chunk_rows.orderBy("line_no").rowsBetween(_UNBOUNDED, 0)
+    # Both the per-chunk summary and the records read these lines; they are written
+    # once (partitioning kept) rather than scanned and shuffled again for each.
+    staged = cut_lineage(staged
+                         .withColumn("owner_in_chunk", F.max("start_no").over(in_chunk))
+                         .withColumn("last_start", F.max("start_no").over(chunk_rows))
+                         .withColumn("first_start", F.min("start_no").over(chunk_rows))
+                         .withColumn("first_line", F.min("line_no").over(chunk_rows)))
 
+    # One row per chunk, taken from the same partitioning: the carry across chunks
+    # is computed on this small table only.
     by_file = Window.partitionBy("source_file").orderBy("chunk")
     summary = (
-        staged.groupBy("source_file", "chunk")
-        .agg(F.max("start_no").alias("last_start"), F.min("start_no").alias("first_start"),
-             F.min("line_no").alias("first_line"))
+        staged.filter(ln == F.col("first_line"))
+        .select("source_file", "chunk", "last_start", "first_start", "first_line")
         .withColumn("carry_start", F.max("last_start").over(by_file.rowsBetween(_UNBOUNDED, -1)))
         .withColumn("file_first", F.min("first_line").over(
             Window.partitionBy("source_file")))
@@ -74,6 +90,7 @@ def repair_split_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> Da
         .select("source_file", "chunk", "carry_owner", "opens_inside", "tail_owner",
                 "next_opens_inside")
     )
+    staged = staged.drop("last_start", "first_start", "first_line")
 
     owned = (
         staged.join(summary, ["source_file", "chunk"])

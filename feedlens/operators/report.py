@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.operators import profile as P
+from feedlens.session import cut_lineage
 
 
 @dataclass(frozen=True)
@@ -75,7 +76,7 @@ def profile_view(df: DataFrame, settings: ProfileSettings) -> dict[str, DataFram
     """All statistic families of one view. `settings.order` names a total row order
     (for samples and monotonicity); order columns are not profiled themselves."""
     order = list(settings.order)
-    view = df.checkpoint()
+    view = cut_lineage(df)
     cols = [c for c in view.columns if c not in order]
     data = view.select(*cols)
     kinds = P.column_kinds(data)
@@ -130,7 +131,7 @@ def profile_view(df: DataFrame, settings: ProfileSettings) -> dict[str, DataFram
     # Alerts read these small tables again; compute each once.
     for name in ALERT_INPUTS:
         if name in out:
-            out[name] = out[name].checkpoint()
+            out[name] = cut_lineage(out[name])
     out["alerts"] = alerts(out, settings)
     return out
 

@@ -48,7 +48,12 @@ def backfill_table(spark: SparkSession, root: str, store_root: str, table: str,
     base = f"{store_root}/{table}"
     expected = bounded_broadcast(manifest.filter(F.col("table_name") == table).select(
         F.col("file_name").alias("source_file"), "slot_date"))
-    lines = read_table(spark, root, LINE_TABLE[table]).join(expected, "source_file")
+    # File names start with their slot, so a range on the name is a range of slots that
+    # the Parquet scan can use to skip row groups outside the period.
+    first, last = manifest.agg(F.min("file_name"), F.max("file_name")).first()
+    lines = (read_table(spark, root, LINE_TABLE[table])
+             .filter(F.col("source_file").between(first[:14], last[:14] + "\uffff"))
+             .join(expected, "source_file"))
     stored = _stored_files(spark, f"{base}/files")
     todo = lines
     if stored is not None:

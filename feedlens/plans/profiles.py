@@ -15,6 +15,7 @@ from feedlens import schemas as S
 from feedlens.operators import profile as P
 from feedlens.operators import views as V
 from feedlens.plans import feed
+from feedlens.session import cut_lineage
 
 MENTION_NUMERIC = ["GLOBALEVENTID", "Confidence", "MentionDocTone"]
 MENTION_TEXT = ["MentionType", "MentionSourceName", "MentionIdentifier"]
@@ -27,7 +28,7 @@ VIEW_TIME = {"events": "DATEADDED", "mentions": "MentionTimeDate", "gkg_main": "
 def staged(df: DataFrame) -> DataFrame:
     """Write the cleaned view once (a reliable checkpoint) so statistics that scan it
     several times read the written copy instead of re-running the cleaning."""
-    return df.checkpoint()
+    return cut_lineage(df)
 
 
 def events_view(spark: SparkSession, root: str) -> DataFrame:

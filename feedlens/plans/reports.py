@@ -18,7 +18,7 @@ from feedlens.operators import profile as P
 from feedlens.operators import report as R
 from feedlens.operators import views as V
 from feedlens.plans import feed
-from feedlens.session import work_dir
+from feedlens.session import cut_lineage, work_dir
 from feedlens.sources.profile_sink import save_profile
 
 STORED_ORDER = ("slot_ts", "source_file", "line_no")
@@ -64,7 +64,7 @@ def profile_mentions(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_gkg(spark: SparkSession, root: str) -> DataFrame:
     """Main view and the five exploded views; the cleaned records are checkpointed once."""
-    gkg = feed.ingest_gkg(spark, root).checkpoint()
+    gkg = cut_lineage(feed.ingest_gkg(spark, root))
     dest = work_dir(spark, "profiles")
     saved = [profile_and_save(spark, V.gkg_main_view(gkg), "gkg_main", "V21DATE", dest)]
     for name in V.EXPLODED:

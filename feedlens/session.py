@@ -59,3 +59,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Write `df` once to the shared checkpoint folder and continue from that copy.
+
+    A reliable checkpoint survives lost executors (unlike a local one) and keeps the
+    data's partitioning, so plans that read it several times neither recompute its
+    lineage nor shuffle it again.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
