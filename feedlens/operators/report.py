@@ -8,6 +8,7 @@ instead of re-running the cleaning for each statistic.
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from functools import reduce
 
@@ -128,10 +129,11 @@ def profile_view(df: DataFrame, settings: ProfileSettings) -> dict[str, DataFram
         out["samples"] = P.samples(view, order, settings.samples)
         if numeric:
             out["monotonicity"] = P.monotonicity(view, numeric, order)
-    # Alerts read these small tables again; compute each once.
-    for name in ALERT_INPUTS:
-        if name in out:
-            out[name] = cut_lineage(out[name])
+    # Alerts read these small tables again; compute each once, side by side.
+    names = [name for name in ALERT_INPUTS if name in out]
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        for name, saved in zip(names, pool.map(lambda n: cut_lineage(out[n]), names)):
+            out[name] = saved
     out["alerts"] = alerts(out, settings)
     return out
 

@@ -7,6 +7,7 @@ saved statistic tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import reduce
 
@@ -66,10 +67,12 @@ def profile_gkg(spark: SparkSession, root: str) -> DataFrame:
     """Main view and the five exploded views; the cleaned records are checkpointed once."""
     gkg = cut_lineage(feed.ingest_gkg(spark, root))
     dest = work_dir(spark, "profiles")
-    saved = [profile_and_save(spark, V.gkg_main_view(gkg), "gkg_main", "V21DATE", dest)]
-    for name in V.EXPLODED:
-        saved.append(profile_and_save(spark, V.explode_view(gkg, name), f"gkg_{name}",
-                                      "V21DATE", dest))
+    views = {"gkg_main": V.gkg_main_view(gkg)}
+    views.update({f"gkg_{name}": V.explode_view(gkg, name) for name in V.EXPLODED})
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        saved = list(pool.map(
+            lambda item: profile_and_save(spark, item[1], item[0], "V21DATE", dest),
+            views.items()))
     return reduce(lambda a, b: a.unionByName(b), saved)
 
 

@@ -4,10 +4,12 @@ descriptions, under `<dest>/<view>/<span_label>/`, for later display."""
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+PARALLEL_WRITES = 8
 INDEX_SCHEMA = "view string, span_label string, family string, path string, rows bigint"
 
 
@@ -19,11 +21,16 @@ def save_profile(spark: SparkSession, families: dict[str, DataFrame], dest: str,
     same view and span again replaces that profile.
     """
     base = f"{dest.rstrip('/')}/{view}/{span_label}"
-    index = []
-    for family, df in families.items():
-        path = f"{base}/{family}"
-        df.coalesce(1).write.mode("overwrite").parquet(path)
-        index.append((view, span_label, family, path))
+    index = [(view, span_label, family, f"{base}/{family}") for family in families]
+
+    def write(item: tuple) -> None:
+        _, _, family, path = item
+        families[family].coalesce(1).write.mode("overwrite").parquet(path)
+
+    # The families are independent small jobs; submitting them together lets the
+    # scheduler run them side by side.
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        list(pool.map(write, index))
     meta = {"title": title, "view": view, "span_label": span_label,
             "families": sorted(families), "columns": descriptions}
     (spark.createDataFrame([(json.dumps(meta, sort_keys=True),)], "meta string")

@@ -68,7 +68,7 @@ def window_summary(df: DataFrame, view: str) -> DataFrame:
     return long.groupBy("window_start", "column").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count("text").alias("n"),
         (F.count(F.lit(1)) - F.count("text")).alias("n_missing"),
-        F.approx_count_distinct("text", 0.01).alias("approx_distinct"),
+        F.approx_count_distinct("text", 0.05).alias("approx_distinct"),
         F.min("x").alias("min"), F.max("x").alias("max"), F.avg("x").alias("mean"),
         F.stddev_samp("x").alias("stddev"),
     ).withColumn("view", F.lit(view))
