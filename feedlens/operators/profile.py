@@ -50,8 +50,7 @@ def _names(df: DataFrame, cols: list[str]) -> DataFrame:
         [(c, i + 1) for i, c in enumerate(cols)], "column string, position int")
 
 
-def _long(df: DataFrame, cols: list[str], value: Column | None = None,
-          as_type: str = "string") -> DataFrame:
+def _long(df: DataFrame, cols: list[str], as_type: str = "string") -> DataFrame:
     """Unpivot to `(column, value)` with every value cast to one type."""
     items = F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).cast(as_type).alias("value"))
@@ -567,10 +566,18 @@ def pearson(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def _average_ranks(values: DataFrame, name: str) -> DataFrame:
-    """`(x, rank)` with tied values sharing the average of their 1-based ranks."""
+    """`(x, rank)` with tied values sharing the average of their 1-based ranks.
+
+    Ranks come from running counts over the distinct values: one ordered window when
+    their number is within `MAX_IN_MEMORY_DISTINCT` (checked), range buckets beyond.
+    """
     counts = values.groupBy("x").agg(F.count(F.lit(1)).alias("freq")).withColumn(
         "column", F.lit(name))
-    ranked = cumulative_counts(counts, "column", "x", "freq")
+    if counts.limit(MAX_IN_MEMORY_DISTINCT + 1).count() <= MAX_IN_MEMORY_DISTINCT:
+        before = Window.orderBy("x").rowsBetween(Window.unboundedPreceding, -1)
+        ranked = counts.withColumn("before", F.coalesce(F.sum("freq").over(before), F.lit(0)))
+    else:
+        ranked = cumulative_counts(counts, "column", "x", "freq")
     return ranked.select("x", (F.col("before") + (F.col("freq") + 1) / 2.0).alias("rank"))
 
 
