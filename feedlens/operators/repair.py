@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from feedlens.session import cut_lineage
 
 START_RE = r"^[0-9]{14}-T?[0-9]+\t"
-CHUNK_LINES = 1 << 15
+CHUNK_LINES = 4096
 
 _UNBOUNDED = Window.unboundedPreceding
 

@@ -23,11 +23,12 @@ def with_slot_date(df: DataFrame) -> DataFrame:
 def store_days(df: DataFrame, path: str) -> None:
     """Replace the `slot_date` partitions present in `df`; leave the others untouched.
 
-    Rows are clustered by day before writing, so each day is written by few tasks
-    and the table does not fill up with small files.
+    Rows are rebalanced by day before writing: adaptive execution clusters each day
+    into few files, splits a day too large for one task, and merges small ones, so
+    neither a hot day nor a quiet one becomes a problem.
     """
     rows = df if "slot_date" in df.columns else with_slot_date(df)
-    (rows.repartition("slot_date").write.mode("overwrite")
+    (rows.hint("rebalance", "slot_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("slot_date").parquet(path))
 
 

@@ -80,8 +80,11 @@ def start_live_ingest(spark: SparkSession, landing: dict[str, str], live_root: s
 
     `landing` maps a table name to the folder its line files land in.
     `start_slot` (`yyyyMMddHHmmss`, UTC) keeps only files of that slot or later.
-    `after_batch(spark, table, batch_id, live_root)` runs after each stored batch.
+    `after_batch` is a hook `(spark, table, batch_id, live_root)`, or a list of them,
+    run after each stored batch.
     """
+    hooks = after_batch if isinstance(after_batch, (list, tuple)) else (
+        [after_batch] if after_batch else [])
     queries = []
     for table, folder in landing.items():
         reader = spark.readStream.schema(S.LINES_SCHEMA)
@@ -91,8 +94,8 @@ def start_live_ingest(spark: SparkSession, landing: dict[str, str], live_root: s
 
         def sink(batch: DataFrame, batch_id: int, table: str = table) -> None:
             store_batch(batch.sparkSession, table, batch, batch_id, live_root, start_slot)
-            if after_batch is not None:
-                after_batch(batch.sparkSession, table, batch_id, live_root)
+            for hook in hooks:
+                hook(batch.sparkSession, table, batch_id, live_root)
 
         writer = (stream.writeStream.foreachBatch(sink)
                   .option("checkpointLocation", f"{checkpoint_root}/{table}")
@@ -142,10 +145,51 @@ def _utc_hour(ts: str):
     return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
 
 
+def _hours_of(ledger: DataFrame) -> DataFrame:
+    return (ledger.filter(F.col("accepted") > 0)
+            .groupBy(_utc_hour("slot_ts").alias("window_start"))
+            .agg(F.sum("accepted").cast("bigint").alias("records"),
+                 F.countDistinct("source_file").alias("files")))
+
+
+def update_hourly_counts(spark: SparkSession, table: str, batch_id: int,
+                         live_root: str) -> None:
+    """After-batch hook: recount the hours this batch added files to.
+
+    Only those hours are rewritten (dynamic partition overwrite of `window_start`), from
+    the ledger of every batch so far, so late or repeated files and replays of a batch
+    leave the counts right.
+    """
+    table_root = f"{live_root}/{table}"
+    ledger = spark.read.parquet(f"{table_root}/files")
+    touched = (ledger.filter(F.col("batch") == batch_id)
+               .select(_utc_hour("slot_ts").alias("window_start")).distinct())
+    counts = _hours_of(ledger.withColumn("_h", _utc_hour("slot_ts"))
+                       .join(touched.withColumnRenamed("window_start", "_h"), "_h", "left_semi"))
+    (counts.withColumn("updated_by_batch", F.lit(batch_id).cast("bigint"))
+     .repartition("window_start").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("window_start")
+     .parquet(f"{table_root}/hourly"))
+
+
+def live_hourly_counts(spark: SparkSession, live_root: str, tables=S.TABLES) -> DataFrame:
+    """The hourly counts kept by `update_hourly_counts`, for every table."""
+    out = None
+    for table in tables:
+        try:
+            hours = live_table(spark, live_root, table, "hourly")
+        except AnalysisException:
+            continue
+        hours = hours.select(F.lit(table).alias("table_name"), "window_start", "records",
+                             "files")
+        out = hours if out is None else out.unionByName(hours)
+    return out
+
+
 def hourly_counts(spark: SparkSession, live_root: str, tables=S.TABLES) -> DataFrame:
     """Accepted records and files per table and UTC hour of the file slot.
 
-    Read from the per-file ledgers, which hold one row per stored feed file.
+    Recomputed from the per-file ledgers, which hold one row per stored feed file.
     """
     out = None
     for table in tables:
@@ -153,10 +197,7 @@ def hourly_counts(spark: SparkSession, live_root: str, tables=S.TABLES) -> DataF
             ledger = live_table(spark, live_root, table, "files")
         except AnalysisException:
             continue
-        hours = (ledger.filter(F.col("accepted") > 0)
-                 .groupBy(_utc_hour("slot_ts").alias("window_start"))
-                 .agg(F.sum("accepted").cast("bigint").alias("records"),
-                      F.countDistinct("source_file").alias("files"))
-                 .select(F.lit(table).alias("table_name"), "window_start", "records", "files"))
+        hours = _hours_of(ledger).select(F.lit(table).alias("table_name"), "window_start",
+                                         "records", "files")
         out = hours if out is None else out.unionByName(hours)
     return out

@@ -44,22 +44,27 @@ def batch_counts(spark, rows):
 
 def test_restart_repeat_and_out_of_order(spark, work):
     landing = {"events": f"{work}/landing/events"}
+    # Made-up feed files: a few events and one unreadable line each.
     first = feed_file("20240304001500", 3) + feed_file("20240304010000", 2, 100)
     land(spark, landing["events"], first)
-    L.run_live_ingest(spark, landing, work, max_files_per_trigger=1)
+    hook = L.update_hourly_counts
+    L.run_live_ingest(spark, landing, work, max_files_per_trigger=1, after_batch=hook)
     # After a restart: an earlier slot arrives late, and a file lands a second time.
     late = feed_file("20240304000000", 4, 200)
     again = feed_file("20240304001500", 3)
     land(spark, landing["events"], late)
     land(spark, landing["events"], again)
-    live = L.run_live_ingest(spark, landing, work, max_files_per_trigger=1)
+    live = L.run_live_ingest(spark, landing, work, max_files_per_trigger=1, after_batch=hook)
     got = {(r.slot_ts, r.records) for r in L.records_per_slot(spark, live, ["events"]).collect()}
     assert got == batch_counts(spark, first + late)
     rejects = L.live_table(spark, live, "events", "rejects").count()
     assert rejects == 3
+    expected = {(dt.datetime(2024, 3, 4, 0), 7, 2), (dt.datetime(2024, 3, 4, 1), 2, 1)}
     hours = {(r.window_start, r.records, r.files)
              for r in L.hourly_counts(spark, live, ["events"]).collect()}
-    assert hours == {(dt.datetime(2024, 3, 4, 0), 7, 2), (dt.datetime(2024, 3, 4, 1), 2, 1)}
+    kept = {(r.window_start, r.records, r.files)
+            for r in L.live_hourly_counts(spark, live, ["events"]).collect()}
+    assert hours == expected and kept == expected
 
 
 def test_session_reset_reads_from_start(spark, work):
