@@ -20,7 +20,12 @@ def write_staged_json(df: DataFrame, path: str, by: str = "source_file") -> None
      .option("timeZone", "UTC").json(path))
 
 
-def read_staged_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Load staged files with the declared schema; empty files add no rows."""
+def read_staged_json(spark: SparkSession, path: str, schema: T.StructType,
+                     arrays: bool = False) -> DataFrame:
+    """Load staged files with the declared schema; empty files add no rows.
+
+    `arrays=True` reads files that each hold one JSON array of records.
+    """
     return (spark.read.schema(schema).option("timestampFormat", ISO_MICROS)
-            .option("timeZone", "UTC").option("mode", "FAILFAST").json(path))
+            .option("timeZone", "UTC").option("mode", "FAILFAST")
+            .option("multiLine", str(arrays).lower()).json(path))

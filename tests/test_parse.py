@@ -83,3 +83,8 @@ def test_utc_text_ignores_session_zone(spark):
         assert text == "20240304001500"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_iso_timestamps_read_back(spark):
+    got = one(spark, P.iso_timestamp, "2024-03-04T00:15:00.000000Z")
+    assert got == dt.datetime(2024, 3, 4, 0, 15)

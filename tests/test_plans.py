@@ -32,3 +32,12 @@ def test_bounded_broadcast_checks_size(spark):
     hinted = C.bounded_broadcast(small, max_rows=50)
     assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
     assert C.bounded_broadcast(big, max_rows=50) is big
+
+
+def test_command_line_runs_a_job(spark, root01, tmp_path, capsys):
+    from feedlens.__main__ import jobs, main
+
+    assert "theme_tone_top30" in jobs() and "profile_numeric" in jobs()
+    out = str(tmp_path / "themes")
+    main(["run", "theme_tone_top30", root01, "--out", out])
+    assert spark.read.parquet(out).count() == 30

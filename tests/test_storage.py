@@ -6,6 +6,7 @@ import os
 import zipfile
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedlens.sources import archives, staging, store
 from feedlens.sources.manifest import pending_files, slot_manifest, update_manifest
@@ -126,3 +127,18 @@ def test_feed_files_read_as_lines(spark, tmp_path):
     got = sorted((r.source_file, r.line_no, r.line.endswith("\r")) for r in lines.collect())
     assert got == [("20240304001500.export.CSV", 1, False), ("20240304001500.export.CSV", 2, True)]
     assert ingest_events(lines).count() == 2
+
+
+def test_staged_json_arrays(spark, tmp_path):
+    folder = tmp_path / "arrays"
+    folder.mkdir()
+    # Made-up staged file in the one-array-per-file layout.
+    (folder / "20240304001500.mentions.json").write_text(
+        '[{"GLOBALEVENTID": 1, "MentionTimeDate": "2024-03-04T00:15:00.000000Z"},'
+        ' {"GLOBALEVENTID": 2, "MentionTimeDate": null}]')
+    (folder / "20240304003000.mentions.json").write_text("")
+    rows = staging.read_staged_json(spark, str(folder), T.StructType([
+        T.StructField("GLOBALEVENTID", T.LongType()),
+        T.StructField("MentionTimeDate", T.TimestampType())]), arrays=True).collect()
+    assert sorted((r.GLOBALEVENTID, r.MentionTimeDate) for r in rows) == [
+        (1, dt.datetime(2024, 3, 4, 0, 15)), (2, None)]
