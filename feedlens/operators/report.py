@@ -142,9 +142,6 @@ ALERT_INPUTS = ["overview", "column_kinds", "missing", "distinct", "numeric", "p
                 "uniformity"]
 
 
-ALERT_SCHEMA = "column string, alert string, value double, detail string"
-
-
 def alerts(families: dict[str, DataFrame], settings: ProfileSettings) -> DataFrame:
     """Data-quality alerts from the computed families: one row per column and alert."""
     n_rows = families["overview"].select("n_rows")

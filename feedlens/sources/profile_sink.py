@@ -7,10 +7,8 @@ import json
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 PARALLEL_WRITES = 8
-INDEX_SCHEMA = "view string, span_label string, family string, path string, rows bigint"
 
 
 def save_profile(spark: SparkSession, families: dict[str, DataFrame], dest: str, view: str,
@@ -37,8 +35,7 @@ def save_profile(spark: SparkSession, families: dict[str, DataFrame], dest: str,
      .coalesce(1).write.mode("overwrite").text(f"{base}/_meta"))
     saved = spark.createDataFrame(index, "view string, span_label string, family string, "
                                          "path string")
-    return saved.withColumn("rows", F.lit(None).cast("bigint")) if not index else saved.join(
-        _row_counts(spark, index), ["family"], "left").select(
+    return saved.join(_row_counts(spark, index), ["family"], "left").select(
         "view", "span_label", "family", "path", "rows")
 
 
