@@ -123,3 +123,22 @@ def test_continuity_statuses_across_restarts(spark, work):
     assert {(r.notice_id, r.table_name, r.status) for r in batch.collect()} == {
         (r.notice_id, r.table_name, r.status) for r in out.collect()}
     assert len(S.TABLES) * len(notices) == out.count()
+
+
+def test_window_summary_equals_batch_statistics(spark, work):
+    landing = {"events": f"{work}/landing/events"}
+    rows = (feed_file("20240304000000", 3) + feed_file("20240304001500", 2, 40)
+            + feed_file("20240304003000", 1, 90))
+    land(spark, landing["events"], rows)
+    live = L.run_live_ingest(spark, landing, work,
+                             after_batch=window_profiler(window_slots=2, grace_slots=0))
+    got = {r.column: r for r in read_window_profiles(spark, live, ["events"]).filter(
+        F.col("window_start") == dt.datetime(2024, 3, 4)).collect()}
+    batch = I.ingest_events(spark.createDataFrame(rows, LINE)).filter(
+        F.col("slot_ts") < dt.datetime(2024, 3, 4, 0, 30))
+    ids = batch.agg(F.count("GLOBALEVENTID"), F.min("GLOBALEVENTID"), F.max("GLOBALEVENTID"),
+                    F.countDistinct("GLOBALEVENTID")).first()
+    g = got["GLOBALEVENTID"]
+    assert (g.n_rows, g.n, g.min, g.max, g.approx_distinct) == (
+        ids[0], ids[0], float(ids[1]), float(ids[2]), ids[3])
+    assert got["Actor1Code"].n_missing == batch.count()
