@@ -93,3 +93,19 @@ CONTINUITY_STATUSES = f"""
                 THEN CAST((epoch(slot_ts) - epoch(latest)) / 900 - 1 AS INTEGER) ELSE 0 END
                AS missing_slots
     FROM w"""
+
+SLOT_MANIFEST = r"""
+    WITH f AS (SELECT source_file FROM event_lines UNION ALL SELECT source_file FROM mention_lines
+               UNION ALL SELECT source_file FROM gkg_lines),
+    d AS (SELECT min(substr(source_file, 1, 8)) AS first, max(substr(source_file, 1, 8)) AS last
+          FROM f WHERE regexp_full_match(substr(source_file, 1, 8), '[0-9]{8}')),
+    s AS (SELECT unnest(generate_series(strptime(first, '%Y%m%d'),
+                 strptime(last, '%Y%m%d') + INTERVAL 23 HOUR + INTERVAL 45 MINUTE,
+                 INTERVAL 15 MINUTE)) AS slot_ts FROM d),
+    t AS (SELECT * FROM (VALUES ('events', 'export.CSV'), ('mentions', 'mentions.CSV'),
+                                ('gkg', 'gkg.csv')) v(table_name, suffix))
+    SELECT table_name, slot_ts, strftime(slot_ts, '%Y%m%d%H%M%S') || '.' || suffix AS file_name,
+           'http://feed.example/v2/' || strftime(slot_ts, '%Y%m%d%H%M%S') || '.' || suffix
+               || '.zip' AS url,
+           CAST(slot_ts AS DATE) AS slot_date
+    FROM t, s"""
