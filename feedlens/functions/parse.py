@@ -149,11 +149,46 @@ def iso_timestamp(c: Column | str) -> Column:
     return F.to_timestamp(col(c), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX")
 
 
+_UTC_FIELDS = {"yyyy": 4, "MM": 2, "dd": 2, "HH": 2, "mm": 2, "ss": 2}
+
+
+def _utc_field(ts: Column, token: str) -> Column:
+    seconds = F.unix_seconds(ts)
+    day = F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
+    of_day = F.pmod(seconds, F.lit(86400))
+    value = {
+        "yyyy": F.year(day), "MM": F.month(day), "dd": F.dayofmonth(day),
+        "HH": F.floor(of_day / F.lit(3600)), "mm": F.floor(F.pmod(of_day, F.lit(3600)) / F.lit(60)),
+        "ss": F.pmod(of_day, F.lit(60)),
+    }[token]
+    return F.lpad(value.cast("string"), _UTC_FIELDS[token], "0")
+
+
 def utc_text(ts: Column | str, pattern: str) -> Column:
-    """Format a timestamp as UTC wall-clock text, whatever the session time zone."""
-    return F.date_format(F.to_utc_timestamp(col(ts), F.current_timezone()), pattern)
+    """Format a timestamp as UTC wall-clock text, whatever the session time zone.
+
+    Supports `yyyy MM dd HH mm ss` and `'quoted'` literals. The fields come from
+    epoch arithmetic (`unix_seconds`, whole days, seconds of the day), so daylight-
+    saving changes of the session's zone cannot shift them.
+    """
+    ts = col(ts)
+    parts, i = [], 0
+    while i < len(pattern):
+        if pattern[i] == "'":
+            end = pattern.index("'", i + 1)
+            parts.append(F.lit(pattern[i + 1:end]))
+            i = end + 1
+            continue
+        token = next((t for t in _UTC_FIELDS if pattern.startswith(t, i)), None)
+        if token is None:
+            parts.append(F.lit(pattern[i]))
+            i += 1
+        else:
+            parts.append(_utc_field(ts, token))
+            i += len(token)
+    return F.when(ts.isNotNull(), F.concat(*parts))
 
 
 def utc_date(ts: Column | str) -> Column:
-    """The UTC calendar date of a timestamp."""
-    return F.to_date(utc_text(ts, "yyyy-MM-dd"))
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col(ts)) / F.lit(86400)).cast("int"))

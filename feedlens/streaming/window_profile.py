@@ -116,8 +116,9 @@ def profile_due_windows(spark: SparkSession, table: str, live_root: str, batch_i
     if not due:
         return
     wanted = spark.createDataFrame([(w,) for w in due], "window_start timestamp")
-    first_day = min(due).date()
-    last_day = (max(due) + timedelta(seconds=window_slots * SLOT_SECONDS)).date()
+    # A day of margin on each side: only partition pruning, the window join is exact.
+    first_day = min(due).date() - timedelta(days=1)
+    last_day = (max(due) + timedelta(seconds=window_slots * SLOT_SECONDS)).date() + timedelta(days=1)
     records = (spark.read.parquet(f"{table_root}/records")
                .filter(F.col("slot_date").between(F.lit(first_day), F.lit(last_day)))
                .withColumn("window_start", _window_start(F.col("slot_ts"), window_slots))

@@ -88,3 +88,20 @@ def test_utc_text_ignores_session_zone(spark):
 def test_iso_timestamps_read_back(spark):
     got = one(spark, P.iso_timestamp, "2024-03-04T00:15:00.000000Z")
     assert got == dt.datetime(2024, 3, 4, 0, 15)
+
+
+def test_utc_fields_across_a_daylight_saving_change(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = [("20240310021500",), ("20240310070000",), ("20240304000000",)]
+        df = spark.createDataFrame(rows, "v string").select(
+            "v", P.compact_timestamp("v").alias("t"))
+        got = df.select("v", P.utc_text("t", "yyyyMMddHHmmss").alias("s"),
+                        P.utc_text("t", "yyyy-MM-dd'h'HH'm'mm").alias("label"),
+                        P.utc_date("t").cast("string").alias("d")).collect()
+        for r in got:
+            assert r.s == r.v
+            assert r.label == f"{r.v[:4]}-{r.v[4:6]}-{r.v[6:8]}h{r.v[8:10]}m{r.v[10:12]}"
+            assert r.d == f"{r.v[:4]}-{r.v[4:6]}-{r.v[6:8]}"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
