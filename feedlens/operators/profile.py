@@ -4,10 +4,13 @@ Every function takes a DataFrame and the columns to profile and returns a small,
 table keyed by `column`. The number of passes over the data does not grow with the
 number of columns:
 
-- one wide `agg` for counts, moments, ranges and correlations of all columns;
-- one unpivot + `groupBy(column, value)` for the value-count table, which feeds
-  distinct counts, top values, extremes and uniformity;
-- one more pass, with the per-column ranges broadcast, for histograms and grids.
+- counts and null counts: one `agg` over all columns;
+- moments, ranges and correlations: one unpivot to `(column, x)` (or one row per
+  column pair) and one grouped aggregate, combined map-side before the shuffle;
+- the value-count table: one unpivot + `groupBy(column, value)`, which feeds distinct
+  counts, top values, extremes, quantiles and uniformity;
+- histograms and grids: one more pass, with per-column bin bounds broadcast (one row
+  per column, so the broadcast is bounded by the number of columns).
 
 Only bounded summaries (a few rows per column) are ever brought together; order
 statistics use the bucketed helpers in `feedlens.operators.ranks`.

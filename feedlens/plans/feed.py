@@ -1,7 +1,9 @@
 """Cleaning jobs and relational reports over a folder of raw feed tables.
 
 Every function takes a Spark session and the folder holding the raw tables
-(`event_lines`, `mention_lines`, `gkg_lines`, ...) and returns a lazy DataFrame.
+(`event_lines`, `mention_lines`, `gkg_lines`, ...) and returns a DataFrame. Event and
+mention jobs are lazy; annotation jobs write the deduplicated, chunked lines once (a
+checkpoint, see `feedlens.operators.repair`) when called, and are lazy after that.
 """
 
 from __future__ import annotations
