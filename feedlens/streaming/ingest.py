@@ -26,6 +26,7 @@ from feedlens import schemas as S
 from feedlens.functions.parse import slot_from_file_name, utc_date
 from feedlens.operators import ingest as I
 
+
 def _earlier_files(spark: SparkSession, table_root: str, batch_id: int) -> DataFrame | None:
     try:
         ledger = spark.read.parquet(f"{table_root}/files")
