@@ -62,7 +62,7 @@ def main(argv: list[str] | None = None) -> None:
     else:
         result = jobs()[args.job](spark, args.root)
     if getattr(args, "out", None):
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(getattr(args, "show", 20), truncate=False)
 

@@ -2,8 +2,9 @@
 quarantine the rest, then return the stored rows.
 
 The lines are deduplicated and parsed once (the classified lines are persisted while
-both outputs are written). Stored rows are partitioned by `slot_date`; rejects keep
-`source_file`, `line_no`, the reason and the raw text.
+both outputs are written). Stored rows and rejects are partitioned by `slot_date` and
+loaded like the store: the days present are replaced, other days are left as they are.
+Rejects keep `source_file`, `line_no`, the reason and the raw text.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens import schemas as S
+from feedlens.functions.parse import slot_from_file_name, utc_date
 from feedlens.operators import ingest as I
 from feedlens.session import work_dir
 from feedlens.sources import store
@@ -25,7 +27,8 @@ def clean_and_store(spark: SparkSession, root: str, table: str, dest: str) -> Da
     classified.persist(StorageLevel.MEMORY_AND_DISK)
     records = store.with_slot_date(accepted)
     store.store_days(records, f"{dest}/records")
-    rejected.write.mode("overwrite").parquet(f"{dest}/rejects")
+    rejects = rejected.withColumn("slot_date", utc_date(slot_from_file_name("source_file")))
+    store.store_days(rejects, f"{dest}/rejects")
     classified.unpersist()
     return store.scan(spark, f"{dest}/records", schema=records.schema).drop("slot_date")
 

@@ -12,18 +12,20 @@ PARALLEL_WRITES = 8
 
 
 def save_profile(spark: SparkSession, families: dict[str, DataFrame], dest: str, view: str,
-                 span_label: str, title: str, descriptions: dict[str, str]) -> DataFrame:
+                 span_label: str, title: str, descriptions: dict[str, str],
+                 replace: bool = False) -> DataFrame:
     """Write every family and a `_meta` record; return an index of what was saved.
 
-    Each family is a few rows per column, so it is written as one file. Saving the
-    same view and span again replaces that profile.
+    Each family is a few rows per column, so it is written as one file. A profile
+    already saved under the same view and span is an error unless `replace` is set.
     """
+    mode = "overwrite" if replace else "errorifexists"
     base = f"{dest.rstrip('/')}/{view}/{span_label}"
     index = [(view, span_label, family, f"{base}/{family}") for family in families]
 
     def write(item: tuple) -> None:
         _, _, family, path = item
-        families[family].coalesce(1).write.mode("overwrite").parquet(path)
+        families[family].coalesce(1).write.mode(mode).parquet(path)
 
     # The families are independent small jobs; submitting them together lets the
     # scheduler run them side by side.
@@ -32,7 +34,7 @@ def save_profile(spark: SparkSession, families: dict[str, DataFrame], dest: str,
     meta = {"title": title, "view": view, "span_label": span_label,
             "families": sorted(families), "columns": descriptions}
     (spark.createDataFrame([(json.dumps(meta, sort_keys=True),)], "meta string")
-     .coalesce(1).write.mode("overwrite").text(f"{base}/_meta"))
+     .coalesce(1).write.mode(mode).text(f"{base}/_meta"))
     saved = spark.createDataFrame(index, "view string, span_label string, family string, "
                                          "path string")
     return saved.join(_row_counts(spark, index), ["family"], "left").select(

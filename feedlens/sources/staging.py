@@ -13,9 +13,14 @@ from pyspark.sql import types as T
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
 
-def write_staged_json(df: DataFrame, path: str, by: str = "source_file") -> None:
-    """Write `df` as JSON Lines, one file per value of `by`."""
-    (df.repartition(by).write.mode("overwrite").partitionBy(by)
+def write_staged_json(df: DataFrame, path: str, by: str = "source_file",
+                      replace: bool = False) -> None:
+    """Write `df` as JSON Lines, one file per value of `by`.
+
+    An existing folder at `path` is an error unless `replace` is set.
+    """
+    mode = "overwrite" if replace else "errorifexists"
+    (df.repartition(by).write.mode(mode).partitionBy(by)
      .option("ignoreNullFields", "false").option("timestampFormat", ISO_MICROS)
      .option("timeZone", "UTC").json(path))
 
