@@ -1,8 +1,8 @@
 """Full profiles: every statistic family for one view, with settings per view, and alerts.
 
-A profile is a dict from family name to a small DataFrame. The view is checkpointed
-once (written to the shared checkpoint folder), so the families rescan that copy
-instead of re-running the cleaning for each statistic.
+A profile is a dict from family name to a small DataFrame. The view is written once
+as a Parquet table under the shared checkpoint folder, so the families rescan that copy,
+reading only the columns each needs, instead of re-running the cleaning.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.operators import profile as P
-from feedlens.session import cut_lineage
+from feedlens.session import cut_lineage, stage_table
 
 
 @dataclass(frozen=True)
@@ -77,7 +77,7 @@ def profile_view(df: DataFrame, settings: ProfileSettings) -> dict[str, DataFram
     """All statistic families of one view. `settings.order` names a total row order
     (for samples and monotonicity); order columns are not profiled themselves."""
     order = list(settings.order)
-    view = cut_lineage(df)
+    view = stage_table(df, "profile-view")
     cols = [c for c in view.columns if c not in order]
     data = view.select(*cols)
     kinds = P.column_kinds(data)

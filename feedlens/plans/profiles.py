@@ -15,7 +15,7 @@ from feedlens import schemas as S
 from feedlens.operators import profile as P
 from feedlens.operators import views as V
 from feedlens.plans import feed
-from feedlens.session import cut_lineage
+from feedlens.session import stage_table
 
 MENTION_NUMERIC = ["GLOBALEVENTID", "Confidence", "MentionDocTone"]
 MENTION_TEXT = ["MentionType", "MentionSourceName", "MentionIdentifier"]
@@ -26,9 +26,10 @@ VIEW_TIME = {"events": "DATEADDED", "mentions": "MentionTimeDate", "gkg_main": "
 
 
 def staged(df: DataFrame) -> DataFrame:
-    """Write the cleaned view once (a reliable checkpoint) so statistics that scan it
-    several times read the written copy instead of re-running the cleaning."""
-    return cut_lineage(df)
+    """Write the cleaned view once as a Parquet table under the checkpoint root, so
+    statistics that scan it several times read only their columns of the written copy
+    instead of re-running the cleaning."""
+    return stage_table(df, "profile-view")
 
 
 def events_view(spark: SparkSession, root: str) -> DataFrame:

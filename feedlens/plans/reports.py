@@ -19,7 +19,7 @@ from feedlens.operators import profile as P
 from feedlens.operators import report as R
 from feedlens.operators import views as V
 from feedlens.plans import feed
-from feedlens.session import cut_lineage, work_dir
+from feedlens.session import stage_table, work_dir
 from feedlens.sources.profile_sink import save_profile
 
 STORED_ORDER = ("slot_ts", "source_file", "line_no")
@@ -65,7 +65,7 @@ def profile_mentions(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_gkg(spark: SparkSession, root: str) -> DataFrame:
     """Main view and the five exploded views; the cleaned records are checkpointed once."""
-    gkg = cut_lineage(feed.ingest_gkg(spark, root))
+    gkg = stage_table(feed.ingest_gkg(spark, root), "gkg-records")
     dest = work_dir(spark, "profiles")
     views = {"gkg_main": V.gkg_main_view(gkg)}
     views.update({f"gkg_{name}": V.explode_view(gkg, name) for name in V.EXPLODED})

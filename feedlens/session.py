@@ -70,3 +70,16 @@ def cut_lineage(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stage_table(df, purpose: str):
+    """Write `df` as a Parquet table in a new folder under the checkpoint root and read
+    it back.
+
+    Unlike a checkpoint (serialized rows), the written table is columnar: each later
+    scan reads only the columns it needs.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
