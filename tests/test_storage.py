@@ -142,3 +142,19 @@ def test_staged_json_arrays(spark, tmp_path):
         T.StructField("MentionTimeDate", T.TimestampType())]), arrays=True).collect()
     assert sorted((r.GLOBALEVENTID, r.MentionTimeDate) for r in rows) == [
         (1, dt.datetime(2024, 3, 4, 0, 15)), (2, None)]
+
+
+def test_slot_neighbours_cross_midnight(spark):
+    from feedlens.sources.manifest import slot_neighbours
+
+    # Made-up notices announcing the last slot of a day and the first of the next.
+    body = ("1 a http://feed.example/v2/20240304234500.gkg.csv.zip\n"
+            "1 a http://feed.example/v2/20240305000000.gkg.csv.zip\n")
+    notices = spark.createDataFrame([(1, dt.datetime(2024, 3, 5, 0, 5), body)],
+                                    "notice_id long, polled_at timestamp, body string")
+    got = {r.slot_ts: r for r in slot_neighbours(update_manifest(notices)).collect()}
+    first = got[dt.datetime(2024, 3, 5, 0, 0)]
+    assert first.prev_slot == dt.datetime(2024, 3, 4, 23, 45) and first.prev_announced
+    assert first.prev_url == "http://feed.example/v2/20240304234500.gkg.csv.zip"
+    last = got[dt.datetime(2024, 3, 4, 23, 45)]
+    assert last.next_slot == dt.datetime(2024, 3, 5, 0, 0) and not last.prev_announced
