@@ -146,23 +146,30 @@ def column_kinds(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 
 
 def overview(df: DataFrame, kinds: DataFrame) -> DataFrame:
-    """Rows, columns, missing cells, duplicate rows and column counts per kind."""
+    """Rows, columns, missing cells, duplicate rows and column counts per kind.
+
+    One grouped pass: rows are grouped by all columns (nulls equal), and the groups
+    give the row count, the distinct-row count and the null cells (a group's null
+    count is the same for each of its rows).
+    """
     cols = df.columns
-    stats = df.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        sum((F.count_if(F.col(c).isNull()) for c in cols), F.lit(0)).alias("missing_cells"))
-    distinct_rows = df.groupBy(*cols).agg(F.lit(1).alias("_one")).agg(
-        F.count(F.lit(1)).alias("n_distinct_rows"))
-    per_kind = kinds.agg(*[
-        F.count_if(F.col("kind") == k).cast("int").alias(f"n_{k}")
-        for k in ("numeric", "categorical", "boolean", "datetime", "url")])
-    n_cells = F.col("n_rows") * F.lit(len(cols))
-    return stats.crossJoin(distinct_rows).crossJoin(per_kind).select(
-        "n_rows", F.lit(len(cols)).alias("n_columns"),
-        F.col("missing_cells").cast("bigint").alias("missing_cells"),
-        F.when(F.col("n_rows") > 0, F.col("missing_cells") / n_cells).alias("p_missing_cells"),
+    nulls = sum((F.col(c).isNull().cast("int") for c in cols), F.lit(0))
+    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).select(
+        "_n", nulls.alias("_nulls"))
+    per_kind = {r["kind"]: r["n"] for r in kinds.groupBy("kind").agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    n_rows = F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint")
+    missing = F.coalesce(F.sum(F.col("_n") * F.col("_nulls")), F.lit(0)).cast("bigint")
+    stats = groups.agg(n_rows.alias("n_rows"), missing.alias("missing_cells"),
+                       F.count(F.lit(1)).alias("n_distinct_rows"))
+    return stats.select(
+        "n_rows", F.lit(len(cols)).alias("n_columns"), "missing_cells",
+        F.when(F.col("n_rows") > 0,
+               F.col("missing_cells") / (F.col("n_rows") * F.lit(len(cols)))).alias(
+            "p_missing_cells"),
         (F.col("n_rows") - F.col("n_distinct_rows")).alias("n_duplicate_rows"),
-        "n_numeric", "n_categorical", "n_boolean", "n_datetime", "n_url")
+        *[F.lit(per_kind.get(k, 0)).cast("int").alias(f"n_{k}")
+          for k in ("numeric", "categorical", "boolean", "datetime", "url")])
 
 
 def time_span(df: DataFrame, time_col: str) -> DataFrame:
@@ -616,15 +623,15 @@ def interactions(df: DataFrame, targets: list[str], cols: list[str],
     counted with one partial-then-final aggregate.
     """
     every = list(dict.fromkeys(targets + cols))
-    stats = bin_stats(numeric_long(df, every), max_bins)
-    wide_stats = stats.agg(*[agg for c in every for agg in (
-        F.first(F.when(F.col("column") == c, F.struct("lo", "hi", "k", "w")),
-                ignorenulls=True).alias(f"_s_{c}"),)])
-    binned = df.select(*[_as_number(df, c).alias(c) for c in every]).crossJoin(
-        F.broadcast(wide_stats))
-    bin_cols = [bin_of(F.col(c), F.col(f"_s_{c}.lo"), F.col(f"_s_{c}.hi"),
-                       F.col(f"_s_{c}.k"), F.col(f"_s_{c}.w")).alias(f"_b_{c}") for c in every]
-    binned = binned.select(*bin_cols)
+    # One row per column: its bin bounds, used as literals in the binning expression.
+    bounds = {r["column"]: r for r in bin_stats(numeric_long(df, every), max_bins).collect()}
+    bin_cols = []
+    for c in every:
+        b = bounds.get(c)
+        x = _as_number(df, c)
+        bin_cols.append((F.lit(None).cast("int") if b is None else bin_of(
+            x, F.lit(b["lo"]), F.lit(b["hi"]), F.lit(b["k"]), F.lit(b["w"]))).alias(f"_b_{c}"))
+    binned = df.select(*bin_cols)
     pairs = [(t, c) for t in targets for c in cols if c != t]
     cells = binned.select(F.inline(F.array(*[
         F.struct(F.lit(t).alias("target"), F.lit(c).alias("column"),
@@ -642,12 +649,12 @@ def duplicates(df: DataFrame, order: list[Column], k: int = 10) -> DataFrame:
     cols = df.columns
     groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("count")).filter(
         F.col("count") > 1)
-    extra = groups.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint")
-                       .alias("extra_rows"))
+    extra = groups.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0))).first()[0]
     top = groups.orderBy(F.desc("count"), *order).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.desc("count"), *order)).cast("int"))
-    return ranked.crossJoin(extra).select("rank", *cols, "count", "extra_rows")
+    return ranked.select("rank", *cols, "count",
+                         F.lit(extra).cast("bigint").alias("extra_rows"))
 
 
 def samples(df: DataFrame, order: list[str], k: int = 10) -> DataFrame:

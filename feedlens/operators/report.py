@@ -144,7 +144,7 @@ ALERT_INPUTS = ["overview", "column_kinds", "missing", "distinct", "numeric", "p
 
 def alerts(families: dict[str, DataFrame], settings: ProfileSettings) -> DataFrame:
     """Data-quality alerts from the computed families: one row per column and alert."""
-    n_rows = families["overview"].select("n_rows")
+    n_rows = families["overview"].first()["n_rows"]
     parts = []
 
     def alert(df: DataFrame, name: str, value, detail=None) -> DataFrame:
@@ -166,7 +166,7 @@ def alerts(families: dict[str, DataFrame], settings: ProfileSettings) -> DataFra
     parts.append(alert(families["missing"].filter(F.col("p_missing") > settings.missing_alert),
                        "missing", "p_missing"))
     if "numeric" in families:
-        num = families["numeric"].crossJoin(n_rows)
+        num = families["numeric"].withColumn("n_rows", F.lit(n_rows).cast("bigint"))
         parts.append(alert(num.filter(F.abs("skewness") > settings.skew_alert), "skewed",
                            "skewness"))
         share_zero = F.col("n_zeros") / F.col("n_rows")

@@ -62,9 +62,10 @@ def slot_manifest(spark: SparkSession, first_day: str, last_day: str,
 
     slots = spark.range(1).select(F.explode(F.sequence(
         midnight_utc(first_day, 0, 0), midnight_utc(last_day, 23, 45), slot_interval())).alias("slot_ts"))
-    names = spark.createDataFrame([(t,) for t in tables], "table_name string")
     table = F.col("table_name")
-    return names.crossJoin(slots).select(
+    every_table = slots.select("slot_ts", F.explode(
+        F.array(*[F.lit(t) for t in tables])).alias("table_name"))
+    return every_table.select(
         "table_name", "slot_ts",
         F.concat(slot_text("slot_ts"), F.lit("."), _suffix_of_table(table)).alias("file_name"),
         archive_url(F.col("slot_ts"), table, base_url).alias("url"),

@@ -89,14 +89,16 @@ def due_windows(spark: SparkSession, table_root: str, batch_id: int, window_slot
         return []
     slots = ledger.filter(F.col("accepted") > 0).select(
         "slot_ts", "batch", _window_start(F.col("slot_ts"), window_slots).alias("w"))
-    latest = slots.agg(F.max("slot_ts").alias("latest"))
+    latest = slots.agg(F.max("slot_ts")).first()[0]
+    if latest is None:
+        return []
     end = F.col("w") + F.make_dt_interval(secs=F.lit(window_slots * SLOT_SECONDS))
     grace = F.make_dt_interval(secs=F.lit(grace_slots * SLOT_SECONDS))
     windows = slots.groupBy("w").agg(
         F.countDistinct("slot_ts").alias("n_slots"),
         F.max((F.col("batch") == batch_id).cast("int")).alias("touched"))
-    complete = windows.crossJoin(latest).filter(
-        (F.col("n_slots") >= window_slots) | (F.col("latest") >= end + grace))
+    complete = windows.filter(
+        (F.col("n_slots") >= window_slots) | (F.lit(latest).cast("timestamp") >= end + grace))
     done = _read(spark, f"{table_root}/profiled_windows")
     if done is not None:
         complete = complete.join(done.filter(F.col("batch_id") < batch_id)
