@@ -83,3 +83,42 @@ def stage_table(df, purpose: str):
     path = work_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made itself, on whatever storage it is."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    folder.getFileSystem(conf).delete(folder, True)
+
+
+class Scratch:
+    """Intermediate tables of one job: written under the checkpoint root, and removed
+    when the `with` block ends, so that only the job's result stays.
+
+    A result that still reads them must be written before the block ends; `result`
+    does that in a folder of its own.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark, self.purpose = spark, purpose
+        self.folder = work_dir(spark, purpose)
+        self.tables = 0
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        remove_folder(self.spark, self.folder)
+
+    def table(self, df):
+        """Write `df` once and continue from the written copy."""
+        self.tables += 1
+        path = f"{self.folder}/{self.tables}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def result(self, df):
+        """Write the job's result beside the intermediate tables, to stay after them."""
+        return stage_table(df, f"{self.purpose}-result")
