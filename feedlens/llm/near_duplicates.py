@@ -10,7 +10,8 @@ the similarity threshold is missed with a probability below `MISS`. Pairs found
 confirmed on their full shingle sets.
 
 Groups of copies are never expanded into all pairs. Equal sets are one representative.
-Within an index key, documents are first compared with the key's smallest id alone; only
+Within an index key, documents are first compared with the key's smallest id alone, then with
+its best-linked document, which in a group of edited copies is their common original. Only
 documents whose components still differ after that are compared with each other.
 """
 
@@ -31,7 +32,7 @@ from feedlens.session import Scratch
 CHUNK = 6
 MISS = 1e-4
 PRINT = "doc_id long, n_shingles long, set_a long, set_b long, signature binary"
-MEMBER = "key long, id long, n long, bits array<long>"
+MEMBER = "key long, id long"
 
 
 def _odd(count: int) -> np.ndarray:
@@ -46,9 +47,9 @@ def chunks_for(similarity: float) -> int:
 
 def bits_apart(similarity: float) -> int:
     """Signature bits (four for each value) in which a pair at the threshold may differ:
-    five standard deviations above the mean."""
+    four standard deviations above the mean."""
     values, other = CHUNK * chunks_for(similarity), 1 - similarity
-    return ceil(2 * values * other + 5 * sqrt(values * other * (1 + 4 * similarity)))
+    return ceil(2 * values * other + 4 * sqrt(values * other * (1 + 4 * similarity)))
 
 
 def fingerprints(width: int, chunks: int):
@@ -85,31 +86,39 @@ def fingerprints(width: int, chunks: int):
 
 
 def index_keys(chunks: int):
-    """Arrow batches of (id, n, signature) to the rows of `MEMBER`: each chunk of the
-    signature with one of its values left out."""
+    """Arrow batches of (id, signature) to the rows of `MEMBER`: each chunk of the signature
+    with one of its values left out."""
     factors = _odd(CHUNK * chunks)
-    words = ceil(CHUNK * chunks / 16)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
-                continue
-            values = np.frombuffer(b"".join(batch.column(2).to_pylist()), dtype=np.uint16).reshape(len(batch), -1)
-            parts = values.astype(np.uint64) * factors
-            whole = parts.reshape(len(batch), chunks, CHUNK).sum(axis=2, dtype=np.uint64)
-            left_out = np.repeat(whole, CHUNK, axis=1) - parts
-            keys = text.mix(left_out + np.arange(CHUNK * chunks, dtype=np.uint64) * np.uint64(text.BASE))
+            if len(batch):
+                parts = _values(batch.column(1)).astype(np.uint64) * factors
+                whole = parts.reshape(len(batch), chunks, CHUNK).sum(axis=2, dtype=np.uint64)
+                left_out = np.repeat(whole, CHUNK, axis=1) - parts
+                keys = text.mix(left_out + np.arange(CHUNK * chunks, dtype=np.uint64) * np.uint64(text.BASE))
+                ids = np.repeat(batch.column(0).to_numpy(), keys.shape[1])
+                yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(ids)], ["key", "id"])
+    return run
+
+
+def signature_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Arrow batches of (id, n, signature) to (id, n, bits): four bits of each value."""
+    for batch in batches:
+        if len(batch):
+            values = _values(batch.column(2))
+            words = ceil(values.shape[1] / 16)
             nibbles = np.zeros((len(batch), words * 16), dtype=np.uint64)
             nibbles[:, :values.shape[1]] = values & 15
             shifts = np.arange(16, dtype=np.uint64) * np.uint64(4)
             bits = (nibbles.reshape(len(batch), words, 16) << shifts).sum(axis=2, dtype=np.uint64)
-            each = np.repeat(np.arange(len(batch)), keys.shape[1])
-            lists = pa.ListArray.from_arrays(np.arange(len(each) + 1, dtype=np.int32) * words,
-                                             pa.array(bits[each].view(np.int64).ravel()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.ravel().view(np.int64)), batch.column(0).take(pa.array(each)),
-                 batch.column(1).take(pa.array(each)), lists], ["key", "id", "n", "bits"])
-    return run
+            lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * words,
+                                             pa.array(bits.view(np.int64).ravel()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists], ["id", "n", "bits"])
+
+
+def _values(signatures: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures.to_pylist()), dtype=np.uint16).reshape(len(signatures), -1)
 
 
 def shingle_sets(width: int):
@@ -125,22 +134,50 @@ def shingle_sets(width: int):
     return run
 
 
-def _close(a: str, b: str, percent: int, chunks: int) -> Column:
-    """Whether two rows can be links by their set sizes and signature bits."""
-    apart = sum((F.bit_count(F.col(f"{a}.bits")[k].bitwiseXOR(F.col(f"{b}.bits")[k]))
-                 for k in range(ceil(CHUNK * chunks / 16))), F.lit(0))
-    small, large = F.least(f"{a}.n", f"{b}.n"), F.greatest(f"{a}.n", f"{b}.n")
-    return (small * 100 >= large * percent) & (apart <= bits_apart(percent / 100))
-
-
-def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets have the asked similarity."""
-    first = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
-    second = sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
-    both = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - both
-    return (pairs.join(first, "a").join(second, "b")
-            .where(both * 100 >= union * percent).select("a", "b"))
+class _Links:
+    """Confirms candidate pairs, each once, and keeps the links and their components."""
+
+    def __init__(self, scratch: Scratch, bits: DataFrame, sets: DataFrame, percent: int, chunks: int):
+        self.scratch, self.bits, self.sets, self.percent, self.chunks = scratch, bits, sets, percent, chunks
+        spark = bits.sparkSession
+        self.checked = self.links = spark.createDataFrame([], "a long, b long")
+        self.groups = spark.createDataFrame([], "id long, component long")
+
+    def close(self, a: str, b: str) -> Column:
+        """Whether two rows can be links by their set sizes and signature bits."""
+        apart = sum((F.bit_count(F.col(f"{a}.bits")[k].bitwiseXOR(F.col(f"{b}.bits")[k]))
+                     for k in range(ceil(CHUNK * self.chunks / 16))), F.lit(0))
+        small, large = F.least(f"{a}.n", f"{b}.n"), F.greatest(f"{a}.n", f"{b}.n")
+        return (small * 100 >= large * self.percent) & (apart <= bits_apart(self.percent / 100))
+
+    def add(self, pairs: DataFrame) -> None:
+        """Confirm pairs (x, y) on their full sets."""
+        pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+        pairs = pairs.join(self.checked, ["a", "b"], "left_anti")
+        first, second = self.bits.alias("p"), self.bits.alias("q")
+        pairs = self.scratch.table(pairs.join(first, F.col("a") == F.col("p.id")).join(second, F.col("b") == F.col("q.id"))
+                                   .where(self.close("p", "q")).select("a", "b"))
+        first = self.sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
+        second = self.sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
+        both = F.size(F.array_intersect("set_a", "set_b"))
+        union = F.size("set_a") + F.size("set_b") - both
+        found = self.scratch.table(pairs.join(first, "a").join(second, "b")
+                                   .where(both * 100 >= union * self.percent).select("a", "b"))
+        self.checked = self.checked.union(pairs)
+        if not found.isEmpty():
+            self.links = self.links.union(found)
+            self.groups = self.scratch.table(connected_components(self.links, self.scratch))
+
+    def apart(self, members: DataFrame) -> DataFrame:
+        """Members of keys that still hold more than one component, with their component and
+        the key's largest one (`main`)."""
+        placed = (members.select("key", "id").join(self.groups, "id", "left")
+                  .withColumn("component", F.coalesce("component", "id")))
+        mixed = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+        placed = self.scratch.table(placed.join(mixed.select("key"), "key"))
+        main = (placed.groupBy("key", "component").agg(F.count("*").alias("rows"))
+                .groupBy("key").agg(F.max_by("component", F.struct("rows", "component")).alias("main")))
+        return placed.join(main, "key")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -163,27 +200,24 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         same = ["set_a", "set_b", "n_shingles"]
         sets = scratch.table(prints.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same)
                              .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")))
-        keys = (sets.select("id", F.col("n_shingles").alias("n"), "signature")
-                .mapInArrow(index_keys(chunks), MEMBER))
-        shared = (keys.groupBy("key").agg(F.count("*").alias("rows"), F.min(F.struct("id", "n", "bits")).alias("pivot"))
-                  .where("rows > 1").select("key", "pivot"))
+        keys = sets.select("id", "signature").mapInArrow(index_keys(chunks), MEMBER)
+        shared = (keys.groupBy("key").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
+                  .where("pivot < last").select("key", "pivot"))
         members = scratch.table(keys.join(shared, "key"))
-
-        pairs = (members.select("id", "pivot", F.struct("n", "bits").alias("own"))
-                 .where((F.col("id") > F.col("pivot.id")) & _close("own", "pivot", percent, chunks))
-                 .select(F.col("pivot.id").alias("a"), F.col("id").alias("b")).distinct())
-        pairs = scratch.table(pairs)
+        bits = scratch.table(sets.select("id", F.col("n_shingles").alias("n"), "signature")
+                             .mapInArrow(signature_bits, "id long, n long, bits array<long>"))
         wanted = members.select("id").distinct().withColumnRenamed("id", "doc_id")
         shingled = scratch.table(texts.join(wanted, "doc_id", "left_semi")
                                  .mapInArrow(shingle_sets(width), "id long, shingles array<long>"))
-        links = scratch.table(_confirm(pairs, shingled, percent))
-        groups = scratch.table(connected_components(links, scratch))
-
-        rest = scratch.table(_pairs_between(members, groups, percent, chunks).join(pairs, ["a", "b"], "left_anti"))
-        more = scratch.table(_confirm(rest, shingled, percent))
-        if not more.isEmpty():
-            groups = connected_components(links.union(more), scratch)
-        groups = groups.select("id", "component")
+
+        links = _Links(scratch, bits, shingled, percent, chunks)
+        links.add(members.where("id > pivot").select(F.col("pivot").alias("x"), F.col("id").alias("y")))
+        degree = links.links.select("a").union(links.links.select("b")).toDF("id").groupBy("id").agg(F.count("*").alias("links"))
+        apart = links.apart(members).join(degree, "id", "left")
+        best = apart.groupBy("key").agg(F.max_by("id", F.struct(F.coalesce("links", F.lit(0)), "id")).alias("best"))
+        links.add(apart.join(best, "key").where("id != best").select(F.col("best").alias("x"), F.col("id").alias("y")))
+        links.add(_pairs_between(links.apart(members).join(bits, "id"), links))
+        groups = links.groups
         found = sets.join(groups, "id").select(*same, "component")
         component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "least_id", "doc_id"))
         copies = sets.select(*same, F.col("id").alias("least_id"))
@@ -193,20 +227,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         return scratch.result(out)
 
 
-def _pairs_between(members: DataFrame, groups: DataFrame, percent: int, chunks: int) -> DataFrame:
-    """Pairs under one key whose components differ.
+def _pairs_between(apart: DataFrame, links: _Links) -> DataFrame:
+    """Close pairs under one key whose components differ.
 
     The largest component of a key is compared with the key's other rows only, so a big
     group of copies that already hangs together costs nothing more.
     """
-    placed = (members.drop("pivot").join(groups, "id", "left")
-              .withColumn("component", F.coalesce("component", "id")))
-    main = (placed.groupBy("key", "component").agg(F.count("*").alias("rows"))
-            .groupBy("key").agg(F.count("*").alias("components"), F.max(F.struct("rows", "component")).alias("top"))
-            .where("components > 1").select("key", F.col("top.component").alias("main")))
-    placed = placed.join(main, "key")
-    x, y = placed.where("component != main").alias("x"), placed.alias("y")
+    x, y = apart.where("component != main").alias("x"), apart.alias("y")
     once = (F.col("y.component") == F.col("y.main")) | (F.col("x.component") < F.col("y.component"))
     return (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
-                   & once & _close("x", "y", percent, chunks))
-            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
+                   & once & links.close("x", "y"))
+            .select(F.col("x.id").alias("x"), F.col("y.id").alias("y")))
