@@ -2,12 +2,13 @@
 
 A document is the set of its word shingles. Its signature has 16 bits for each of many
 MinHash values, so that documents of similarity s differ in about 1 - s of the values.
-The join is a multi-index one: the values are split into chunks of six, and every chunk
+The join is a multi-index one: the values are split into chunks of six, and each chunk
 is indexed under each way to leave one value out. Two signatures that differ in fewer
 than two values per chunk on average therefore share an index key (pigeonhole), and most
 pairs well beyond that distance do too; the number of chunks is chosen so that a pair at
-the similarity threshold is missed with a probability below `MISS`. Pairs found are then
-confirmed on their full shingle sets.
+the similarity threshold is missed with a probability below `MISS`. Pairs found must also be
+close in a longer sketch (one bit of each of `SKETCH` further values) and are then confirmed
+on their full shingle sets.
 
 Groups of copies are never expanded into all pairs. Equal sets are one representative.
 Within an index key, documents are first compared with the key's smallest id alone, then with
@@ -31,7 +32,8 @@ from feedlens.session import Scratch
 
 CHUNK = 6
 MISS = 1e-4
-PRINT = "doc_id long, n_shingles long, set_a long, set_b long, signature binary"
+SKETCH = 1024
+PRINT = "doc_id long, n_shingles long, set_a long, set_b long, signature binary, bits array<long>"
 MEMBER = "key long, id long"
 
 
@@ -46,42 +48,49 @@ def chunks_for(similarity: float) -> int:
 
 
 def bits_apart(similarity: float) -> int:
-    """Signature bits (four for each value) in which a pair at the threshold may differ:
-    four standard deviations above the mean."""
-    values, other = CHUNK * chunks_for(similarity), 1 - similarity
-    return ceil(2 * values * other + 4 * sqrt(values * other * (1 + 4 * similarity)))
+    """Sketch bits in which a pair at the threshold may differ: four standard deviations above
+    the mean."""
+    differ = (1 - similarity) / 2
+    return ceil(SKETCH * differ + 4 * sqrt(SKETCH * differ * (1 - differ)))
 
 
 def fingerprints(width: int, chunks: int):
     """Arrow batches of (doc_id, text) to one row of `PRINT` per document."""
-    factors = _odd(CHUNK * chunks)
+    indexed = CHUNK * chunks
+    factors, short_factors = _odd(indexed), _odd(SKETCH).astype(np.uint32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, sums, signatures = [], [], []
+            sizes, sums, signatures, bits = [], [], [], []
             for _, _, data, bounds in text.blocks(batch.column(1)):
                 values, rows = text.shingles(*text.words(data, bounds)[2:], width)
                 sets = [text.distinct(values[a:b]) for a, b in zip(rows[:-1], rows[1:])]
                 n = np.array([len(x) for x in sets], dtype=np.int64)
                 full = n > 0
-                least = np.zeros((len(n), len(factors)), dtype=np.uint64)
+                least = np.zeros((len(n), indexed), dtype=np.uint64)
+                sketch = np.zeros((len(n), SKETCH), dtype=np.uint32)
                 total = np.zeros((2, len(n)), dtype=np.uint64)
                 if full.any():
                     values = np.concatenate(sets)
                     starts = (np.cumsum(n) - n)[full]
                     for k, factor in enumerate(factors):
                         least[full, k] = np.minimum.reduceat(values * factor, starts)
+                    short = (values >> np.uint64(32)).astype(np.uint32)
+                    for k, factor in enumerate(short_factors):
+                        sketch[full, k] = np.minimum.reduceat(short * factor, starts)
                     total[0, full] = np.add.reduceat(text.mix(values), starts)
                     total[1, full] = np.add.reduceat(text.mix(values ^ factors[0]), starts)
                 sizes.append(n)
                 sums.append(total.view(np.int64))
                 signatures += [x.tobytes() for x in (text.mix(least) >> np.uint64(48)).astype(np.uint16)]
+                bits.append(np.packbits((text.mix(sketch.astype(np.uint64)) & np.uint64(1)).astype(bool)).view(np.int64))
             if sizes:
                 a, b = np.concatenate(sums, axis=1)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(np.concatenate(sizes)), pa.array(a), pa.array(b),
-                     pa.array(signatures, pa.binary())],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "signature"])
+                     pa.array(signatures, pa.binary()), pa.ListArray.from_arrays(
+                         np.arange(len(batch) + 1, dtype=np.int32) * (SKETCH // 64), pa.array(np.concatenate(bits)))],
+                    ["doc_id", "n_shingles", "set_a", "set_b", "signature", "bits"])
     return run
 
 
@@ -102,21 +111,6 @@ def index_keys(chunks: int):
     return run
 
 
-def signature_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Arrow batches of (id, n, signature) to (id, n, bits): four bits of each value."""
-    for batch in batches:
-        if len(batch):
-            values = _values(batch.column(2))
-            words = ceil(values.shape[1] / 16)
-            nibbles = np.zeros((len(batch), words * 16), dtype=np.uint64)
-            nibbles[:, :values.shape[1]] = values & 15
-            shifts = np.arange(16, dtype=np.uint64) * np.uint64(4)
-            bits = (nibbles.reshape(len(batch), words, 16) << shifts).sum(axis=2, dtype=np.uint64)
-            lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * words,
-                                             pa.array(bits.view(np.int64).ravel()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists], ["id", "n", "bits"])
-
-
 def _values(signatures: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(signatures.to_pylist()), dtype=np.uint16).reshape(len(signatures), -1)
 
@@ -137,16 +131,16 @@ def shingle_sets(width: int):
 class _Links:
     """Confirms candidate pairs, each once, and keeps the links and their components."""
 
-    def __init__(self, scratch: Scratch, bits: DataFrame, sets: DataFrame, percent: int, chunks: int):
-        self.scratch, self.bits, self.sets, self.percent, self.chunks = scratch, bits, sets, percent, chunks
+    def __init__(self, scratch: Scratch, bits: DataFrame, sets: DataFrame, percent: int):
+        self.scratch, self.bits, self.sets, self.percent = scratch, bits, sets, percent
         spark = bits.sparkSession
         self.checked = self.links = spark.createDataFrame([], "a long, b long")
         self.groups = spark.createDataFrame([], "id long, component long")
 
     def close(self, a: str, b: str) -> Column:
-        """Whether two rows can be links by their set sizes and signature bits."""
+        """Whether two rows can be links by their set sizes and sketches."""
         apart = sum((F.bit_count(F.col(f"{a}.bits")[k].bitwiseXOR(F.col(f"{b}.bits")[k]))
-                     for k in range(ceil(CHUNK * self.chunks / 16))), F.lit(0))
+                     for k in range(SKETCH // 64)), F.lit(0))
         small, large = F.least(f"{a}.n", f"{b}.n"), F.greatest(f"{a}.n", f"{b}.n")
         return (small * 100 >= large * self.percent) & (apart <= bits_apart(self.percent / 100))
 
@@ -199,42 +193,44 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         prints = scratch.table(texts.mapInArrow(fingerprints(width, chunks), PRINT))
         same = ["set_a", "set_b", "n_shingles"]
         sets = scratch.table(prints.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same)
-                             .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")))
+                             .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"), F.first("bits").alias("bits")))
         keys = sets.select("id", "signature").mapInArrow(index_keys(chunks), MEMBER)
         shared = (keys.groupBy("key").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
                   .where("pivot < last").select("key", "pivot"))
         members = scratch.table(keys.join(shared, "key"))
-        bits = scratch.table(sets.select("id", F.col("n_shingles").alias("n"), "signature")
-                             .mapInArrow(signature_bits, "id long, n long, bits array<long>"))
+        bits = sets.select("id", F.col("n_shingles").alias("n"), "bits")
         wanted = members.select("id").distinct().withColumnRenamed("id", "doc_id")
         shingled = scratch.table(texts.join(wanted, "doc_id", "left_semi")
                                  .mapInArrow(shingle_sets(width), "id long, shingles array<long>"))
 
-        links = _Links(scratch, bits, shingled, percent, chunks)
+        links = _Links(scratch, bits, shingled, percent)
         links.add(members.where("id > pivot").select(F.col("pivot").alias("x"), F.col("id").alias("y")))
         degree = links.links.select("a").union(links.links.select("b")).toDF("id").groupBy("id").agg(F.count("*").alias("links"))
         apart = links.apart(members).join(degree, "id", "left")
         best = apart.groupBy("key").agg(F.max_by("id", F.struct(F.coalesce("links", F.lit(0)), "id")).alias("best"))
         links.add(apart.join(best, "key").where("id != best").select(F.col("best").alias("x"), F.col("id").alias("y")))
-        links.add(_pairs_between(links.apart(members).join(bits, "id"), links))
+        links.add(_pairs_between(links.apart(members), links))
         groups = links.groups
         found = sets.join(groups, "id").select(*same, "component")
         component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "least_id", "doc_id"))
         copies = sets.select(*same, F.col("id").alias("least_id"))
-        out = (prints.drop("signature").join(copies.join(found, same, "left"), same, "left")
+        out = (prints.drop("signature", "bits").join(copies.join(found, same, "left"), same, "left")
                .select("doc_id", "n_shingles", component.alias("component_id"),
                        F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")))
         return scratch.result(out)
 
 
 def _pairs_between(apart: DataFrame, links: _Links) -> DataFrame:
-    """Close pairs under one key whose components differ.
+    """Close pairs under one key whose components differ, each under its first common key.
 
     The largest component of a key is compared with the key's other rows only, so a big
     group of copies that already hangs together costs nothing more.
     """
+    keys = apart.groupBy("id").agg(F.collect_list("key").alias("keys"))
+    apart = links.scratch.table(apart.join(keys.join(links.bits, "id"), "id"))
     x, y = apart.where("component != main").alias("x"), apart.alias("y")
     once = (F.col("y.component") == F.col("y.main")) | (F.col("x.component") < F.col("y.component"))
+    first = F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.key")
     return (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
-                   & once & links.close("x", "y"))
+                   & once & links.close("x", "y") & first)
             .select(F.col("x.id").alias("x"), F.col("y.id").alias("y")))
