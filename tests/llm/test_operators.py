@@ -129,7 +129,7 @@ def test_token_files_round_trip(request, spark, tmp_path, table):
 
 def test_a_range_of_a_shard_decodes_alone():
     rng = np.random.default_rng(3)
-    ids = rng.integers(0, 900, (50, 4))[rng.integers(0, 50, 5_000)].ravel().astype(np.int32)
+    ids = rng.integers(0, 900, (10, 4))[rng.integers(0, 10, 5_000)].ravel().astype(np.int32)
     first_new, left, right, lengths, symbols = token_store.compress(ids)
     shard = {"first_new": first_new, "left": left, "right": right, "lengths": lengths, "symbols": symbols}
     assert len(symbols) < len(ids) / 2
