@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from feedlens import schemas as S
 
-COMPACT_TIME_RE = r"^[0-9]{14}$"
-INTEGER_RE = r"^[+-]?[0-9]+$"
+COMPACT_TIME_RE = r"^[0-9]{14}\z"
+INTEGER_RE = r"^[+-]?[0-9]+\z"
 
 
 def col(c: Column | str) -> Column:

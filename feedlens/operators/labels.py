@@ -19,7 +19,7 @@ MENTION_TYPE_LABELS = {"1": "WEB", "2": "CITATIONONLY", "3": "CORE", "4": "DTIC"
                        "5": "JSTOR", "6": "NONTEXTUALSOURCE"}
 URL_MENTION_TYPES = ["1", "6"]
 
-GKG_ID_RE = r"^([0-9]{14})-(T?)([0-9]+)$"
+GKG_ID_RE = r"^([0-9]{14})-(T?)([0-9]+)\z"
 
 
 def _lookup(c: Column, labels: dict) -> Column:

@@ -18,6 +18,7 @@ statistics use the bucketed helpers in `feedlens.operators.ranks`.
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import pandas as pd
@@ -32,7 +33,7 @@ from feedlens.session import cut_lineage
 MAX_BINS = 40
 QUANTILES = [0.05, 0.25, 0.5, 0.75, 0.95]
 QUANTILE_NAMES = ["q05", "q25", "q50", "q75", "q95"]
-URL_RE = r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#\s]+(/[^?#\s]*)?(\?[^#\s]*)?(#\S*)?$"
+URL_RE = r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#\s]+(/[^?#\s]*)?(\?[^#\s]*)?(#\S*)?\z"
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType,
                  T.ByteType, T.DecimalType)
 
@@ -77,7 +78,11 @@ def numeric_long(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
-    """`(column, value, freq)`: rows per non-null value, values compared as text."""
+    """`(column, value, freq)`: rows per non-null value, values compared as text.
+
+    Both zeros of a floating-point column are one value.
+    """
+    df = df.withColumns({c: F.col(c) + 0.0 for c in cols if isinstance(_dtype(df, c), T.DoubleType)})
     return (_long(df, cols).filter(F.col("value").isNotNull())
             .groupBy("column", "value").agg(F.count(F.lit(1)).alias("freq")))
 
@@ -440,8 +445,8 @@ def boolean_counts(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def url_parts(url: Column) -> Column:
     """Array of `(part, value)` for scheme, host and the parts present in the URL."""
-    rest = F.substring_index(url, "://", -1)
     scheme = F.substring_index(url, "://", 1)
+    rest = F.substring(url, F.length(scheme) + 4, F.length(url))
     host = F.regexp_extract(rest, r"^([^/?#]*)", 1)
     after_host = F.substring(rest, F.length(host) + 1, 1 << 30)
     path = F.regexp_extract(after_host, r"^(/[^?#]*)", 1)
@@ -485,19 +490,17 @@ def chi2_survival(x: float, dof: float) -> float:
     if z < a + 1:
         term = total = 1.0 / a
         ap = a
-        for _ in range(10_000):
+        while abs(term) > abs(total) * 1e-16:
             ap += 1
             term *= z / ap
             total += term
-            if abs(term) < abs(total) * 1e-16:
-                break
         return max(0.0, 1.0 - total * math.exp(log_front))
     tiny = 1e-300
     b = z + 1 - a
     c = 1 / tiny
     d = 1 / b
     h = d
-    for i in range(1, 10_000):
+    for i in itertools.count(1):
         an = -i * (i - a)
         b += 2
         d = an * d + b
@@ -507,7 +510,7 @@ def chi2_survival(x: float, dof: float) -> float:
         d = 1 / d
         delta = d * c
         h *= delta
-        if abs(delta - 1) < 1e-16:
+        if abs(delta - 1) < 1e-15:
             break
     return math.exp(log_front) * h
 

@@ -89,7 +89,7 @@ def most_confident_mention(mentions: DataFrame) -> DataFrame:
     kept = ["Confidence", "MentionTimeDate", "MentionSourceName", "MentionIdentifier",
             "source_file", "line_no"]
     order = F.struct(
-        F.col("Confidence").isNull().alias("no_conf"), (-F.col("Confidence")).alias("neg_conf"),
+        F.col("Confidence").isNull().alias("no_conf"), (-F.col("Confidence").cast("bigint")).alias("neg_conf"),
         F.col("MentionTimeDate").alias("time"),
         F.col("MentionIdentifier").isNull().alias("no_ident"),
         F.col("MentionIdentifier").alias("ident"),

@@ -169,9 +169,9 @@ def alerts(families: dict[str, DataFrame], settings: ProfileSettings) -> DataFra
         num = families["numeric"].withColumn("n_rows", F.lit(n_rows).cast("bigint"))
         parts.append(alert(num.filter(F.abs("skewness") > settings.skew_alert), "skewed",
                            "skewness"))
-        share_zero = F.col("n_zeros") / F.col("n_rows")
+        share_zero = F.try_divide("n_zeros", "n_rows")
         parts.append(alert(num.filter(share_zero > settings.zeros_alert), "zeros", share_zero))
-        share_inf = F.col("n_infinite") / F.col("n_rows")
+        share_inf = F.try_divide("n_infinite", "n_rows")
         parts.append(alert(num.filter(share_inf > settings.infinite_alert), "infinite",
                            share_inf))
     if "pearson" in families and settings.correlation_alerts:

@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.session import stage_table
 from feedlens.sources.filesystem import write_atomically
 
 LINE_SCHEMA = "source_file string, line_ord long, line string"
@@ -34,7 +35,7 @@ def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for content in batch["content"]:
             with zipfile.ZipFile(io.BytesIO(content)) as archive:
                 for member in archive.namelist():
-                    text = archive.read(member).decode("utf-8")
+                    text = archive.read(member).decode("utf-8", errors="replace")
                     lines = text.split("\n")
                     if lines and lines[-1] == "":
                         lines.pop()
@@ -80,12 +81,13 @@ def fetch_archives(manifest: DataFrame, landing: str, tasks: int | None = None,
 
     A download is written under a temporary name and renamed when complete, so a
     lost task never leaves a partial archive under the real name; a retried task
-    simply fetches again.
+    simply fetches again. The status rows are stored once, so reading them again
+    downloads nothing.
     """
     spark = manifest.sparkSession
     n = tasks or spark.sparkContext.defaultParallelism
     wanted = manifest.select("table_name", "slot_ts", "url", "file_name").repartition(n)
-    return wanted.mapInPandas(_fetch(landing, timeout), STATUS_SCHEMA)
+    return stage_table(wanted.mapInPandas(_fetch(landing, timeout), STATUS_SCHEMA), "fetch-status")
 
 
 def pending_fetches(manifest: DataFrame, statuses: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def slot_interval() -> Column:
     return F.expr("INTERVAL 15 MINUTES")
 
 
-ANNOUNCED_RE = r"^([0-9]{14})\.(export\.CSV|mentions\.CSV|gkg\.csv)\.zip$"
+ANNOUNCED_RE = r"^([0-9]{14})\.(export\.CSV|mentions\.CSV|gkg\.csv)\.zip\z"
 
 
 def _table_of_suffix(suffix: Column) -> Column:
@@ -105,7 +105,7 @@ def update_manifest(notices: DataFrame) -> DataFrame:
         F.when(F.col("size_text").rlike(r"^[0-9]+$"), F.col("size_text").try_cast("bigint"))
         .alias("size"),
         "md5", "polled_at",
-    )
+    ).filter(F.col("slot_ts").isNotNull())
 
 
 def staged_path(table: Column, slot_ts: Column, store_root: str) -> Column:

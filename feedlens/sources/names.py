@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.parse import col, compact_timestamp
 
-RAW_OR_ZIP_RE = r"^([0-9]{14})\.(export\.CSV|mentions\.CSV|gkg\.csv)(\.zip)?$"
-STAGED_RE = r"^([0-9]{14})\.(export|mentions|gkg)\.json$"
+RAW_OR_ZIP_RE = r"^([0-9]{14})\.(export\.CSV|mentions\.CSV|gkg\.csv)(\.zip)?\z"
+STAGED_RE = r"^([0-9]{14})\.(export|mentions|gkg)\.json\z"
 
 # File stem of each table, as it appears in file names.
 STEM_TABLE = {"export": "events", "mentions": "mentions", "gkg": "gkg"}

@@ -7,32 +7,53 @@ under `<live>/<table>/`:
 
 - `records/batch=<id>/`: accepted rows, with `slot_date`;
 - `rejects/batch=<id>/`: quarantined lines or records with their reason;
+- `lines/batch=<id>/`: all raw lines so far of the feed files that the batch added to;
 - `files/batch=<id>/`: the ledger, one row per feed file stored by that batch.
 
+A feed file may land in several parts. Lines are known by file and `line_no`: when a file
+gains lines, all its lines so far are cleaned again, since a record can be broken across
+two parts, and the new version replaces the file's earlier rows. Readers therefore take
+each file's rows from the last batch that stored it (`live_table`). Parts that bring
+nothing new change nothing.
+
 Exactly once: a micro-batch that is replayed after a failure overwrites its own
-`batch=<id>` folders, and the stream's checkpoint records which landed files were
-consumed. A feed file that lands again later is skipped by an anti-join against the
-ledger of earlier batches, which is small (one row per feed file).
+`batch=<id>` folders and looks at earlier batches only, and the stream's checkpoint records
+which landed files were consumed.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from feedlens import schemas as S
 from feedlens.functions.parse import slot_from_file_name, utc_date
 from feedlens.operators import ingest as I
+from feedlens.sources.manifest import slot_text
+
+
+LINE_VERSIONS = T.StructType([*S.LINES_SCHEMA.fields, T.StructField("batch", T.LongType()),
+                              T.StructField("slot_day", T.StringType())])
 
 
-def _earlier_files(spark: SparkSession, table_root: str, batch_id: int) -> DataFrame | None:
+def _grown_files(spark: SparkSession, table_root: str, lines: DataFrame, batch_id: int) -> DataFrame:
+    """All lines so far of the feed files to which `lines` adds any.
+
+    Earlier lines are read for the slot days of the batch only.
+    """
+    lines = lines.select("source_file", "line_no", "line",
+                         F.substring("source_file", 1, 8).alias("slot_day"))
     try:
-        ledger = spark.read.parquet(f"{table_root}/files")
+        stored = spark.read.schema(LINE_VERSIONS).parquet(f"{table_root}/lines")
     except AnalysisException:
-        return None
-    return ledger.filter(F.col("batch") < batch_id).select("source_file").distinct()
+        return lines
+    days = [r["slot_day"] for r in lines.select("slot_day").distinct().collect()]
+    earlier = stored.filter(F.col("slot_day").isin(days) & (F.col("batch") < batch_id)).drop("batch")
+    grown = lines.join(earlier, ["source_file", "line_no"], "left_anti").select("source_file").distinct()
+    return (lines.unionByName(earlier).join(grown, "source_file", "left_semi")
+            .dropDuplicates(["source_file", "line_no"]))
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -49,16 +70,14 @@ def store_batch(spark: SparkSession, table: str, lines: DataFrame, batch_id: int
     if start_slot is not None:
         # 14-digit UTC slot text compares in time order.
         lines = lines.filter(F.substring("source_file", 1, 14) >= F.lit(start_slot))
-    earlier = _earlier_files(spark, table_root, batch_id)
-    if earlier is not None:
-        lines = lines.join(earlier, "source_file", "left_anti")
-    classified, accepted, rejected = I.classify_table(table, lines)
-    classified.persist(StorageLevel.MEMORY_AND_DISK)
     folder = f"batch={batch_id}"
+    (_grown_files(spark, table_root, lines, batch_id)
+     .write.mode("overwrite").partitionBy("slot_day").parquet(f"{table_root}/lines/{folder}"))
+    lines = spark.read.schema(S.LINES_SCHEMA).parquet(f"{table_root}/lines/{folder}")
+    _, accepted, rejected = I.classify_table(table, lines)
     (accepted.withColumn("slot_date", utc_date("slot_ts"))
      .write.mode("overwrite").partitionBy("slot_date").parquet(f"{table_root}/records/{folder}"))
     rejected.write.mode("overwrite").parquet(f"{table_root}/rejects/{folder}")
-    classified.unpersist()
 
     stored = _read_or_empty(spark, f"{table_root}/records/{folder}", "source_file string")
     quarantined = _read_or_empty(spark, f"{table_root}/rejects/{folder}", "source_file string")
@@ -123,8 +142,12 @@ def run_live_ingest(spark: SparkSession, landing: dict[str, str], work: str,
 
 
 def live_table(spark: SparkSession, live_root: str, table: str, part: str = "records"):
-    """Read one live table (`records`, `rejects` or `files`) of one feed."""
-    return spark.read.parquet(f"{live_root}/{table}/{part}")
+    """Read one live table (`records`, `rejects` or `files`) of one feed: of each feed file,
+    the rows of the last batch that stored it."""
+    latest = (spark.read.parquet(f"{live_root}/{table}/files")
+              .groupBy("source_file").agg(F.max("batch").alias("batch")))
+    return (spark.read.parquet(f"{live_root}/{table}/{part}")
+            .join(latest, ["source_file", "batch"], "left_semi"))
 
 
 def records_per_slot(spark: SparkSession, live_root: str, tables=S.TABLES) -> DataFrame:
@@ -162,14 +185,16 @@ def update_hourly_counts(spark: SparkSession, table: str, batch_id: int,
     leave the counts right.
     """
     table_root = f"{live_root}/{table}"
-    ledger = spark.read.parquet(f"{table_root}/files")
+    ledger = live_table(spark, live_root, table, "files")
     touched = (ledger.filter(F.col("batch") == batch_id)
                .select(_utc_hour("slot_ts").alias("window_start")).distinct())
     counts = _hours_of(ledger.withColumn("_h", _utc_hour("slot_ts"))
                        .join(touched.withColumnRenamed("window_start", "_h"), "_h", "left_semi"))
+    # Folders are named by UTC text: local times repeat when clocks go back.
     (counts.withColumn("updated_by_batch", F.lit(batch_id).cast("bigint"))
-     .repartition("window_start").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("window_start")
+     .withColumn("hour", F.concat(F.lit("h"), slot_text("window_start")))
+     .repartition("hour").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("hour")
      .parquet(f"{table_root}/hourly"))
 
 
@@ -178,7 +203,7 @@ def live_hourly_counts(spark: SparkSession, live_root: str, tables=S.TABLES) ->
     out = None
     for table in tables:
         try:
-            hours = live_table(spark, live_root, table, "hourly")
+            hours = spark.read.parquet(f"{live_root}/{table}/hourly")
         except AnalysisException:
             continue
         hours = hours.select(F.lit(table).alias("table_name"), "window_start", "records",

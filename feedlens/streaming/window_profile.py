@@ -24,7 +24,8 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from feedlens.operators import views as V
-from feedlens.sources.manifest import SLOT_SECONDS
+from feedlens.sources.manifest import SLOT_SECONDS, slot_text
+from feedlens.streaming.ingest import live_table
 
 SUMMARY_SCHEMA = ("view string, window_start timestamp, column string, n_rows bigint, "
                   "n bigint, n_missing bigint, approx_distinct bigint, min double, "
@@ -121,7 +122,7 @@ def profile_due_windows(spark: SparkSession, table: str, live_root: str, batch_i
     # A day of margin on each side: only partition pruning, the window join is exact.
     first_day = min(due).date() - timedelta(days=1)
     last_day = (max(due) + timedelta(seconds=window_slots * SLOT_SECONDS)).date() + timedelta(days=1)
-    records = (spark.read.parquet(f"{table_root}/records")
+    records = (live_table(spark, live_root, table)
                .filter(F.col("slot_date").between(F.lit(first_day), F.lit(last_day)))
                .withColumn("window_start", _window_start(F.col("slot_ts"), window_slots))
                .join(F.broadcast(wanted), "window_start", "left_semi"))
@@ -129,8 +130,10 @@ def profile_due_windows(spark: SparkSession, table: str, live_root: str, batch_i
                  for view, df in table_views(table, records, ("window_start",)).items()]
     out = reduce(lambda a, b: a.unionByName(b), summaries).withColumn(
         "batch_id", F.lit(batch_id).cast("bigint"))
-    (out.repartition("view", "window_start").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("view", "window_start")
+    # Folders are named by UTC text: local times repeat when clocks go back.
+    (out.withColumn("window", F.concat(F.lit("w"), slot_text("window_start")))
+     .repartition("view", "window").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("view", "window")
      .parquet(f"{table_root}/window_profiles"))
     (wanted.withColumn("batch_id", F.lit(batch_id).cast("bigint")).coalesce(1)
      .write.mode("overwrite").parquet(f"{table_root}/profiled_windows/batch={batch_id}"))
@@ -138,7 +141,7 @@ def profile_due_windows(spark: SparkSession, table: str, live_root: str, batch_i
 
 def read_window_profiles(spark: SparkSession, live_root: str, tables) -> DataFrame:
     parts = [_read(spark, f"{live_root}/{t}/window_profiles") for t in tables]
-    parts = [p for p in parts if p is not None]
+    parts = [p.drop("window") for p in parts if p is not None]
     if not parts:
         return spark.createDataFrame([], SUMMARY_SCHEMA)
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
