@@ -26,11 +26,14 @@ INDEX = "shard long, levels array<binary>, digests binary, keep_ids binary, size
 
 
 def text_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text) to (doc_id, digest): SHA-256 of the text with A-Z lower-cased."""
+    """(doc_id, text) to (doc_id, digest, text_sha256): SHA-256 of the text with A-Z lower-cased,
+    as bytes and as hexadecimal text."""
     for batch in batches:
         texts = batch.column(1).cast(pa.large_binary()).fill_null(b"")
         digests = [hashlib.sha256(x.as_py().translate(LOWER_BYTES)).digest() for x in texts]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(digests, pa.binary())], ["doc_id", "digest"])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(digests, pa.binary()), pa.array([x.hex() for x in digests], pa.string())],
+            ["doc_id", "digest", "text_sha256"])
 
 
 def _places(digests: np.ndarray, level: int, bits: int) -> np.ndarray:
@@ -139,7 +142,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     with Scratch(docs.sparkSession, "exact-duplicates") as scratch:
-        digests = scratch.table(texts.mapInArrow(text_digests, "doc_id long, digest binary"))
+        digests = scratch.table(texts.mapInArrow(text_digests, "doc_id long, digest binary, text_sha256 string"))
         rows, first, last = digests.agg(F.count("*"), F.min("doc_id"), F.max("doc_id")).first()
         shards = rows // SHARD_DIGESTS + 1
         known = F.coalesce(F.col("doc_id") <= ((first or 0) + (last or 0)) // 2, F.lit(False))
@@ -147,5 +150,5 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         classes = merge_classes(classes_of(digests.where(~known)), index, shards)
         out = (digests.join(classes, "digest")
                .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-                       F.lower(F.hex("digest")).alias("text_sha256")))
+                       "text_sha256"))
         return scratch.result(out)
