@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from feedlens.functions.parse import utc_text
 from feedlens.operators.ranks import cumulative_counts, top_k, values_at_positions
-from feedlens.session import cut_lineage
+from feedlens.session import Scratch, cut_lineage
 
 MAX_BINS = 40
 QUANTILES = [0.05, 0.25, 0.5, 0.75, 0.95]
@@ -54,14 +54,6 @@ def _names(df: DataFrame, cols: list[str]) -> DataFrame:
         [(c, i + 1) for i, c in enumerate(cols)], "column string, position int")
 
 
-def _long(df: DataFrame, cols: list[str], as_type: str = "string") -> DataFrame:
-    """Unpivot to `(column, value)` with every value cast to one type."""
-    items = F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).cast(as_type).alias("value"))
-        for c in cols])
-    return df.select(F.inline(items))
-
-
 def _as_number(df: DataFrame, c: str) -> Column:
     """Numbers as double; timestamps as seconds since 1970 UTC; booleans as 0/1."""
     dt = _dtype(df, c)
@@ -77,19 +69,38 @@ def numeric_long(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select(F.inline(items)).filter(F.col("x").isNotNull())
 
 
-def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
-    """`(column, value, freq)`: rows per non-null value, values compared as text.
+def text_values(df: DataFrame, cols: list[str], carry: list[str] | None = None) -> DataFrame:
+    """`(column, value)` for the non-null values as text, after any `carry` columns.
 
-    Both zeros of a floating-point column are one value.
+    Both zeros of a floating-point column are one value; times are told apart in UTC.
     """
     df = df.withColumns({c: F.col(c) + 0.0 for c in cols if isinstance(_dtype(df, c), T.DoubleType)})
-    return (_long(df, cols).filter(F.col("value").isNotNull())
-            .groupBy("column", "value").agg(F.count(F.lit(1)).alias("freq")))
+    df = df.withColumns({c: F.unix_micros(c) for c in cols if isinstance(_dtype(df, c), T.TimestampType)})
+    items = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cols])
+    return df.select(*(carry or []), F.inline(items)).filter(F.col("value").isNotNull())
+
+
+def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
+    """`(column, value, freq)`: rows per non-null value, values compared as text."""
+    return text_values(df, cols).groupBy("column", "value").agg(F.count(F.lit(1)).alias("freq"))
+
+
+def _whole(df: DataFrame, c: str) -> Column:
+    """The exact value of a 64-bit integer, which tells apart ids that are equal as double."""
+    return F.col(c) if isinstance(_dtype(df, c), T.LongType) else F.lit(0).cast("bigint")
+
+
+def numeric_values(df: DataFrame, cols: list[str], carry: list[str] | None = None) -> DataFrame:
+    """`(column, x, whole)` for the non-null values of numeric or time columns; ordering by
+    `x` and `whole` is exact for every type."""
+    items = F.array(*[F.struct(F.lit(c).alias("column"), (_as_number(df, c) + 0.0).alias("x"),
+                               _whole(df, c).alias("whole")) for c in cols])
+    return df.select(*(carry or []), F.inline(items)).filter(F.col("x").isNotNull())
 
 
 def numeric_value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
-    """`(column, x, freq)`: rows per non-null numeric value."""
-    return numeric_long(df, cols).groupBy("column", "x").agg(F.count(F.lit(1)).alias("freq"))
+    """`(column, x, whole, freq)`: rows per non-null numeric value."""
+    return numeric_values(df, cols).groupBy("column", "x", "whole").agg(F.count(F.lit(1)).alias("freq"))
 
 
 # ---------------------------------------------------------------- frame level
@@ -231,9 +242,9 @@ def top_values(df: DataFrame, cols: list[str], k: int = 30) -> DataFrame:
 def extreme_values(df: DataFrame, cols: list[str], k: int = 10) -> DataFrame:
     """The `k` smallest and `k` largest distinct values per column, with row counts."""
     counts = numeric_value_counts(df, cols)
-    lows = top_k(counts, ["column"], [F.asc("x")], k, key=F.hash("x")).withColumn(
+    lows = top_k(counts, ["column"], [F.asc("x"), F.asc("whole")], k, key=F.hash("x", "whole")).withColumn(
         "end", F.lit("min"))
-    highs = top_k(counts, ["column"], [F.desc("x")], k, key=F.hash("x")).withColumn(
+    highs = top_k(counts, ["column"], [F.desc("x"), F.desc("whole")], k, key=F.hash("x", "whole")).withColumn(
         "end", F.lit("max"))
     return lows.unionByName(highs).select(
         "column", "end", F.col("rank").cast("int"), F.col("x").alias("value"),
@@ -281,41 +292,22 @@ def _positions(n_by_col: DataFrame, ps: list[float]) -> DataFrame:
             .withColumn("hi", F.ceil("h").cast("bigint")))
 
 
-# Beyond this many distinct values in one column, order statistics switch from the
-# in-memory `percentile` aggregate to the bucketed position lookup.
-MAX_IN_MEMORY_DISTINCT = 1_000_000
-
+def _exact_quantiles(counts: DataFrame, ps: list[float]) -> DataFrame:
+    """`(column, p, q)` from a `(column, x, freq)` value-count table, exactly.
 
-def _bucketed_quantiles(counts: DataFrame, ps: list[float]) -> DataFrame:
+    Sorted positions are looked up bucket by bucket, so no task holds a whole column.
+    """
+    counts = counts.groupBy("column", "x").agg(F.sum("freq").alias("freq"))
     ranked = cumulative_counts(counts, "column", "x", "freq")
     sizes = counts.groupBy("column").agg(F.sum("freq").alias("n"))
     pos = _positions(sizes, ps)
-    wanted = pos.select("column", F.col("lo").alias("pos")).unionByName(
-        pos.select("column", F.col("hi").alias("pos")))
+    wanted = pos.select("column", F.explode(F.array("lo", "hi")).alias("pos"))
     found = values_at_positions(ranked, wanted, "column", "x", "freq")
     lo = found.select("column", F.col("pos").alias("lo"), F.col("x").alias("x_lo"))
     hi = found.select("column", F.col("pos").alias("hi"), F.col("x").alias("x_hi"))
+    between = F.col("x_lo") + (F.col("h") - F.col("lo")) * (F.col("x_hi") - F.col("x_lo"))
     return pos.join(lo, ["column", "lo"]).join(hi, ["column", "hi"]).select(
-        "column", "p",
-        (F.col("x_lo") + (F.col("h") - F.col("lo")) * (F.col("x_hi") - F.col("x_lo"))).alias("q"))
-
-
-def _exact_quantiles(counts: DataFrame, ps: list[float]) -> DataFrame:
-    """`(column, p, q)` from a `(column, x, freq)` value-count table, exactly.
-
-    When every column has at most `MAX_IN_MEMORY_DISTINCT` distinct values (checked on
-    the value-count table), Spark's `percentile` with frequencies does it in one
-    aggregate; otherwise sorted positions are looked up bucket by bucket, so no task
-    holds a whole column.
-    """
-    widest = counts.groupBy("column").count().agg(F.max("count")).first()[0]
-    if widest is not None and widest > MAX_IN_MEMORY_DISTINCT:
-        return _bucketed_quantiles(counts, ps)
-    probs = F.array(*[F.lit(p) for p in ps])
-    per_col = counts.groupBy("column").agg(
-        F.percentile(F.col("x"), probs, F.col("freq")).alias("qs"))
-    return per_col.select("column", F.inline(F.arrays_zip(probs.alias("p"),
-                                                          F.col("qs").alias("q"))))
+        "column", "p", F.when(F.col("x_lo") == F.col("x_hi"), F.col("x_lo")).otherwise(between).alias("q"))
 
 
 def quantiles(df: DataFrame, cols: list[str], ps: list[float] = QUANTILES,
@@ -365,15 +357,16 @@ def distinct_approx(df: DataFrame, cols: list[str], rsd: float = 0.01) -> DataFr
 
 def bin_stats(long: DataFrame, max_bins: int = MAX_BINS) -> DataFrame:
     """Per column of a `(column, x)` table: min, max and the number of bins `k`."""
-    distinct = long.groupBy("column", "x").agg(F.lit(1).alias("_one"))
-    nd = distinct.groupBy("column").agg(F.count(F.lit(1)).alias("n_distinct"))
-    rng = long.groupBy("column").agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
-    return rng.join(nd, "column").select(
-        "column", "lo", "hi",
-        F.when(F.col("lo") == F.col("hi"), F.lit(1))
-        .otherwise(F.least(F.lit(max_bins), F.col("n_distinct"))).cast("int").alias("k"),
-        ((F.col("hi") - F.col("lo")) / F.least(F.lit(max_bins), F.col("n_distinct")))
-        .alias("w"))
+    stats = long.groupBy("column").agg(F.min("x").alias("lo"), F.max("x").alias("hi"),
+                                       F.approx_count_distinct("x").alias("about"))
+    # The estimate is off by a few percent, so well above `max_bins` the count needn't be exact.
+    few = stats.where(F.col("about") < 10 * max_bins).select("column")
+    exact = (long.join(F.broadcast(few), "column").distinct().groupBy("column")
+             .agg(F.count(F.lit(1)).alias("n_distinct")))
+    bins = F.least(F.lit(max_bins), F.coalesce("n_distinct", F.lit(max_bins)))
+    return stats.join(exact, "column", "left").select(
+        "column", "lo", "hi", F.when(F.col("lo") == F.col("hi"), F.lit(1)).otherwise(bins).cast("int").alias("k"),
+        ((F.col("hi") - F.col("lo")) / bins).alias("w"))
 
 
 def bin_of(x: Column, lo: Column, hi: Column, k: Column, w: Column) -> Column:
@@ -467,7 +460,7 @@ def url_parts(url: Column) -> Column:
 
 def url_top_parts(df: DataFrame, cols: list[str], k: int = 30) -> DataFrame:
     """Most frequent values of each URL part, per column; non-URL values are skipped."""
-    long = _long(df, cols).filter(F.col("value").rlike(URL_RE))
+    long = text_values(df, cols).filter(F.col("value").rlike(URL_RE))
     parts = long.select("column", F.inline(url_parts(F.col("value"))))
     counts = parts.groupBy("column", "part", "value").agg(F.count(F.lit(1)).alias("count"))
     return top_k(counts, ["column", "part"], [F.desc("count"), F.asc("value")], k,
@@ -578,44 +571,32 @@ def pearson(df: DataFrame, cols: list[str]) -> DataFrame:
                F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))).alias("pearson"))
 
 
-def _average_ranks(values: DataFrame, name: str) -> DataFrame:
-    """`(x, rank)` with tied values sharing the average of their 1-based ranks.
-
-    Ranks come from running counts over the distinct values: one ordered window when
-    their number is within `MAX_IN_MEMORY_DISTINCT` (checked), range buckets beyond.
-    """
-    counts = values.groupBy("x").agg(F.count(F.lit(1)).alias("freq")).withColumn(
-        "column", F.lit(name))
-    if counts.limit(MAX_IN_MEMORY_DISTINCT + 1).count() <= MAX_IN_MEMORY_DISTINCT:
-        before = Window.orderBy("x").rowsBetween(Window.unboundedPreceding, -1)
-        ranked = counts.withColumn("before", F.coalesce(F.sum("freq").over(before), F.lit(0)))
-    else:
-        ranked = cumulative_counts(counts, "column", "x", "freq")
-    return ranked.select("x", (F.col("before") + (F.col("freq") + 1) / 2.0).alias("rank"))
+def _average_ranks(pairs: DataFrame, column: str) -> DataFrame:
+    """Ranks of one column's values; tied values share the average of their 1-based ranks."""
+    counts = pairs.groupBy(column).agg(F.sum("freq").alias("freq")).withColumn("column", F.lit(column))
+    return cumulative_counts(counts, "column", column, "freq").select(
+        column, (F.col("before") + (F.col("freq") + 1) / 2.0).alias(f"rank_{column}"))
 
 
 def spearman(df: DataFrame, cols: list[str]) -> DataFrame:
     """Spearman correlation per pair: Pearson of average ranks over complete rows.
 
-    Ranks come from the value-count table of each column within the pair's complete
-    rows (the bucketed cumulative counts), joined back on the value.
+    Rows are first combined to distinct value pairs with their count, so a value that many
+    rows share joins its rank once per pair. The mean of the ranks is known beforehand.
     """
-    out = None
-    for i, a in enumerate(cols):
-        for b in cols[i + 1:]:
-            both = df.select(F.col(a).cast("double").alias("a"),
-                             F.col(b).cast("double").alias("b")).filter(
-                F.col("a").isNotNull() & F.col("b").isNotNull())
-            ra = _average_ranks(both.select(F.col("a").alias("x")), a).withColumnRenamed(
-                "x", "a").withColumnRenamed("rank", "ra")
-            rb = _average_ranks(both.select(F.col("b").alias("x")), b).withColumnRenamed(
-                "x", "b").withColumnRenamed("rank", "rb")
-            ranked = both.join(ra, "a").join(rb, "b")
-            pair = pearson(ranked, ["ra", "rb"]).select(
-                F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), "n",
-                F.col("pearson").alias("spearman"))
-            out = pair if out is None else out.unionByName(pair)
-    return out
+    out = []
+    with Scratch(df.sparkSession, "spearman") as scratch:
+        for a, b in itertools.combinations(cols, 2):
+            pairs = scratch.table(df.select(F.col(a).alias("a"), F.col(b).alias("b")).dropna()
+                                  .groupBy("a", "b").agg(F.count(F.lit(1)).alias("freq")))
+            n = pairs.agg(F.sum("freq")).first()[0] or 0
+            ranked = pairs.join(_average_ranks(pairs, "a"), "a").join(_average_ranks(pairs, "b"), "b")
+            x, y = (F.col(f"rank_{c}") - (n + 1) / 2 for c in ("a", "b"))
+            sxy, sxx, syy = ranked.agg(*[F.sum(F.col("freq") * u * v)
+                                         for u, v in ((x, y), (x, x), (y, y))]).first()
+            out.append((a, b, n, sxy / math.sqrt(sxx * syy) if n >= 2 and sxx and syy else None))
+    return df.sparkSession.createDataFrame(
+        out, "column_a string, column_b string, n bigint, spearman double")
 
 
 def interactions(df: DataFrame, targets: list[str], cols: list[str],
@@ -689,7 +670,8 @@ def monotonicity(df: DataFrame, cols: list[str], order: list[str],
     ranged = (df.select(key.alias("_key"), *cols).repartitionByRange(n_ranges, "_key")
               .withColumn("_range", F.spark_partition_id()))
     long = ranged.select("_range", "_key", F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("x"))
+        F.struct(F.lit(c).alias("column"), F.when(F.col(c).isNotNull(), F.struct(
+            F.col(c).cast("double"), _whole(df, c))).alias("x"))
         for c in cols]))).filter(F.col("x").isNotNull())
     w = Window.partitionBy("_range", "column").orderBy("_key")
     local = long.withColumn("prev", F.lag("x").over(w)).groupBy("_range", "column").agg(

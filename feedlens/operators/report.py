@@ -35,7 +35,6 @@ class ProfileSettings:
     uniform_threshold: float = 0.999
     correlation_alerts: bool = True
     reject_constant: bool = False
-    exact_quantiles: bool = True
     skew_alert: float = 20.0
     cardinality_alert: int = 3000
     correlation_alert: float = 0.9
@@ -54,12 +53,11 @@ PRESETS = {
     "mentions": replace(_BASE, targets=("MentionDocTone", "MentionTimeDate"),
                         spearman=True, reject_constant=True),
     "gkg_main": _BASE,
-    "gkg_locations": replace(_BASE, uniformity=False, correlation_alerts=False,
-                             exact_quantiles=False),
-    "gkg_counts": replace(_BASE, uniformity=False, exact_quantiles=False),
-    "gkg_themes": replace(_BASE, uniformity_categories=False, exact_quantiles=False),
-    "gkg_persons": replace(_BASE, uniformity=False, exact_quantiles=False),
-    "gkg_organizations": replace(_BASE, uniformity=False, exact_quantiles=False),
+    "gkg_locations": replace(_BASE, uniformity=False, correlation_alerts=False),
+    "gkg_counts": replace(_BASE, uniformity=False),
+    "gkg_themes": replace(_BASE, uniformity_categories=False),
+    "gkg_persons": replace(_BASE, uniformity=False),
+    "gkg_organizations": replace(_BASE, uniformity=False),
 }
 
 
@@ -97,8 +95,7 @@ def profile_view(df: DataFrame, settings: ProfileSettings) -> dict[str, DataFram
     }
     if numeric:
         out["numeric"] = P.numeric_summary(data, numeric)
-        out["quantiles"] = (P.quantiles(data, numeric) if settings.exact_quantiles
-                            else P.quantiles_approx(data, numeric))
+        out["quantiles"] = P.quantiles(data, numeric)
         out["histogram"] = P.numeric_histogram(data, numeric, settings.max_bins)
         out["extreme_values"] = P.extreme_values(data, numeric, settings.extremes)
     if len(numeric) >= 2:

@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 FEED_TABLES = ["event_lines", "mention_lines", "gkg_lines", "update_notices",
@@ -48,7 +49,8 @@ def _norm(value):
 
 def rows_of(pdf: pd.DataFrame) -> list[tuple]:
     out = []
-    for rec in pdf.astype(object).itertuples(index=False):
+    pdf = pdf.astype(object).map(lambda v: v.tolist() if isinstance(v, np.ndarray) else v)
+    for rec in pdf.itertuples(index=False):
         out.append(tuple(_norm(None if (v is pd.NaT or (not isinstance(v, (list, dict)) and pd.isna(v) and not isinstance(v, float))) else v) for v in rec))
     return sorted(out)
 

@@ -38,7 +38,7 @@ def test_quantiles_both_paths(xy):
     assert [q.q05, q.q25, q.q50, q.q75, q.q95] == pytest.approx([1.2, 2, 2, 3, 8.6])
     assert q.mad == pytest.approx(1.0)
     counts = P.numeric_value_counts(xy, ["x"])
-    bucketed = {r.p: r.q for r in P._bucketed_quantiles(counts, P.QUANTILES).collect()}
+    bucketed = {r.p: r.q for r in P._exact_quantiles(counts, P.QUANTILES).collect()}
     assert [bucketed[p] for p in P.QUANTILES] == pytest.approx([1.2, 2, 2, 3, 8.6])
 
 
