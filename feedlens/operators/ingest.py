@@ -5,8 +5,8 @@ A line is accepted or rejected with the first reason that applies; accepted and
 rejected rows together are exactly the distinct physical lines (or, for annotations,
 the repaired records). Rejection is per line, never per file.
 
-The work per line is a handful of native expressions after one shuffle that collapses
-files landed twice, so it scales with the number of lines and never with a file.
+Lines are parsed and filtered where they are read. Only then does the one shuffle collapse
+files landed twice, so it moves no more than the columns that the caller uses.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from feedlens import schemas as S
 from feedlens.functions import parse as P
-from feedlens.operators.repair import repair_split_records
+from feedlens.operators.repair import (START_RE, repair_split_records, whole_record,
+                                        with_continuations)
 
 KEY = ["source_file", "line_no"]
 REJECT_COLUMNS = ["source_file", "line_no", "reject_reason"]
@@ -81,27 +82,27 @@ def _mention_rules(f: Column):
     ]
 
 
-def classify_event_lines(lines: DataFrame) -> DataFrame:
-    """Distinct event lines with their split fields and reject reason."""
-    return _classified(physical_lines(lines), "line", len(S.EVENT_FIELDS), _event_rules)
+def parsed_event_lines(lines: DataFrame) -> DataFrame:
+    """Event lines with their split fields and reject reason; copies of a line stay."""
+    return _classified(lines, "line", len(S.EVENT_FIELDS), _event_rules)
 
 
-def classify_mention_lines(lines: DataFrame) -> DataFrame:
-    """Distinct mention lines with their split fields and reject reason."""
-    return _classified(physical_lines(lines), "line", len(S.MENTION_FIELDS), _mention_rules)
+def parsed_mention_lines(lines: DataFrame) -> DataFrame:
+    """Mention lines with their split fields and reject reason; copies of a line stay."""
+    return _classified(lines, "line", len(S.MENTION_FIELDS), _mention_rules)
 
 
-def accepted_events(classified: DataFrame) -> DataFrame:
+def _accepted_events(classified: DataFrame) -> DataFrame:
     return (classified.filter(F.col("reject_reason").isNull())
             .select(*_typed_columns(S.EVENT_KEPT, S.EVENT_FIELDS), *_lineage()))
 
 
-def accepted_mentions(classified: DataFrame) -> DataFrame:
+def _accepted_mentions(classified: DataFrame) -> DataFrame:
     return (classified.filter(F.col("reject_reason").isNull())
             .select(*_typed_columns(S.MENTION_KEPT, S.MENTION_FIELDS), *_lineage()))
 
 
-def rejected_lines(classified: DataFrame) -> DataFrame:
+def _rejected_lines(classified: DataFrame) -> DataFrame:
     """Quarantined lines: file, position, reason and the line unchanged."""
     return (classified.filter(F.col("reject_reason").isNotNull())
             .select(*REJECT_COLUMNS, "line"))
@@ -109,20 +110,20 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
 
 def ingest_events(lines: DataFrame) -> DataFrame:
     """Typed event records: the 33 kept fields plus `source_file`, `line_no`, `slot_ts`."""
-    return accepted_events(classify_event_lines(lines))
+    return physical_lines(_accepted_events(parsed_event_lines(lines)))
 
 
 def event_rejects(lines: DataFrame) -> DataFrame:
-    return rejected_lines(classify_event_lines(lines))
+    return physical_lines(_rejected_lines(parsed_event_lines(lines)))
 
 
 def ingest_mentions(lines: DataFrame) -> DataFrame:
     """Typed mention records: the 9 kept fields plus lineage."""
-    return accepted_mentions(classify_mention_lines(lines))
+    return physical_lines(_accepted_mentions(parsed_mention_lines(lines)))
 
 
 def mention_rejects(lines: DataFrame) -> DataFrame:
-    return rejected_lines(classify_mention_lines(lines))
+    return physical_lines(_rejected_lines(parsed_mention_lines(lines)))
 
 
 # Positions of the ten kept annotation fields; a record needs five of them filled.
@@ -149,18 +150,37 @@ def classify_gkg_records(records: DataFrame) -> DataFrame:
     return _classified(records, "record", len(S.GKG_FIELDS), _gkg_rules)
 
 
-def classify_gkg_lines(lines: DataFrame) -> DataFrame:
-    return classify_gkg_records(repair_split_records(lines))
+def _kept_fields(text: Column) -> Column:
+    """Number of fields, first fault apart from the width, and the kept fields of a text."""
+    return F.element_at(F.transform(F.array(P.split_fields(text, "\t")), lambda f: F.struct(
+        F.size(f).alias("n_fields"), _reason(_gkg_rules(f)).alias("fault"),
+        *[P.field(f, i).alias(name) for name, i in zip(S.GKG_KEPT, GKG_KEPT_POSITIONS)])), 1)
 
 
-def accepted_gkg(classified: DataFrame) -> DataFrame:
-    """Typed annotation records with parsed lists, tone struct and lineage."""
-    f = F.col("_f")
+def ingest_gkg(lines: DataFrame) -> DataFrame:
+    """Typed annotation records from raw annotation lines, with parsed lists and tone.
+
+    A start line with a field beyond the last kept one holds all kept fields, whatever
+    continues it. So fields are cut out before the shuffle, and text is moved only for shorter
+    start lines and for continuation lines; these last also count towards the width.
+    """
+    is_whole = F.col("_p.n_fields") > max(GKG_KEPT_POSITIONS) + 1
+    starts = physical_lines(
+        lines.where(F.col("line").rlike(START_RE)).select(*KEY, "line", _kept_fields(F.col("line")).alias("_p"))
+        .select(*KEY, F.when(is_whole, F.col("_p.n_fields")).alias("n_fields"),
+                F.when(is_whole, F.col("_p.fault")).alias("fault"), F.when(~is_whole, F.col("line")).alias("part"),
+                *[F.when(is_whole, F.col(f"_p.{name}")).alias(name) for name in S.GKG_KEPT]))
+    more_fields = F.coalesce(F.aggregate(
+        "rest", F.lit(0), lambda n, x: n + F.size(P.split_fields(x["line"], "\t")) - 1), F.lit(0))
+    joined = F.when(F.col("n_fields").isNull(), _kept_fields(whole_record(F.col("part"), F.col("rest"))))
+    records = with_continuations(starts, lines).withColumn("_q", joined)
+    width = F.coalesce(F.col("n_fields") + more_fields, F.col("_q.n_fields"))
+    good = records.where((width == len(S.GKG_FIELDS)) & F.col("fault").isNull() & F.col("_q.fault").isNull())
 
     def raw(name: str) -> Column:
-        return P.field(f, S.GKG_FIELDS.index(name))
+        return F.coalesce(F.col(name), F.col(f"_q.{name}"))
 
-    return classified.filter(F.col("reject_reason").isNull()).select(
+    return good.select(
         P.empty_to_null(raw("GKGRECORDID")).alias("GKGRECORDID"),
         P.compact_timestamp(raw("V21DATE")).alias("V21DATE"),
         P.empty_to_null(raw("V2SourceCommonName")).alias("V2SourceCommonName"),
@@ -175,33 +195,20 @@ def accepted_gkg(classified: DataFrame) -> DataFrame:
     )
 
 
-def rejected_gkg(classified: DataFrame) -> DataFrame:
-    return (classified.filter(F.col("reject_reason").isNotNull())
-            .select(*REJECT_COLUMNS, "record"))
-
-
-def ingest_gkg(lines: DataFrame) -> DataFrame:
-    """Typed annotation records from raw annotation lines (split records rejoined)."""
-    return accepted_gkg(classify_gkg_lines(lines))
-
-
 def gkg_rejects(lines: DataFrame) -> DataFrame:
-    return rejected_gkg(classify_gkg_lines(lines))
+    """Quarantined annotation records: file, position, reason and the repaired text."""
+    return (classify_gkg_records(repair_split_records(lines)).filter(F.col("reject_reason").isNotNull())
+            .select(*REJECT_COLUMNS, "record"))
 
 
-CLASSIFIERS = {
-    "events": (classify_event_lines, accepted_events, rejected_lines),
-    "mentions": (classify_mention_lines, accepted_mentions, rejected_lines),
-    "gkg": (classify_gkg_lines, accepted_gkg, rejected_gkg),
+CLEANERS = {
+    "events": (ingest_events, event_rejects),
+    "mentions": (ingest_mentions, mention_rejects),
+    "gkg": (ingest_gkg, gkg_rejects),
 }
 
 
-def classify_table(table: str, lines: DataFrame):
-    """`(classified, accepted, rejected)` for one feed table's raw lines.
-
-    Callers that write both outputs can persist `classified` so the lines are
-    deduplicated and parsed once.
-    """
-    classify, accept, reject = CLASSIFIERS[table]
-    classified = classify(lines)
-    return classified, accept(classified), reject(classified)
+def clean_table(table: str, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted records and rejected rows of one feed table's raw lines."""
+    accept, reject = CLEANERS[table]
+    return accept(lines), reject(lines)

@@ -4,22 +4,16 @@ A line starts a record when it begins with the record id (`<14 digits>-[T]<digit
 and a tab; every other line continues the nearest preceding start line of its file.
 Continuation lines before any start line of their file form one record together.
 
-This is a prefix scan ("owner = last start line so far") done without putting a
-whole file in one task:
-
-1. Lines are hash-partitioned once by `(source_file, chunk)`, where a chunk is a fixed
-   range of `line_no`, so no partition key holds more than `CHUNK_LINES` lines however
-   large a file is. Copies of a file landed twice collapse in the same stage.
-2. A running max within each chunk gives each line's owner when a start line precedes
-   it in the chunk.
-3. A one-row-per-chunk summary (tiny: lines / `CHUNK_LINES` rows), taken from window
-   aggregates over the same partitioning, carries the last start of earlier chunks
-   forward, for lines at the top of a chunk.
-4. Those lines are written once (a reliable checkpoint that keeps the partitioning),
-   since both the summary and the records read them.
-5. Lines are grouped by `(source_file, chunk, owner)` in the same partitioning. Only
-   records that cross a chunk boundary (at most two per chunk) are shuffled again to
-   be merged.
+Nearly every record is one line, so start lines stay where the deduplication puts them,
+and only the few continuation lines are moved to their record:
+
+1. Per file and chunk (a fixed range of `line_no`, so that no group grows with its file),
+   continuation lines are gathered with the positions of the chunk's start lines, which
+   give each its record.
+2. Those at the top of a chunk belong to the last start line of the earlier chunks, found
+   over one row per chunk.
+3. The continuation lines of a record are joined to its start line on file and position,
+   as the start lines already are partitioned.
 """
 
 from __future__ import annotations
@@ -27,92 +21,57 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.session import cut_lineage
-
 START_RE = r"^[0-9]{14}-T?[0-9]+\t"
 CHUNK_LINES = 4096
 
-_UNBOUNDED = Window.unboundedPreceding
-
 
 def _without_final_cr(text: Column) -> Column:
     return F.when(text.endswith("\r"), text.substr(F.lit(1), F.length(text) - 1)).otherwise(text)
 
 
-def _assemble(parts: Column) -> Column:
-    """Join a record's lines in order, dropping the CR of every line end removed."""
-    ordered = F.array_sort(parts)
-    last = F.size(ordered) - 1
-    pieces = F.transform(
-        ordered, lambda x, i: F.when(i < last, _without_final_cr(x["line"])).otherwise(x["line"]))
-    return F.array_join(pieces, "")
+def continuations(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """`(source_file, line_no, rest)`: the continuation lines of each record, in order, under the
+    position of its start line, or of the file's first line if no start line precedes them."""
+    starts = F.col("line").rlike(START_RE)
+    chunks = lines.groupBy("source_file", F.floor(F.col("line_no") / F.lit(chunk_lines)).alias("chunk")).agg(
+        F.min("line_no").alias("first_line"),
+        F.collect_set(F.when(starts, F.col("line_no"))).alias("starts"),
+        F.collect_set(F.when(~starts, F.struct("line_no", "line"))).alias("rest"))
+    earlier = (Window.partitionBy("source_file").orderBy("chunk")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    owned = F.transform("rest", lambda x: F.struct(
+        F.array_max(F.filter("starts", lambda s: s < x["line_no"])).alias("owner"),
+        x["line_no"].alias("no"), x["line"].alias("line")))
+    placed = (chunks.select("source_file", "chunk", "first_line", F.array_max("starts").alias("last_start"),
+                            owned.alias("rest"))
+              .withColumn("before", F.coalesce(F.max("last_start").over(earlier),
+                                               F.min("first_line").over(earlier), F.col("first_line"))))
+    return (placed.select("source_file", "before", F.inline("rest"))
+            .groupBy("source_file", F.coalesce("owner", "before").alias("line_no"))
+            .agg(F.array_sort(F.collect_list(F.struct("no", "line"))).alias("rest")))
+
+
+def with_continuations(starts: DataFrame, lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """Start lines (one row per file and position) with the lines that continue them in `rest`."""
+    return starts.join(continuations(lines, chunk_lines), ["source_file", "line_no"], "full")
+
+
+def whole_record(line: Column, rest: Column) -> Column:
+    """A record's text: its start line, if any, and the lines that continue it.
+
+    The CR of every line end that is removed goes too.
+    """
+    parts = F.concat(F.array_compact(F.array(line)),
+                     F.coalesce(F.transform(rest, lambda x: x["line"]), F.array().cast("array<string>")))
+    last = F.size(parts) - 1
+    return F.array_join(F.transform(
+        parts, lambda x, i: F.when(i < last, _without_final_cr(x)).otherwise(x)), "")
 
 
 def repair_split_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """One row per record: `source_file`, `line_no` of its first line, `n_lines`, `record`."""
-    sf, ln = F.col("source_file"), F.col("line_no")
-    staged = (
-        lines.select("source_file", "line_no", "line")
-        .withColumn("chunk", F.floor(ln / F.lit(chunk_lines)))
-        # Stated once here, these filters keep every branch below the shuffle
-        # identical, so the one shuffle of the lines is reused by all of them.
-        .filter(sf.isNotNull() & F.col("chunk").isNotNull())
-        .repartition("source_file", "chunk")
-        .dropDuplicates(["source_file", "chunk", "line_no"])
-        .withColumn("start_no", F.when(F.col("line").rlike(START_RE), ln))
-    )
-    chunk_rows = Window.partitionBy("source_file", "chunk")
-    in_chunk = chunk_rows.orderBy("line_no").rowsBetween(_UNBOUNDED, 0)
-    # Both the per-chunk summary and the records read these lines; they are written
-    # once (partitioning kept) rather than scanned and shuffled again for each.
-    staged = cut_lineage(staged
-                         .withColumn("owner_in_chunk", F.max("start_no").over(in_chunk))
-                         .withColumn("last_start", F.max("start_no").over(chunk_rows))
-                         .withColumn("first_start", F.min("start_no").over(chunk_rows))
-                         .withColumn("first_line", F.min("line_no").over(chunk_rows)))
-
-    # One row per chunk, taken from the same partitioning: the carry across chunks
-    # is computed on this small table only.
-    by_file = Window.partitionBy("source_file").orderBy("chunk")
-    summary = (
-        staged.filter(ln == F.col("first_line"))
-        .select("source_file", "chunk", "last_start", "first_start", "first_line")
-        .withColumn("carry_start", F.max("last_start").over(by_file.rowsBetween(_UNBOUNDED, -1)))
-        .withColumn("file_first", F.min("first_line").over(
-            Window.partitionBy("source_file")))
-        .withColumn("carry_owner", F.coalesce("carry_start", "file_first"))
-        # The chunk opens with continuation lines, owned by an earlier chunk's record.
-        .withColumn("opens_inside", F.col("first_start").isNull()
-                    | (F.col("first_line") < F.col("first_start")))
-        .withColumn("tail_owner", F.coalesce("last_start", "carry_owner"))
-        .withColumn("next_opens_inside",
-                    F.coalesce(F.lead("opens_inside").over(by_file), F.lit(False)))
-        .select("source_file", "chunk", "carry_owner", "opens_inside", "tail_owner",
-                "next_opens_inside")
-    )
-    staged = staged.drop("last_start", "first_start", "first_line")
-
-    owned = (
-        staged.join(summary, ["source_file", "chunk"])
-        .withColumn("owner", F.coalesce("owner_in_chunk", "carry_owner"))
-        .withColumn("crosses",
-                    ((F.col("owner") == F.col("tail_owner")) & F.col("next_opens_inside"))
-                    | (F.col("opens_inside") & (F.col("owner") == F.col("carry_owner"))
-                       & F.col("owner_in_chunk").isNull()))
-    )
-    partial = (
-        owned.groupBy("source_file", "chunk", "owner")
-        .agg(F.collect_list(F.struct("line_no", "line")).alias("parts"),
-             F.max("crosses").alias("crosses"))
-    )
-    whole = partial.filter(~F.col("crosses")).select("source_file", "owner", "parts")
-    merged = (
-        partial.filter(F.col("crosses"))
-        .groupBy("source_file", "owner")
-        .agg(F.flatten(F.collect_list("parts")).alias("parts"))
-    )
-    return whole.unionByName(merged).select(
-        sf, F.col("owner").alias("line_no"),
-        F.size("parts").cast("int").alias("n_lines"),
-        _assemble(F.col("parts")).alias("record"),
-    )
+    starts = (lines.where(F.col("line").rlike(START_RE)).select("source_file", "line_no", "line")
+              .dropDuplicates(["source_file", "line_no"]))
+    n_lines = F.col("line").isNotNull().cast("int") + F.coalesce(F.size("rest"), F.lit(0))
+    return with_continuations(starts, lines, chunk_lines).select(
+        "source_file", "line_no", n_lines.alias("n_lines"), whole_record(F.col("line"), F.col("rest")).alias("record"))

@@ -18,7 +18,6 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -60,13 +59,11 @@ def backfill_table(spark: SparkSession, root: str, store_root: str, table: str,
         new_days = (lines.select("source_file", "slot_date").distinct()
                     .join(stored, "source_file", "left_anti").select("slot_date").distinct())
         todo = lines.join(new_days, "slot_date", "left_semi")
-    classified, accepted, rejected = I.classify_table(table, todo.drop("slot_date"))
-    classified.persist(StorageLevel.MEMORY_AND_DISK)
+    accepted, rejected = I.clean_table(table, todo.drop("slot_date"))
     records = store.with_slot_date(accepted)
     store.store_days(records, f"{base}/records")
     rejects = rejected.join(expected, "source_file")
     store.store_days(rejects, f"{base}/rejects")
-    classified.unpersist()
 
     # The ledger: one row per stored file of the rewritten days, from what was written.
     days = todo.select("slot_date").distinct()

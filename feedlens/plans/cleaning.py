@@ -1,15 +1,14 @@
 """Cleaning jobs: parse one feed table's raw lines, store accepted rows by slot day and
 quarantine the rest, then return the stored rows.
 
-The lines are deduplicated and parsed once (the classified lines are persisted while
-both outputs are written). Stored rows and rejects are partitioned by `slot_date` and
+Records are written as they are parsed, and the few rejects by a second, filtered scan, so no
+raw text is kept in between. Stored rows and rejects are partitioned by `slot_date` and
 loaded like the store: the days present are replaced, other days are left as they are.
 Rejects keep `source_file`, `line_no`, the reason and the raw text.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens import schemas as S
@@ -23,13 +22,11 @@ from feedlens.sources.tables import read_table
 def clean_and_store(spark: SparkSession, root: str, table: str, dest: str) -> DataFrame:
     """Store `table`'s accepted rows under `<dest>/records` and rejects under `<dest>/rejects`."""
     lines = read_table(spark, root, S.LINE_TABLE[table])
-    classified, accepted, rejected = I.classify_table(table, lines)
-    classified.persist(StorageLevel.MEMORY_AND_DISK)
+    accepted, rejected = I.clean_table(table, lines)
     records = store.with_slot_date(accepted)
     store.store_days(records, f"{dest}/records")
     rejects = rejected.withColumn("slot_date", utc_date(slot_from_file_name("source_file")))
     store.store_days(rejects, f"{dest}/rejects")
-    classified.unpersist()
     return store.scan(spark, f"{dest}/records", schema=records.schema).drop("slot_date")
 
 

@@ -74,7 +74,7 @@ def store_batch(spark: SparkSession, table: str, lines: DataFrame, batch_id: int
     (_grown_files(spark, table_root, lines, batch_id)
      .write.mode("overwrite").partitionBy("slot_day").parquet(f"{table_root}/lines/{folder}"))
     lines = spark.read.schema(S.LINES_SCHEMA).parquet(f"{table_root}/lines/{folder}")
-    _, accepted, rejected = I.classify_table(table, lines)
+    accepted, rejected = I.clean_table(table, lines)
     (accepted.withColumn("slot_date", utc_date("slot_ts"))
      .write.mode("overwrite").partitionBy("slot_date").parquet(f"{table_root}/records/{folder}"))
     rejected.write.mode("overwrite").parquet(f"{table_root}/rejects/{folder}")

@@ -1,5 +1,7 @@
 """Plan shapes: native parsing, broadcast dimension joins, pruned scans."""
 
+from pathlib import Path
+
 from feedlens.operators import codebook as C
 from feedlens.plans import codes, feed, storage
 
@@ -15,6 +17,22 @@ def test_parsers_run_without_python(spark, root01):
         assert "PythonUDF" not in text and "EvalPython" not in text and "ArrowEval" not in text
 
 
+def test_raw_lines_are_not_shuffled(spark, root01):
+    for job in (codes.label_event_classes, feed.ingest_mentions, feed.theme_tone_top30):
+        tree = plan(job(spark, root01)).splitlines()
+        for i, node in enumerate(tree):
+            if "Exchange hashpartitioning(source_file" in node:
+                below = tree[i + 1]
+                assert "partial_first(line#" not in below and " line#" not in below.split("output=")[-1], below
+
+
+def test_annotation_jobs_write_nothing(spark, root01):
+    folder = spark.sparkContext.getCheckpointDir()
+    before = {str(p) for p in Path(folder.removeprefix("file:")).rglob("*")}
+    assert feed.theme_tone_top30(spark, root01).count() == 30
+    assert {str(p) for p in Path(folder.removeprefix("file:")).rglob("*")} == before
+
+
 def test_codebook_joins_broadcast(spark, root01):
     text = plan(codes.decode_event_codes(spark, root01))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text

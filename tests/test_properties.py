@@ -28,15 +28,12 @@ def test_locations_parse_what_was_packed(spark, items):
 
 
 def test_accepted_plus_rejected_is_every_distinct_line(spark, root_odd):
-    for table, classify in (("event_lines", I.classify_event_lines),
-                            ("mention_lines", I.classify_mention_lines)):
-        lines = read_table(spark, root_odd, table)
+    for table, name in (("events", "event_lines"), ("mentions", "mention_lines")):
+        lines = read_table(spark, root_odd, name)
         distinct = lines.select("source_file", "line_no").distinct().count()
-        classified = classify(lines)
-        assert classified.count() == distinct
-        accepted = classified.filter(F.col("reject_reason").isNull()).count()
-        rejected = classified.filter(F.col("reject_reason").isNotNull()).count()
-        assert accepted + rejected == distinct
+        accepted, rejected = I.clean_table(table, lines)
+        assert accepted.count() + rejected.count() == distinct
+        assert accepted.join(rejected, ["source_file", "line_no"], "left_semi").count() == 0
 
 
 def test_repaired_records_account_for_every_line(spark, root_odd):
