@@ -671,7 +671,7 @@ def monotonicity(df: DataFrame, cols: list[str], order: list[str],
               .withColumn("_range", F.spark_partition_id()))
     long = ranged.select("_range", "_key", F.inline(F.array(*[
         F.struct(F.lit(c).alias("column"), F.when(F.col(c).isNotNull(), F.struct(
-            F.col(c).cast("double"), _whole(df, c))).alias("x"))
+            F.col(c).cast("double").alias("double"), _whole(df, c).alias("whole"))).alias("x"))
         for c in cols]))).filter(F.col("x").isNotNull())
     w = Window.partitionBy("_range", "column").orderBy("_key")
     local = long.withColumn("prev", F.lag("x").over(w)).groupBy("_range", "column").agg(

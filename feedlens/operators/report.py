@@ -14,7 +14,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from feedlens.descriptions import DESCRIPTIONS
 from feedlens.operators import profile as P
 from feedlens.session import cut_lineage, stage_table
 
@@ -67,8 +69,8 @@ def _words(name: str) -> str:
 
 
 def describe_columns(columns: list[str]) -> dict[str, str]:
-    """Readable descriptions built from the feed's column names."""
-    return {c: _words(c) for c in columns}
+    """What each column means; for columns outside the feeds, their name in words."""
+    return {c: DESCRIPTIONS.get(c, _words(c)) for c in columns}
 
 
 def profile_view(df: DataFrame, settings: ProfileSettings) -> dict[str, DataFrame]:
@@ -126,6 +128,25 @@ def profile_view(df: DataFrame, settings: ProfileSettings) -> dict[str, DataFram
         out["samples"] = P.samples(view, order, settings.samples)
         if numeric:
             out["monotonicity"] = P.monotonicity(view, numeric, order)
+    return _with_alerts(out, settings)
+
+
+def view_alerts(df: DataFrame, settings: ProfileSettings) -> DataFrame:
+    """The alerts of one view, without the statistics that no alert needs."""
+    view = stage_table(df, "profile-view")
+    kinds = P.column_kinds(view)
+    numeric = P.numeric_columns(view)
+    out = {"overview": P.overview(view, kinds), "column_kinds": kinds, "missing": P.missing(view),
+           "distinct": P.distinct_stats(view), "numeric": P.numeric_summary(view, numeric),
+           "pearson": P.pearson(view, numeric)}
+    tested = [c for c in view.columns if settings.uniformity_categories or not isinstance(
+        view.schema[c].dataType, (T.StringType, T.BooleanType))]
+    if settings.uniformity:
+        out["uniformity"] = P.uniformity(view, tested, settings.uniform_threshold, settings.max_bins)
+    return _with_alerts(out, settings)["alerts"]
+
+
+def _with_alerts(out: dict[str, DataFrame], settings: ProfileSettings) -> dict[str, DataFrame]:
     # Alerts read these small tables again; compute each once, side by side.
     names = [name for name in ALERT_INPUTS if name in out]
     with ThreadPoolExecutor(max_workers=len(names)) as pool:

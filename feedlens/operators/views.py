@@ -45,17 +45,21 @@ def gkg_main_view(gkg: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return gkg.select(*carry, *_main_columns())
 
 
-def explode_view(gkg: DataFrame, name: str, carry: tuple[str, ...] = ()) -> DataFrame:
+def explode_view(gkg: DataFrame, name: str, carry: tuple[str, ...] = (), numbered: bool = False) -> DataFrame:
     """One row per item of one list, carrying the record's main columns.
 
-    A record with an empty list keeps one row whose item columns are null.
+    A record with an empty list keeps one row whose item columns are null. `numbered` adds
+    the item's place in its list as `item_no`.
     """
     column, fields = EXPLODED[name]
-    if fields is None:
-        return gkg.select(*carry, *_main_columns(), F.explode_outer(column).alias(column))
-    items = F.transform(column, lambda item: F.struct(
-        *[item[f].alias(f"{column}_{f}") for f in fields]))
-    return gkg.select(*carry, *_main_columns(), F.inline_outer(items))
+    names = [f"{column}_{f}" for f in fields] if fields else [column]
+
+    def item(value, place):
+        values = [value[f] for f in fields] if fields else [value]
+        return F.struct(*[v.alias(n) for v, n in zip(values, names)], place.alias("item_no"))
+
+    rows = gkg.select(*carry, *_main_columns(), F.inline_outer(F.transform(column, item)))
+    return rows if numbered else rows.drop("item_no")
 
 
 def explode_locations(gkg: DataFrame) -> DataFrame:

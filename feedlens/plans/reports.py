@@ -19,10 +19,11 @@ from feedlens.operators import profile as P
 from feedlens.operators import report as R
 from feedlens.operators import views as V
 from feedlens.plans import feed
-from feedlens.session import stage_table, work_dir
-from feedlens.sources.profile_sink import save_profile
+from feedlens.session import cut_lineage, stage_table, work_dir
+from feedlens.sources.profile_sink import load_meta, load_profile, save_profile
 
 STORED_ORDER = ("slot_ts", "source_file", "line_no")
+VIEWS_AT_ONCE = 4
 TITLES = {
     "events": "Events", "mentions": "Mentions", "gkg_main": "Annotations",
     "gkg_locations": "Annotation locations", "gkg_counts": "Annotation counts",
@@ -63,33 +64,76 @@ def profile_mentions(spark: SparkSession, root: str) -> DataFrame:
                             f"{work_dir(spark, 'profiles')}", STORED_ORDER)
 
 
+def annotation_views(gkg: DataFrame) -> dict[str, tuple[DataFrame, tuple[str, ...]]]:
+    """The main view and the five exploded views, each with the columns of its stored order."""
+    exploded = {f"gkg_{name}": (V.explode_view(gkg, name, STORED_ORDER, numbered=True), (*STORED_ORDER, "item_no"))
+                for name in V.EXPLODED}
+    return {"gkg_main": (V.gkg_main_view(gkg, STORED_ORDER), STORED_ORDER)} | exploded
+
+
+def all_views(spark: SparkSession, root: str) -> dict[str, tuple[DataFrame, tuple[str, ...]]]:
+    """The eight profiled views with their stored order; annotations are cleaned once."""
+    return {
+        "events": (_with_order(feed.ingest_events(spark, root), S.EVENT_VIEW_COLUMNS), STORED_ORDER),
+        "mentions": (_with_order(feed.ingest_mentions(spark, root), S.MENTION_VIEW_COLUMNS), STORED_ORDER),
+    } | annotation_views(stage_table(feed.ingest_gkg(spark, root), "gkg-records"))
+
+
+def _each_view(views: dict, job) -> DataFrame:
+    """The union of `job(view, rows, order)` over the views, a few of them side by side."""
+    with ThreadPoolExecutor(max_workers=VIEWS_AT_ONCE) as pool:
+        done = list(pool.map(lambda item: job(item[0], *item[1]), views.items()))
+    return reduce(DataFrame.unionByName, done)
+
+
 def profile_gkg(spark: SparkSession, root: str) -> DataFrame:
-    """Main view and the five exploded views; the cleaned records are checkpointed once."""
-    gkg = stage_table(feed.ingest_gkg(spark, root), "gkg-records")
+    """Main view and the five exploded views; the cleaned records are written once."""
     dest = work_dir(spark, "profiles")
-    views = {"gkg_main": V.gkg_main_view(gkg)}
-    views.update({f"gkg_{name}": V.explode_view(gkg, name) for name in V.EXPLODED})
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        saved = list(pool.map(
-            lambda item: profile_and_save(spark, item[1], item[0], "V21DATE", dest),
-            views.items()))
-    return reduce(lambda a, b: a.unionByName(b), saved)
+    views = annotation_views(stage_table(feed.ingest_gkg(spark, root), "gkg-records"))
+    return _each_view(views, lambda view, df, order: profile_and_save(spark, df, view, "V21DATE", dest, order))
 
 
 def profile_sink(spark: SparkSession, root: str) -> DataFrame:
-    """Save the mentions profile, then read back every saved table's name and size."""
-    return profile_mentions(spark, root)
+    """Save the mentions profile, then read back its title and every table's columns and rows."""
+    dest = work_dir(spark, "profiles")
+    df = _with_order(feed.ingest_mentions(spark, root), S.MENTION_VIEW_COLUMNS)
+    rows = []
+    for saved in profile_and_save(spark, df, "mentions", "MentionTimeDate", dest, STORED_ORDER).collect():
+        place = (dest, saved["view"], saved["span_label"])
+        table = load_profile(spark, *place, saved["family"])
+        rows.append((*place[1:], load_meta(spark, *place)["title"], saved["family"], table.columns, table.count()))
+    return spark.createDataFrame(rows, "view string, span_label string, title string, family string, "
+                                       "columns array<string>, rows bigint")
 
 
 def profile_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Alerts of the three main views, computed from their profiles."""
-    views = {
-        "events": (feed.ingest_events(spark, root).select(*S.EVENT_VIEW_COLUMNS)),
-        "mentions": (feed.ingest_mentions(spark, root).select(*S.MENTION_VIEW_COLUMNS)),
-        "gkg_main": feed.gkg_main_view(spark, root),
-    }
-    out = []
-    for view, df in views.items():
-        families = R.profile_view(df, R.PRESETS[view])
-        out.append(families["alerts"].select(F.lit(view).alias("view"), "*"))
-    return reduce(lambda a, b: a.unionByName(b), out)
+    """Data-quality alerts of the eight views."""
+    return _each_view(all_views(spark, root), lambda view, df, order: R.view_alerts(
+        df.drop(*order), R.PRESETS[view]).select(F.lit(view).alias("view"), "*"))
+
+
+def describe_view(view: str, df: DataFrame, order: tuple[str, ...], dest: str) -> DataFrame:
+    """One row per column of a view: meaning, type, fill and direction along the stored order.
+
+    Descriptions and the first and last rows are saved under `dest` with the view's span.
+    """
+    spark = df.sparkSession
+    rows = stage_table(df, "described-view")
+    data = rows.drop(*order)
+    numbers = P.numeric_columns(data)
+    meanings = R.describe_columns(data.columns)
+    described = P.frame_info(data).join(P.monotonicity(rows, numbers, list(order)), "column", "left").join(
+        F.broadcast(spark.createDataFrame(list(meanings.items()), "column string, description string")), "column")
+    described = cut_lineage(described.select(
+        F.lit(view).alias("view"), "column", "position", "data_type", "description", "n_rows", "non_null",
+        "monotonic", "strict"))
+    label = _span_label(data, TIME_COLUMN.get(view, "V21DATE"))
+    save_profile(spark, {"dictionary": described, "samples": P.samples(rows, list(order))}, dest, view, label,
+                 f"{TITLES[view]} dictionary, {label}", meanings)
+    return described
+
+
+def data_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """The data dictionary of the eight profiled views, saved with sample rows."""
+    dest = work_dir(spark, "dictionary")
+    return _each_view(all_views(spark, root), lambda view, df, order: describe_view(view, df, order, dest))

@@ -2,7 +2,9 @@
 
 from dataclasses import replace
 
+from feedlens.operators import profile as P
 from feedlens.operators import report as R
+from feedlens.plans import reports
 from feedlens.sources.profile_sink import load_meta, load_profile, save_profile
 
 
@@ -30,3 +32,44 @@ def test_profile_families_alerts_and_sink(spark, tmp_path):
     assert meta["title"] == "Demo profile" and meta["columns"]["k"] == "k"
     assert load_profile(spark, str(tmp_path), "demo", "2024-03-04h00m00_to_x",
                         "overview").first().n_rows == 61
+
+
+def direction(values):
+    """Monotonicity of a list of numbers, by definition."""
+    steps = list(zip(values, values[1:]))
+    if all(a == b for a, b in steps):
+        return "constant", False
+    for name, holds in (("increasing", lambda a, b: a <= b), ("decreasing", lambda a, b: a >= b)):
+        if all(holds(a, b) for a, b in steps):
+            return name, all(a != b for a, b in steps)
+    return "none", False
+
+
+def test_data_dictionary(spark, root_odd):
+    got = {(r.view, r.column): r for r in reports.data_dictionary(spark, root_odd).collect()}
+    views = reports.all_views(spark, root_odd)
+    assert {view for view, _ in got} == set(views)
+    for view, (df, order) in views.items():
+        rows = sorted(df.collect(), key=lambda r: tuple((r[c] is not None, r[c]) for c in order))
+        columns = [c for c in df.columns if c not in order]
+        assert sorted((r.position, c) for (v, c), r in got.items() if v == view) == list(enumerate(columns, 1))
+        for c in columns:
+            r, values = got[view, c], [row[c] for row in rows if row[c] is not None]
+            assert (r.n_rows, r.non_null) == (len(rows), len(values))
+            assert r.description and r.description != c
+            numeric = r.data_type in ("int", "bigint", "double")
+            assert (r.monotonic, r.strict) == (direction(values) if numeric else (None, None)), (view, c)
+
+
+def test_alerts_of_all_views(spark, root_odd):
+    alerts = reports.profile_alerts(spark, root_odd).collect()
+    assert {"events", "mentions", "gkg_main", "gkg_locations"} <= {r.view for r in alerts}
+
+
+def test_large_ids_stay_apart(spark):
+    """Ids above 2^53 that are equal as double."""
+    base = 2 ** 60
+    df = spark.createDataFrame([(i, base + i, i) for i in range(5)], "n long, id long, k long")
+    assert P.monotonicity(df, ["id"], ["n"]).first()[1:] == ("increasing", True)
+    assert P.extreme_values(df, ["id"], 5).where("end = 'min'").count() == 5
+    assert abs(P.spearman(df, ["id", "k"]).first().spearman - 1) < 1e-12
