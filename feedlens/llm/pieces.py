@@ -13,6 +13,7 @@ ones once for each Python worker.
 
 from __future__ import annotations
 
+import math
 import re
 from array import array
 from collections.abc import Iterator
@@ -27,9 +28,10 @@ from pyspark.sql import DataFrame
 MARK = "▁"
 SPACED = re.compile(" +[^ ]*")
 WORD = re.compile(f"{MARK}+[^{MARK}]*")
-KEPT_WORDS = 250_000
+KEPT_WORDS = 400_000
 KEPT_PAIRS = 1_000_000
 LONGEST_KEPT = 64
+NEVER = -math.inf
 
 
 class PieceEncoder(dict):
@@ -47,10 +49,12 @@ class PieceEncoder(dict):
             raise ValueError("the model has pieces that span words")
         if self.library.normalize("a  b ") != f"{MARK}a{MARK}{MARK}b{MARK}":
             raise ValueError("the model drops spaces or doesn't start a text with one")
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.older: dict[str, bytes] = {}
+        self.histories: dict[str, list[tuple[float, str, str]]] = {}
+        self.pairs = 0
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
-            self.automaton.add_word(piece, (piece, len(piece)))
+            self.automaton.add_word(piece, (piece, len(piece), {}))
         self.automaton.make_automaton()
 
     def encode(self, text: str) -> bytes:
@@ -58,23 +62,25 @@ class PieceEncoder(dict):
         return b"".join(map(self.__getitem__, SPACED.findall(" " + text.replace(MARK, " ")))) if text else b""
 
     def __missing__(self, word: str) -> bytes:
-        normal = self.library.normalize(word[1:]) or MARK
-        ids = array("i", [x for part in WORD.findall(normal) for x in self._word(part)]).tobytes()
+        if (ids := self.older.get(word)) is None:
+            normal = self.library.normalize(word[1:]) or MARK
+            ids = array("i", [x for part in WORD.findall(normal) for x in self._word(part)]).tobytes()
         if len(word) <= LONGEST_KEPT:
             if len(self) >= KEPT_WORDS:
+                self.older = dict(self)
                 self.clear()
             self[word] = ids
         return ids
 
     def _word(self, word: str) -> list[int]:
         last: list[str] = [""] * (len(word) + 1)
-        known = self.pairs.get
-        for end, (piece, size) in self.automaton.iter(word):
+        for end, (piece, size, known) in self.automaton.iter(word):
             end += 1
             if not last[end]:
                 before = last[end - size]
-                if (fits := known((before, piece))) is None:
-                    fits = self.compatible(before, piece)
+                if (fits := known.get(before)) is None:
+                    fits = known[before] = self.compatible(before, piece)
+                    self._count_pair()
                 if fits:
                     last[end] = piece
         ids, end = [], len(word)
@@ -86,24 +92,51 @@ class PieceEncoder(dict):
             end -= len(piece) or 1
         return ids[::-1]
 
+    def _count_pair(self) -> None:
+        """Forget all tested pairs once there are too many."""
+        self.pairs += 1
+        if self.pairs > KEPT_PAIRS:
+            self.pairs = 0
+            for _, _, known in self.automaton.values():
+                known.clear()
+
     def compatible(self, before: str, piece: str) -> bool:
         """Whether `piece` stays whole and apart right after `before` ("" at the start of a
-        word or after a character that no piece holds)."""
-        if len(self.pairs) >= KEPT_PAIRS:
-            self.pairs.clear()
-        fits = self.pairs[before, piece] = self._merge(before + piece) == [x for x in (before, piece) if x]
-        return fits
-
-    def _merge(self, text: str) -> list[str]:
-        """Pieces of a short text by the definition: merge the best-scored pair, leftmost first."""
-        parts = list(text)
+        word or after a character that no piece holds).
+
+        Both sides merge on their own until a merge across their border is the best one.
+        """
+        right = self._history(piece)
+        left = self._history(before) if before else [(NEVER, "", "")]
+        if not left or not right:
+            return False
+        i = j = 0
         while True:
-            best = max(((self.score[a + b], -k) for k, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.score),
-                       default=None)
-            if best is None:
-                return parts
-            k = -best[1]
-            parts[k:k + 2] = [parts[k] + parts[k + 1]]
+            (left_score, _, edge), (right_score, start, _) = left[i], right[j]
+            across = self.score.get(edge + start, NEVER) if before else NEVER
+            if across > left_score and across >= right_score:
+                return False
+            if left_score == right_score == NEVER:
+                return True
+            if left_score >= right_score:
+                i += 1
+            else:
+                j += 1
+
+    def _history(self, piece: str) -> list[tuple[float, str, str]]:
+        """How a piece forms when encoded alone, by merging the best-scored pair, leftmost
+        first: the score of each next merge, and the first and last part before it. Empty if
+        it doesn't become whole."""
+        if piece not in self.histories:
+            parts, steps = list(piece), []
+            while not steps or steps[-1][0] > NEVER:
+                score, k = max(((self.score.get(a + b, NEVER), -k) for k, (a, b) in enumerate(zip(parts, parts[1:]))),
+                               default=(NEVER, 0))
+                steps.append((score, parts[0], parts[-1]))
+                if score > NEVER:
+                    parts[-k:2 - k] = [parts[-k] + parts[1 - k]]
+            self.histories[piece] = steps if len(parts) == 1 else []
+        return self.histories[piece]
 
 
 @lru_cache(maxsize=1)
