@@ -3,6 +3,7 @@
 `zip_scan` reads archives as binary files and unpacks each on an executor (one task per
 archive, the unit the feed publishes), returning one row per line with the member
 name and the line's 1-based position. Compressed bytes are never returned as text.
+A damaged archive gives no lines and doesn't end the scan; `damaged_archives` lists them.
 
 `fetch_archives` downloads the archives a manifest names into a landing folder. The
 manifest is spread over tasks, each fetching its share; every file gets a status row,
@@ -16,6 +17,7 @@ import io
 import urllib.error
 import urllib.request
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -30,25 +32,48 @@ STATUS_SCHEMA = ("table_name string, slot_ts timestamp, url string, file_name st
                  "status string, bytes long, md5 string, path string")
 
 
+def _members(content: bytes) -> dict[str, bytes] | None:
+    """Every member of an archive by name; None if any part of the archive is damaged."""
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            return {name: archive.read(name) for name in archive.namelist()}
+    except (zipfile.BadZipFile, zlib.error, EOFError):
+        return None
+
+
 def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for content in batch["content"]:
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                for member in archive.namelist():
-                    text = archive.read(member).decode("utf-8", errors="replace")
-                    lines = text.split("\n")
-                    if lines and lines[-1] == "":
-                        lines.pop()
-                    yield pd.DataFrame({"source_file": member,
-                                        "line_ord": range(1, len(lines) + 1),
-                                        "line": lines})
+            for member, data in (_members(content) or {}).items():
+                lines = data.decode("utf-8", errors="replace").split("\n")
+                if lines and lines[-1] == "":
+                    lines.pop()
+                yield pd.DataFrame({"source_file": member,
+                                    "line_ord": range(1, len(lines) + 1),
+                                    "line": lines})
+
+
+def _damaged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield batch.loc[[_members(x) is None for x in batch["content"]], ["path", "length"]]
+
+
+def _archives(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
 
 
 def zip_scan(spark: SparkSession, path: str, pattern: str = "*.zip") -> DataFrame:
-    """One row per line of every member of every archive under `path`."""
-    archives = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-                .load(path).select("content"))
-    return archives.mapInPandas(_unpack, LINE_SCHEMA)
+    """One row per line of every member of every whole archive under `path`."""
+    return _archives(spark, path, pattern).select("content").mapInPandas(_unpack, LINE_SCHEMA)
+
+
+def damaged_archives(spark: SparkSession, path: str, pattern: str = "*.zip") -> DataFrame:
+    """(path, length) of every archive under `path` that can't be unpacked in full.
+
+    Spark passes over files without any content, which are not listed.
+    """
+    return (_archives(spark, path, pattern).select("path", "length", "content")
+            .mapInPandas(_damaged, "path string, length long"))
 
 
 def _fetch(landing: str, timeout: float):

@@ -56,6 +56,20 @@ def test_zip_scan_never_returns_compressed_bytes(spark, tmp_path):
         ("20240304001500.export.CSV", 1, "first\tlïne"), ("20240304001500.export.CSV", 2, "second")]
 
 
+def test_damaged_archives_are_listed_and_dont_end_the_scan(spark, tmp_path):
+    with zipfile.ZipFile(tmp_path / "whole.zip", "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.writestr("20240304001500.export.CSV", "first\nsecond\n" * 50)
+    data = (tmp_path / "whole.zip").read_bytes()
+    (tmp_path / "cut.zip").write_bytes(data[:len(data) // 2])
+    # Deliberately corrupted for this test: one byte of the compressed content.
+    start = 30 + len("20240304001500.export.CSV")
+    (tmp_path / "flipped.zip").write_bytes(data[:start + 5] + bytes([data[start + 5] ^ 255]) + data[start + 6:])
+    (tmp_path / "empty.zip").write_bytes(b"")
+    assert archives.zip_scan(spark, str(tmp_path)).count() == 100
+    damaged = {r.path.rsplit("/", 1)[1]: r.length for r in archives.damaged_archives(spark, str(tmp_path)).collect()}
+    assert damaged == {"cut.zip": len(data) // 2, "flipped.zip": len(data)}
+
+
 def test_fetch_records_missing_files(spark, tmp_path):
     mirror = tmp_path / "mirror"
     mirror.mkdir()
