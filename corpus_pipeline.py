@@ -4,21 +4,55 @@ Each stage is a function of (spark, docs, sf_dir) that gets the documents its pr
 kept. All stages but the last return them with the columns of the documents table; the last
 returns the token ids of each document. `run` writes each stage's result as Parquet under the
 session's checkpoint folder and reads it again, so a lost executor costs one stage at most.
+
+Stages decide about rows, not ids: a doc_id may repeat, with the same text or another, or be null.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm import exact_duplicates, mixture, near_duplicates, pieces, quality
 from feedlens.llm.queries import tokenizer_file
 from feedlens.session import stage_table
 
+#: More rows than a file has.
+FILE_ROWS = 1 << 40
+
+
+def _is_one_folder(docs: DataFrame) -> bool:
+    """Whether `docs` is just what the Parquet files of a single path hold."""
+    plan = docs._jdf.queryExecution().analyzed()
+    return bool(re.fullmatch(r"Relation \[.*\] parquet", plan.toString().strip())) and plan.relation().location().rootPaths().size() == 1
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Documents with a unique `row_key`, the same whenever they are read: the number of the
+    row's file and its place there. What isn't read from one folder is written first."""
+    if not _is_one_folder(docs):
+        docs = stage_table(docs, "documents")
+    place = docs.metadataColumn("_metadata")
+    files = sorted(x.file for x in docs.select(place["file_path"].alias("file")).distinct().collect())
+    numbers = docs.sparkSession.createDataFrame([(x, k * FILE_ROWS) for k, x in enumerate(files)], "row_file string, first_key long")
+    return (docs.select("*", place["file_path"].alias("row_file"), place["row_index"].alias("row_place"))
+            .join(F.broadcast(numbers), "row_file")
+            .select(*docs.columns, (F.col("first_key") + F.col("row_place")).alias("row_key")))
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    """Texts under their row's key, for operators that tell documents apart by doc_id."""
+    return rows.select(F.col("row_key").alias("doc_id"), "text")
+
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose id isn't dropped; those without an id stay."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def _one_of_each(rows: DataFrame, groups: DataFrame, chosen: Column) -> DataFrame:
+    """The chosen row of each group. `groups` has row_key and group; `chosen` aggregates the
+    doc_id and row_key of a group's rows to a struct with the row_key that stays."""
+    kept = (groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("group").agg(chosen.alias("chosen"))
+            .select("chosen.row_key"))
+    return rows.join(kept, "row_key", "left_semi").drop("row_key")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,21 +61,25 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return _without(docs, exact_duplicates.exact_duplicates(docs).where("NOT kept"))
+    """One document of each group of equal texts: the one with the largest id."""
+    rows = _keyed(docs)
+    groups = exact_duplicates.exact_duplicates(_texts(rows)).select(F.col("doc_id").alias("row_key"), F.col("keep_id").alias("group"))
+    return _one_of_each(rows, groups, F.max(F.struct("doc_id", "row_key")))
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates (0.8 of all five-word shingles)."""
-    return _without(docs, near_duplicates.near_duplicates(docs).where("NOT kept"))
+    """One document of each group of near-duplicates (0.8 of all five-word shingles): the one
+    with the smallest id."""
+    rows = _keyed(docs)
+    groups = near_duplicates.near_duplicates(_texts(rows)).select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("group"))
+    return _one_of_each(rows, groups, F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the 5:2:1 mixture of their sources takes them."""
-    copies = (mixture.mix_sources(docs).groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").alias("n"))
-              .where("n > 0"))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("id")))
-            .withColumn("turn", F.explode(F.sequence(F.lit(1), "n"))).select(*docs.columns))
+    rows = _keyed(docs)
+    copies = mixture.mix_sources(rows, row_key="row_key").where("copies > 0").select("row_key", F.col("copies").alias("n"))
+    return rows.join(copies, "row_key").withColumn("turn", F.explode(F.sequence(F.lit(1), "n"))).select(*docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ def _order() -> list[Column]:
     return [F.col(x) for x in ("finish", "place", "doc_id", "size", "turn")]
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int = 3, seed: int = 7) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int = 3, seed: int = 7,
+                row_key: str | None = None) -> DataFrame:
     """How many words of each document a mixture of its sources takes.
 
     The budget is the number of words in `docs`. Returns doc_id, size (words of the text),
@@ -55,12 +56,14 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int
     row per row of `docs`, whose other columns are not read. Runs with the same seed agree.
 
     Null texts have size 0; documents of size 0 are never taken. Null is a source like any
-    other. Rows that repeat a doc_id are mixed as separate documents.
+    other. Rows that repeat a doc_id are mixed as separate documents; `row_key` names a column
+    that tells them apart and is returned too.
     """
+    key = [row_key] if row_key else []
     with Scratch(docs.sparkSession, "mixture") as scratch:
         place = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 64 - PLACE_BITS)
         sized = scratch.table(docs.select(
-            F.col("doc_id"), F.col("source"), place.alias("place"),
+            *key, F.col("doc_id"), F.col("source"), place.alias("place"),
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
         width = (1 << PLACE_BITS) // (sized.count() // SLICE_ROWS + 1) + 1
         sized = sized.withColumn("slice", F.expr(f"place div {width}L"))
@@ -72,12 +75,12 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int
         slices = (slices.withColumn("earlier", F.coalesce(F.sum("slice_size").over(earlier), F.lit(0))).alias("s")
                   .join(sources.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source")))
                   .select("s.source", "slice", "earlier", "source_size", "target"))
-        upto = (Window.partitionBy("source", "slice").orderBy("place", "doc_id", "size")
+        upto = (Window.partitionBy("source", "slice").orderBy("place", "doc_id", "size", *key)
                 .rowsBetween(Window.unboundedPreceding, 0))
         queued = scratch.table(
             sized.withColumn("within", F.sum("size").over(upto)).alias("d")
             .join(slices.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")) & (F.col("d.slice") == F.col("s.slice")))
-            .select("doc_id", "size", "place", "source_size", "target", (F.col("earlier") + F.col("within")).alias("sent")))
+            .select(*key, "doc_id", "size", "place", "source_size", "target", (F.col("earlier") + F.col("within")).alias("sent")))
 
         def finish(turn: Column) -> Column:
             return (turn * F.col("source_size") + F.col("sent")) / F.col("target")
@@ -92,7 +95,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int
             copies = sum((F.when(F.struct(finish(F.lit(k)).alias("finish"), "place", "doc_id", "size", F.lit(k).alias("turn"))
                                  <= bound, 1).otherwise(0) for k in range(most)), F.lit(0))
             copies = F.when(F.col("size") > 0, copies).otherwise(0)
-        out = queued.select("doc_id", "size", "source_size", "target", copies.alias("copies"))
+        out = queued.select(*key, "doc_id", "size", "source_size", "target", copies.alias("copies"))
         return scratch.result(out.withColumn("taken", F.col("copies") * F.col("size")))
 
 
