@@ -2,7 +2,7 @@
 
 Each stage is a function of (spark, docs, sf_dir) that gets the documents its predecessor
 kept. All stages but the last return them with the columns of the documents table; the last
-returns the token ids of each document. `run` writes each stage's result as Parquet under the
+returns the token ids of each document and the text they decode to. `run` writes each stage's result as Parquet under the
 session's checkpoint folder and reads it again, so a lost executor costs one stage at most.
 
 Stages decide about rows, not ids: a doc_id may repeat, with the same text or another, or be null.
@@ -83,8 +83,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, with an end id."""
-    return pieces.encode_documents(docs, tokenizer_file("piece_bpe_32k.model"))
+    """Token ids of every document, with an end id, and the text that they decode to."""
+    return pieces.encode_and_decode(docs, tokenizer_file("piece_bpe_32k.model"))
 
 
 STAGES = [

@@ -145,12 +145,8 @@ def encoder(model: bytes) -> PieceEncoder:
     return PieceEncoder(model)
 
 
-def encode_documents(docs: DataFrame, model: bytes, end: bool = True) -> DataFrame:
-    """(doc_id, ids) of every whole text, as the sentencepiece library encodes it.
-
-    `model` is the content of a merge-type model file; with `end` its end id is appended.
-    Null texts count as empty. One row per row of `docs`, whose other columns are not read.
-    """
+def _encoding(model: bytes, end: bool):
+    """Arrow batches of (doc_id, text) to (doc_id, ids)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = encoder(model)
         tail = array("i", [pieces.library.eos_id()] * end).tobytes()
@@ -161,14 +157,11 @@ def encode_documents(docs: DataFrame, model: bytes, end: bool = True) -> DataFra
                 values = pa.array(np.frombuffer(b"".join(ids), dtype=np.int32))
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(bounds, values)],
                                                  ["doc_id", "ids"])
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>")
-
+    return run
 
-def decode_documents(tokens: DataFrame, model: bytes) -> DataFrame:
-    """(doc_id, ids, text) from (doc_id, ids): the text that the library decodes them to.
 
-    Null ids decode to an empty text.
-    """
+def _decoding(model: bytes):
+    """Arrow batches of (doc_id, ids) to (doc_id, ids, text)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = encoder(model).library
         for batch in batches:
@@ -176,7 +169,32 @@ def decode_documents(tokens: DataFrame, model: bytes) -> DataFrame:
                 texts = [library.decode(x.values.to_numpy().tolist()) if x.is_valid else "" for x in part.column(1)]
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(texts, pa.string())],
                                                  ["doc_id", "ids", "text"])
-    return tokens.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
+    return run
+
+
+def encode_documents(docs: DataFrame, model: bytes, end: bool = True) -> DataFrame:
+    """(doc_id, ids) of every whole text, as the sentencepiece library encodes it.
+
+    `model` is the content of a merge-type model file; with `end` its end id is appended.
+    Null texts count as empty. One row per row of `docs`, whose other columns are not read.
+    """
+    return docs.select("doc_id", "text").mapInArrow(_encoding(model, end), "doc_id long, ids array<int>")
+
+
+def decode_documents(tokens: DataFrame, model: bytes) -> DataFrame:
+    """(doc_id, ids, text) from (doc_id, ids): the text that the library decodes them to.
+
+    Null ids decode to an empty text.
+    """
+    return tokens.select("doc_id", "ids").mapInArrow(_decoding(model), "doc_id long, ids array<int>, text string")
+
+
+def encode_and_decode(docs: DataFrame, model: bytes) -> DataFrame:
+    """What `decode_documents` returns for the encoded documents, by one Python worker for each
+    task, so that a machine holds half as many encoders."""
+    encode, decode = _encoding(model, True), _decoding(model)
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: decode(encode(batches)),
+                                                    "doc_id long, ids array<int>, text string")
 
 
 def _portions(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:

@@ -50,4 +50,7 @@ def test_empty_documents_give_empty_results(spark, odd_docs):
 
 def test_the_whole_pipeline_encodes_what_it_keeps(spark):
     tokens = corpus_pipeline.run(spark, ROOT)
-    assert tokens.columns == ["doc_id", "ids"] and 0 < tokens.count() <= 600
+    assert tokens.columns == ["doc_id", "ids", "text"] and 0 < tokens.count() <= 600
+    texts = {x.doc_id: " ".join(x.text.split()) for x in spark.read.parquet(f"{ROOT}/documents.parquet").collect()}
+    same = [" ".join(x.text.split()) == texts[x.doc_id] for x in tokens.collect()]
+    assert sum(same) > 0.9 * len(same)
