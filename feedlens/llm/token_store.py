@@ -2,9 +2,9 @@
 
 A shard holds the token ids of about a million tokens of consecutive documents. Its most
 frequent pairs of neighbouring ids are replaced by new symbols, again and again, until no
-frequent pair is left; a rule holds the two symbols that a new one stands for. The stored
-expansion lengths tell which symbols cover a range of token positions, so any part of a
-shard is decoded without the rest.
+pair repeats often enough to pay for its rule, which holds the two symbols that a new one
+stands for. The stored expansion lengths tell which symbols cover a range of token
+positions, so any part of a shard is decoded without the rest.
 
 Stored as Parquet, one row per shard: `part` and `number` order the shards; `doc_ids` and
 `doc_tokens` list the documents and their token counts; `first_new` is the first symbol
@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 SHARD_TOKENS = 1_000_000
-FREQUENT = 100
-LEAST_GAIN = 0.01
+#: Replacements that pay for a rule: each saves one number, a rule takes three.
+PAYING = 4
 KEPT_WORDS = 500_000
 SHARD = ("part int, number long, tokens long, doc_ids array<long>, doc_tokens array<long>, first_new int, "
          "left array<int>, right array<int>, lengths array<int>, symbols array<int>")
@@ -70,13 +70,15 @@ def word_ids(definition: str) -> WordIds:
     return WordIds(definition)
 
 
-def _frequent_pairs(codes: np.ndarray) -> np.ndarray:
+def _paying_pairs(codes: np.ndarray) -> np.ndarray:
     """Pairs to replace together, most frequent first: no symbol ends one pair and starts
-    another, so that their occurrences never overlap (but for a symbol paired with itself)."""
-    slots = (codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
-    heavy = np.bincount(slots.astype(np.int64), minlength=1 << 20) >= FREQUENT
-    pairs, counts = np.unique(codes[heavy[slots]], return_counts=True)
-    pairs = pairs[counts >= FREQUENT][np.argsort(-counts[counts >= FREQUENT], kind="stable")]
+    another, so that their occurrences never overlap. `codes` has those of a symbol paired
+    with itself without overlaps."""
+    codes = np.sort(codes)
+    starts = np.flatnonzero(np.concatenate(([True], codes[1:] != codes[:-1])))
+    counts = np.diff(starts, append=len(codes))
+    pairs, counts = codes[starts[counts >= PAYING]], counts[counts >= PAYING]
+    pairs = pairs[np.argsort(-counts, kind="stable")]
     role: dict[int, str] = {}
     chosen = []
     for pair, a, b in zip(pairs.tolist(), (pairs >> np.uint64(32)).tolist(), (pairs & np.uint64(0xFFFFFFFF)).tolist()):
@@ -94,31 +96,32 @@ def _frequent_pairs(codes: np.ndarray) -> np.ndarray:
 
 def compress(symbols: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """First new symbol, left and right symbols and expansion length of each rule, and the
-    sequence left once no round of replacements shortens it by `LEAST_GAIN`."""
+    sequence left once no pair in it occurs `PAYING` times."""
     first_new = int(symbols.max(initial=0)) + 1
     left, right, lengths = [], [], [np.ones(first_new, dtype=np.int32)]
     symbols, new = symbols.astype(np.uint64), first_new
     while len(symbols) > 1:
         codes = symbols[:-1] << np.uint64(32) | symbols[1:]
-        pairs = _frequent_pairs(codes)
+        places = np.arange(len(codes))
+        repeats = np.concatenate(([False], codes[1:] == codes[:-1]))
+        apart = np.flatnonzero((places - np.maximum.accumulate(np.where(repeats, 0, places))) % 2 == 0)
+        codes = codes[apart]
+        pairs = _paying_pairs(codes)
         if not len(pairs):
             break
         order = np.argsort(pairs)
         place = np.minimum(np.searchsorted(pairs[order], codes), len(pairs) - 1)
-        hits = np.flatnonzero(pairs[order][place] == codes)
-        begins = np.concatenate(([True], np.diff(hits) > 1))
-        hits = hits[(hits - np.maximum.accumulate(np.where(begins, hits, 0))) % 2 == 0]
+        found = pairs[order][place] == codes
+        hits = apart[found]
         a, b = (pairs >> np.uint64(32)).astype(np.int32), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int32)
         known = np.concatenate(lengths)
         left.append(a)
         right.append(b)
         lengths.append(known[a] + known[b])
-        symbols[hits] = (new + order[place[hits]]).astype(np.uint64)
+        symbols[hits] = (new + order[place[found]]).astype(np.uint64)
         keep = np.ones(len(symbols), dtype=bool)
         keep[hits + 1] = False
         symbols, new = symbols[keep], new + len(pairs)
-        if len(hits) < LEAST_GAIN * len(keep):
-            break
     none = [np.zeros(0, dtype=np.int32)]
     return (first_new, np.concatenate(left or none), np.concatenate(right or none),
             np.concatenate(lengths[1:] or none), symbols.astype(np.int32))

@@ -137,6 +137,24 @@ def test_a_range_of_a_shard_decodes_alone():
         assert (token_store.read_range(shard, a, b) == ids[a:b]).all()
 
 
+def test_a_rarely_copied_passage_becomes_one_symbol():
+    rng = np.random.default_rng(4)
+    passage, others = rng.permutation(500), 500 + rng.permutation(20_000).reshape(5, -1)
+    ids = np.concatenate([np.concatenate((x, passage)) for x in others]).astype(np.int32)
+    first_new, left, right, lengths, symbols = token_store.compress(ids)
+    assert len(symbols) == others.size + 5 and lengths.max() == 500
+    assert (token_store.expand(first_new, left, right, symbols) == ids).all()
+
+
+@pytest.mark.parametrize("kinds", [1, 2, 5, 300])
+def test_no_pair_that_pays_for_a_rule_is_left(kinds):
+    ids = np.random.default_rng(kinds).integers(0, kinds, 5_000).astype(np.int32)
+    first_new, left, right, _, symbols = token_store.compress(ids)
+    pairs = Counter((a, b) for a, b in zip(symbols.tolist(), symbols[1:].tolist()) if a != b)
+    assert max(pairs.values(), default=0) < token_store.PAYING
+    assert (token_store.expand(first_new, left, right, symbols) == ids).all()
+
+
 def test_secrets_equal_a_full_search(spark, documents):
     # Made-up credentials.
     extra = [(-1, 'Token = "abcdef1" api_key:xyz SECRET: q1w2e3r4'), (-2, "AKIA" + "Z" * 16 + " AKIAQ " + "ab12" * 6), (-3, None),
