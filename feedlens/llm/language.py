@@ -82,7 +82,8 @@ class LanguageFilters:
 
 
 def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageFilters:
-    """Filters of the n-grams that at least `COMMON` of a language's texts contain.
+    """Filters of the n-grams that at least `COMMON` of a language's texts contain, and two
+    of them unless it has only one.
 
     Learns from up to `sample` texts of each non-null `lang` value, drawn by a hash of
     their ids. The filters' size follows the number of those n-grams.
@@ -96,7 +97,7 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageFilters:
     texts = docs.where(F.col("text").isNotNull() & (bucket < within[F.col("lang")])).select("lang", "text")
     grams = (texts.mapInArrow(_distinct_grams, "lang string, grams array<long>")
              .select("lang", F.explode("grams").alias("gram")).groupBy("lang", "gram").agg(F.count("*").alias("texts")))
-    least = F.create_map(*(F.lit(x) for lang, n in rate.items() for x in (lang, max(2.0, COMMON * min(n, sample)))))
+    least = F.create_map(*(F.lit(x) for lang, n in rate.items() for x in (lang, max(min(2.0, n), COMMON * min(n, sample)))))
     common = grams.where(F.col("texts") >= least[F.col("lang")]).select("lang", "gram").toPandas()
     by_size = sorted(rate, key=lambda lang: (-rate[lang], lang))
     return LanguageFilters({lang: common.gram[common.lang == lang].to_numpy().view(np.uint64) for lang in by_size})

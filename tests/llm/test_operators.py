@@ -184,6 +184,13 @@ def test_languages_of_held_out_documents(documents, odd_docs):
     assert [odd[k].lang_pred for k in (4, 5, 8)] == ["und"] * 3 and odd[1].lang_pred != "und"
 
 
+def test_a_language_with_one_text_is_found(spark, documents):
+    rare = [(-1, "La rapida bruna vulpo saltas super la maldiligenta hundo kaj kuras al la granda arbaro", "eo")]
+    known = documents.select("doc_id", "text", "lang").union(spark.createDataFrame(rare, "doc_id long, text string, lang string"))
+    asked = spark.createDataFrame([(-2, "La hundo kuras super la bruna arbaro kaj la vulpo saltas")], "doc_id long, text string")
+    assert language.identify_languages(asked, language.learn_languages(known)).first().lang_pred == "eo"
+
+
 def test_toxicity_of_held_out_documents(documents, labels, odd_docs):
     fold = language.fold("doc_id", 3)
     model = toxicity.learn_toxicity(documents, labels.where(fold != 1))
