@@ -4,10 +4,10 @@ For each table the job
 
 1. lists the expected slots of the range (96 a day, no night gap);
 2. finds which expected files the raw line tables hold (exact name and suffix);
-3. skips days whose files are all stored already (the per-file ledger says so);
-4. cleans the remaining days with the batch operators, quarantining rejects;
+3. skips files that are stored already with as many lines (the per-file ledger says so);
+4. cleans the remaining files with the batch operators, quarantining rejects;
 5. stores accepted rows, rejects and the ledger partitioned by slot day, rewriting
-   whole days, so a rerun replaces rather than adds;
+   whole days, so that new versions of files replace the old ones;
 
 and reports, per table and day, files expected, present and missing, and records
 stored and rejected, read back from the stored ledger.
@@ -20,12 +20,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from feedlens.functions.parse import slot_from_file_name, utc_date
 from feedlens.operators import ingest as I
 from feedlens.operators.joins import bounded_broadcast
 from feedlens.schemas import LINE_TABLE, TABLES
-from feedlens.session import work_dir
+from feedlens.session import Scratch, work_dir
 from feedlens.sources import store
 from feedlens.sources.manifest import slot_manifest
 from feedlens.sources.tables import read_table
@@ -34,51 +36,47 @@ SLOTS_PER_DAY = 96
 FIRST_DAY, LAST_DAY = "2024-03-04", "2024-03-17"
 
 
-def _stored_files(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).select("source_file")
-    except AnalysisException:
-        return None
+LEDGER = (T.StructType().add("source_file", "string").add("lines", "long").add("accepted", "long")
+          .add("rejected", "long").add("slot_date", "date"))
+
+
+def load_files(table: str, lines: DataFrame, files: DataFrame, base: str, scratch: Scratch) -> DataFrame:
+    """Clean `lines`, which are all lines of `files` (source_file, slot_date), and store accepted rows and rejects
+    under `base` in place of those files' earlier ones. Returns `files` with accepted and rejected."""
+    spark, stored = lines.sparkSession, files
+    parts = {"accepted": "records", "rejected": "rejects"}
+    for (count, part), rows in zip(parts.items(), I.clean_table(table, lines)):
+        rows = rows.withColumn("slot_date", utc_date(slot_from_file_name("source_file")))
+        store.replace_files(rows, files, f"{base}/{part}", scratch)
+        counts = (store.scan(spark, f"{base}/{part}", ["source_file", "slot_date"], schema=rows.schema)
+                  .join(files, ["source_file", "slot_date"], "left_semi")
+                  .groupBy("source_file").agg(F.count(F.lit(1)).alias(count)))
+        stored = stored.join(counts, "source_file", "left").fillna(0, [count])
+    return stored
 
 
 def backfill_table(spark: SparkSession, root: str, store_root: str, table: str,
                    manifest: DataFrame) -> None:
-    """Clean and store the days of one table that have files not stored yet."""
+    """Clean and store the files of one table that are new or have another number of lines than stored."""
     base = f"{store_root}/{table}"
     expected = bounded_broadcast(manifest.filter(F.col("table_name") == table).select(
         F.col("file_name").alias("source_file"), "slot_date"))
     # File names start with their slot, so a range on the name is a range of slots that
     # the Parquet scan can use to skip row groups outside the period.
     first, last = manifest.agg(F.min("file_name"), F.max("file_name")).first()
-    lines = (read_table(spark, root, LINE_TABLE[table])
-             .filter(F.col("source_file").between(first[:14], last[:14] + "\uffff"))
-             .join(expected, "source_file"))
-    stored = _stored_files(spark, f"{base}/files")
-    todo = lines
-    if stored is not None:
-        new_days = (lines.select("source_file", "slot_date").distinct()
-                    .join(stored, "source_file", "left_anti").select("slot_date").distinct())
-        todo = lines.join(new_days, "slot_date", "left_semi")
-    accepted, rejected = I.clean_table(table, todo.drop("slot_date"))
-    records = store.with_slot_date(accepted)
-    store.store_days(records, f"{base}/records")
-    rejects = rejected.join(expected, "source_file")
-    store.store_days(rejects, f"{base}/rejects")
-
-    # The ledger: one row per stored file of the rewritten days, from what was written.
-    days = todo.select("slot_date").distinct()
-    kept = (store.scan(spark, f"{base}/records", ["source_file", "slot_date"],
-                       schema=records.schema)
-            .join(days, "slot_date", "left_semi")
-            .groupBy("source_file", "slot_date").agg(F.count(F.lit(1)).alias("accepted")))
-    dropped = (store.scan(spark, f"{base}/rejects", ["source_file", "slot_date"],
-                          schema=rejects.schema)
-               .join(days, "slot_date", "left_semi")
-               .groupBy("source_file", "slot_date").agg(F.count(F.lit(1)).alias("rejected")))
-    ledger = kept.join(dropped, ["source_file", "slot_date"], "full").select(
-        "source_file", "slot_date", F.coalesce("accepted", F.lit(0)).alias("accepted"),
-        F.coalesce("rejected", F.lit(0)).alias("rejected"))
-    store.store_days(ledger, f"{base}/files")
+    lines = read_table(spark, root, LINE_TABLE[table]).filter(
+        F.col("source_file").between(first[:14], last[:14] + "\uffff"))
+    with Scratch(spark, f"backfill-{table}") as scratch:
+        found = (lines.groupBy("source_file").agg(F.count_distinct("line_no").alias("lines"))
+                 .join(expected, "source_file"))
+        ledger = store.scan(spark, f"{base}/files", ["source_file", "lines"], schema=LEDGER)
+        changed = scratch.table(found.join(ledger, ["source_file", "lines"], "left_anti"))
+        if changed.isEmpty():
+            return
+        files = changed.select("source_file", "slot_date")
+        done = load_files(table, lines.join(files.select("source_file"), "source_file", "left_semi"), files, base, scratch)
+        entries = done.join(changed.select("source_file", "lines"), "source_file")
+        store.replace_files(entries.select(*LEDGER.names), files, f"{base}/files", scratch)
 
 
 def report(spark: SparkSession, store_root: str, manifest: DataFrame,

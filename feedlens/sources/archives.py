@@ -5,6 +5,9 @@ archive, the unit the feed publishes), returning one row per line with the membe
 name and the line's 1-based position. Compressed bytes are never returned as text.
 A damaged archive gives no lines and doesn't end the scan; `damaged_archives` lists them.
 
+`listed_archives` and `read_archives` serve jobs that load archives file by file: what is there, and the
+lines or the damage of those wanted.
+
 `fetch_archives` downloads the archives a manifest names into a landing folder. The
 manifest is spread over tasks, each fetching its share; every file gets a status row,
 including files that do not exist.
@@ -21,12 +24,14 @@ import zlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.session import stage_table
 from feedlens.sources.filesystem import write_atomically
+from feedlens.sources.names import file_name
 
+CONTENT_SCHEMA = "source_file string, whole boolean, line_no long, line string"
 LINE_SCHEMA = "source_file string, line_ord long, line string"
 STATUS_SCHEMA = ("table_name string, slot_ts timestamp, url string, file_name string, "
                  "status string, bytes long, md5 string, path string")
@@ -41,13 +46,17 @@ def _members(content: bytes) -> dict[str, bytes] | None:
         return None
 
 
+def _lines(data: bytes) -> list[str]:
+    lines = data.decode("utf-8", errors="replace").split("\n")
+    # A final line feed ends the last line; it does not start an empty one.
+    return lines[:-1] if lines[-1] == "" else lines
+
+
 def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for content in batch["content"]:
             for member, data in (_members(content) or {}).items():
-                lines = data.decode("utf-8", errors="replace").split("\n")
-                if lines and lines[-1] == "":
-                    lines.pop()
+                lines = _lines(data)
                 yield pd.DataFrame({"source_file": member,
                                     "line_ord": range(1, len(lines) + 1),
                                     "line": lines})
@@ -58,13 +67,13 @@ def _damaged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.loc[[_members(x) is None for x in batch["content"]], ["path", "length"]]
 
 
-def _archives(spark: SparkSession, path: str, pattern: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
+def _archives(reader: DataFrameReader, path: str, pattern: str) -> DataFrame:
+    return reader.format("binaryFile").option("pathGlobFilter", pattern).load(path)
 
 
 def zip_scan(spark: SparkSession, path: str, pattern: str = "*.zip") -> DataFrame:
     """One row per line of every member of every whole archive under `path`."""
-    return _archives(spark, path, pattern).select("content").mapInPandas(_unpack, LINE_SCHEMA)
+    return _archives(spark.read, path, pattern).select("content").mapInPandas(_unpack, LINE_SCHEMA)
 
 
 def damaged_archives(spark: SparkSession, path: str, pattern: str = "*.zip") -> DataFrame:
@@ -72,10 +81,41 @@ def damaged_archives(spark: SparkSession, path: str, pattern: str = "*.zip") ->
 
     Spark passes over files without any content, which are not listed.
     """
-    return (_archives(spark, path, pattern).select("path", "length", "content")
+    return (_archives(spark.read, path, pattern).select("path", "length", "content")
             .mapInPandas(_damaged, "path string, length long"))
 
 
+def _file_of(path: str) -> Column:
+    """The feed file that an archive is named for."""
+    return F.regexp_replace(file_name(path), r"\.zip\z", "")
+
+
+def listed_archives(spark: SparkSession, folder: str, pattern: str = "*.zip") -> DataFrame:
+    """(source_file, path, length, modified) of every archive under `folder`, without reading any.
+
+    An archive without any content isn't listed.
+    """
+    return _archives(spark.read.option("recursiveFileLookup", "true"), folder, pattern).select(
+        _file_of("path").alias("source_file"), "path", "length", F.col("modificationTime").alias("modified"))
+
+
+def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for name, content in zip(batch["source_file"], batch["content"]):
+            data = (_members(content) or {}).get(name)
+            yield pd.DataFrame({"source_file": [name], "whole": [data is not None], "line_no": pd.array([None], "Int64"), "line": [None]})
+            if data:
+                lines = _lines(data)
+                yield pd.DataFrame({"source_file": name, "whole": True, "line_no": range(1, len(lines) + 1), "line": lines})
+
+
+def read_archives(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """What the archives at `paths` hold: for each, a row without line_no that tells whether it is whole, and
+    the lines of the feed file it is named for. Nothing of a damaged archive is returned."""
+    files = spark.read.format("binaryFile").load(paths)
+    return files.select(_file_of("path").alias("source_file"), "content").mapInPandas(_read, CONTENT_SCHEMA)
+
+
 def _fetch(landing: str, timeout: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -4,6 +4,9 @@ Loads overwrite whole `slot_date` partitions with dynamic partition overwrite, s
 reloading a day replaces it, days not in the load stay as they were, and a second load
 of the same days adds nothing. Readers select only the columns they need, so the
 Parquet scan reads only those.
+
+`replace_files` loads single feed files: it takes their rows out of the days they are in and puts
+the new ones there, so a file that grew or was mended replaces what was stored of it before.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from feedlens.functions.parse import utc_date
+from feedlens.session import Scratch
 
 
 def with_slot_date(df: DataFrame) -> DataFrame:
@@ -32,6 +36,28 @@ def store_days(df: DataFrame, path: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("slot_date").parquet(path))
 
 
+def replace_files(rows: DataFrame, files: DataFrame, path: str, scratch: Scratch) -> None:
+    """Store `rows` in place of all that is stored of `files` (source_file, slot_date), to which they belong.
+
+    Only the days of `files` are read and rewritten. Running it again changes nothing.
+    """
+    spark = rows.sparkSession
+    try:
+        stored = spark.read.schema(rows.schema).parquet(path)
+    except AnalysisException:
+        store_days(rows, path)
+        return
+    days = [x["slot_date"] for x in files.select("slot_date").distinct().collect()]
+    stored = stored.where(F.col("slot_date").isin(days))
+    merged = scratch.table(stored.join(files.select("source_file"), "source_file", "left_anti").unionByName(rows))
+    left = merged.select("slot_date").distinct()
+    emptied = stored.select("slot_date").distinct().join(left, "slot_date", "left_anti").collect()
+    store_days(merged, path)
+    # The write above leaves days alone that have no row any more.
+    for day in emptied:
+        merged.drop("slot_date").limit(0).write.mode("overwrite").parquet(f"{path}/slot_date={day['slot_date']}")
+
+
 def scan(spark: SparkSession, path: str, columns: list[str] | None = None,
          days: tuple[str, str] | None = None, schema: T.StructType | None = None) -> DataFrame:
     """Read a stored table: only `columns`, and only the `days` (first, last) asked for.
