@@ -37,9 +37,10 @@ def ledger(spark: SparkSession, store_root: str, table: str) -> DataFrame:
     return store.scan(spark, f"{store_root}/{table}/archives", schema=LEDGER)
 
 
-def load_archives(spark: SparkSession, folder: str, store_root: str, table: str, expected: DataFrame) -> None:
+def load_archives(spark: SparkSession, folder: str, store_root: str, table: str, expected: DataFrame,
+                  pattern: str = "*.zip", put=store.replace_files) -> None:
     """Load the archives of one table that `expected` (source_file, slot_ts, slot_date) names and that the ledger
-    doesn't know as they are now."""
+    doesn't know as they are now. Their names match the glob `pattern`; `put` stores the rows of files."""
     base = f"{store_root}/{table}"
     with Scratch(spark, f"archives-{table}") as scratch:
         known = ledger(spark, store_root, table).select(
@@ -47,7 +48,7 @@ def load_archives(spark: SparkSession, folder: str, store_root: str, table: str,
         changed = ~F.struct("length", "modified").eqNullSafe(F.col("seen"))
         gone = F.col("path").isNull() & F.col("was").eqNullSafe("stored")
         wanted = scratch.table(
-            expected.join(listed_archives(spark, folder), "source_file", "left").join(known, "source_file", "left")
+            expected.join(listed_archives(spark, folder, pattern), "source_file", "left").join(known, "source_file", "left")
             .where((F.col("was").isNull() | changed) & ~gone)
             .select(*expected.columns, "path", "length", "modified", "was"))
         if wanted.isEmpty():
@@ -60,21 +61,21 @@ def load_archives(spark: SparkSession, folder: str, store_root: str, table: str,
             found = content.where("line_no IS NULL").select("source_file", "whole")
             files = scratch.table(wanted.join(found.where("whole"), "source_file", "left_semi").select("source_file", "slot_date"))
             lines = content.where("line_no IS NOT NULL").select("source_file", "line_no", "line")
-            counts = load_files(table, lines, files, base, scratch).select(
+            counts = load_files(table, lines, files, base, scratch, put).select(
                 "source_file", F.col("accepted").alias("records_stored"), F.col("rejected").alias("records_rejected"))
             status = F.when(F.col("whole"), "stored").when(~F.col("whole"), "damaged").otherwise("missing")
             done = (wanted.join(found, "source_file", "left").join(counts, "source_file", "left")
                     .withColumn("status", status).fillna(0, ["records_stored", "records_rejected"])
                     .where("whole OR was IS NULL OR was != 'stored'"))
         entries = scratch.table(done.select(*LEDGER.names))
-        store.replace_files(entries, entries.select("source_file", "slot_date"), f"{base}/archives", scratch)
+        put(entries, entries.select("source_file", "slot_date"), f"{base}/archives", scratch)
 
 
 def archive_report(spark: SparkSession, store_root: str, manifest: DataFrame, tables: list[str] = TABLES) -> DataFrame:
-    """(table_name, slot_ts, status, records_stored, records_rejected) for each archive of a manifest."""
+    """The rows of `manifest` (table_name, slot_ts) with status, records_stored and records_rejected of their archives."""
     seen = reduce(DataFrame.unionByName, (ledger(spark, store_root, x).select(
         F.lit(x).alias("table_name"), "slot_ts", "status", "records_stored", "records_rejected") for x in tables))
-    return (manifest.select("table_name", "slot_ts").join(seen, ["table_name", "slot_ts"], "left")
+    return (manifest.join(seen, ["table_name", "slot_ts"], "left")
             .fillna("missing", ["status"]).fillna(0, ["records_stored", "records_rejected"]))
 
 
@@ -92,4 +93,4 @@ def backfill_archives(spark: SparkSession, folder: str, store_root: str, first_d
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
         for done in [pool.submit(load_archives, spark, folder, store_root, x, expected_archives(manifest, x)) for x in tables]:
             done.result()
-    return archive_report(spark, store_root, manifest, tables)
+    return archive_report(spark, store_root, manifest.select("table_name", "slot_ts"), tables)

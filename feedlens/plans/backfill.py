@@ -40,14 +40,15 @@ LEDGER = (T.StructType().add("source_file", "string").add("lines", "long").add("
           .add("rejected", "long").add("slot_date", "date"))
 
 
-def load_files(table: str, lines: DataFrame, files: DataFrame, base: str, scratch: Scratch) -> DataFrame:
+def load_files(table: str, lines: DataFrame, files: DataFrame, base: str, scratch: Scratch,
+               put=store.replace_files) -> DataFrame:
     """Clean `lines`, which are all lines of `files` (source_file, slot_date), and store accepted rows and rejects
-    under `base` in place of those files' earlier ones. Returns `files` with accepted and rejected."""
+    under `base` in place of those files' earlier ones, by `put`. Returns `files` with accepted and rejected."""
     spark, stored = lines.sparkSession, files
     parts = {"accepted": "records", "rejected": "rejects"}
     for (count, part), rows in zip(parts.items(), I.clean_table(table, lines)):
         rows = rows.withColumn("slot_date", utc_date(slot_from_file_name("source_file")))
-        store.replace_files(rows, files, f"{base}/{part}", scratch)
+        put(rows, files, f"{base}/{part}", scratch)
         counts = (store.scan(spark, f"{base}/{part}", ["source_file", "slot_date"], schema=rows.schema)
                   .join(files, ["source_file", "slot_date"], "left_semi")
                   .groupBy("source_file").agg(F.count(F.lit(1)).alias(count)))

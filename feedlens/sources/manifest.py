@@ -47,9 +47,13 @@ def slot_text(ts: Column | str) -> Column:
     return utc_text(ts, "yyyyMMddHHmmss")
 
 
+def feed_file(slot_ts: Column, table: Column) -> Column:
+    """Name of the feed file of a table and slot."""
+    return F.concat(slot_text(slot_ts), F.lit("."), _suffix_of_table(table))
+
+
 def archive_url(slot_ts: Column, table: Column, base_url: str = DEFAULT_FEED_URL) -> Column:
-    return F.concat(F.lit(base_url), slot_text(slot_ts), F.lit("."), _suffix_of_table(table),
-                    F.lit(".zip"))
+    return F.concat(F.lit(base_url), feed_file(slot_ts, table), F.lit(".zip"))
 
 
 def slot_manifest(spark: SparkSession, first_day: str, last_day: str,
@@ -67,7 +71,7 @@ def slot_manifest(spark: SparkSession, first_day: str, last_day: str,
         F.array(*[F.lit(t) for t in tables])).alias("table_name"))
     return every_table.select(
         "table_name", "slot_ts",
-        F.concat(slot_text("slot_ts"), F.lit("."), _suffix_of_table(table)).alias("file_name"),
+        feed_file(F.col("slot_ts"), table).alias("file_name"),
         archive_url(F.col("slot_ts"), table, base_url).alias("url"),
         utc_date("slot_ts").alias("slot_date"),
     )

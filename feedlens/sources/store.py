@@ -58,6 +58,18 @@ def replace_files(rows: DataFrame, files: DataFrame, path: str, scratch: Scratch
         merged.drop("slot_date").limit(0).write.mode("overwrite").parquet(f"{path}/slot_date={day['slot_date']}")
 
 
+def append_files(rows: DataFrame, files: DataFrame, path: str, scratch: Scratch) -> None:
+    """Like `replace_files`, but add the rows of files that aren't stored yet beside what is there, so that the
+    days' other rows are neither moved nor hidden from readers."""
+    spark = rows.sparkSession
+    days = [x["slot_date"] for x in files.select("slot_date").distinct().collect()]
+    stored = scan(spark, path, schema=rows.schema).where(F.col("slot_date").isin(days)).select("source_file")
+    if stored.join(files, "source_file", "left_semi").isEmpty():
+        rows.hint("rebalance", "slot_date").write.mode("append").partitionBy("slot_date").parquet(path)
+    else:
+        replace_files(rows, files, path, scratch)
+
+
 def scan(spark: SparkSession, path: str, columns: list[str] | None = None,
          days: tuple[str, str] | None = None, schema: T.StructType | None = None) -> DataFrame:
     """Read a stored table: only `columns`, and only the `days` (first, last) asked for.
