@@ -7,8 +7,10 @@ number of columns:
 - counts and null counts: one `agg` over all columns;
 - moments, ranges and correlations: one unpivot to `(column, x)` (or one row per
   column pair) and one grouped aggregate, combined map-side before the shuffle;
-- the value-count table: one unpivot + `groupBy(column, value)`, which feeds distinct
-  counts, top values, extremes, quantiles and uniformity;
+- the value-count table (`column_counts`): one unpivot + `groupBy(column, value)`, which feeds
+  distinct counts, top values, extremes, moments, quantiles, histograms and uniformity. A caller that
+  wants several of these counts once and passes `counts`. Counts of parts of the data add up to
+  those of the whole;
 - histograms and grids: one more pass, with per-column bin bounds broadcast (one row
   per column, so the broadcast is bounded by the number of columns).
 
@@ -20,14 +22,19 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Iterator
+from functools import reduce
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlens.functions.parse import utc_text
-from feedlens.operators.ranks import cumulative_counts, top_k, values_at_positions
+from feedlens.operators.joins import bounded_broadcast
+from feedlens.operators.ranks import cumulative_counts, select_quantiles, top_k, values_at_positions
 from feedlens.session import Scratch, cut_lineage
 
 MAX_BINS = 40
@@ -103,6 +110,26 @@ def numeric_value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     return numeric_values(df, cols).groupBy("column", "x", "whole").agg(F.count(F.lit(1)).alias("freq"))
 
 
+def column_counts(df: DataFrame, cols: list[str], carry: tuple[str, ...] = ()) -> DataFrame:
+    """`(column, value, x, whole, freq)`: rows per non-null value of any columns, after the `carry`
+    columns, which keep parts of the data apart. `x` and `whole` order numbers and times, and are null for others."""
+    def number(c: str) -> list[Column]:
+        if isinstance(_dtype(df, c), (*NUMERIC_TYPES, T.TimestampType)):
+            return [_as_number(df, c) + 0.0, _whole(df, c)]
+        return [F.lit(None).cast("double"), F.lit(None).cast("bigint")]
+
+    texts = {c: F.col(c) + 0.0 if isinstance(_dtype(df, c), T.DoubleType) else
+             F.unix_micros(c) if isinstance(_dtype(df, c), T.TimestampType) else F.col(c) for c in cols}
+    items = F.array(*[F.struct(F.lit(c).alias("column"), texts[c].cast("string").alias("value"), *[
+        x.alias(name) for x, name in zip(number(c), ("x", "whole"))]) for c in cols])
+    values = df.select(*carry, F.inline(items)).filter(F.col("value").isNotNull())
+    return values.groupBy(*carry, "column", "value", "x", "whole").agg(F.count(F.lit(1)).alias("freq"))
+
+
+def _of(counts: DataFrame, cols: list[str]) -> DataFrame:
+    return counts.filter(F.col("column").isin(cols))
+
+
 # ---------------------------------------------------------------- frame level
 
 def frame_info(df: DataFrame) -> DataFrame:
@@ -164,26 +191,21 @@ def column_kinds(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 def overview(df: DataFrame, kinds: DataFrame) -> DataFrame:
     """Rows, columns, missing cells, duplicate rows and column counts per kind.
 
-    One grouped pass: rows are grouped by all columns (nulls equal), and the groups
-    give the row count, the distinct-row count and the null cells (a group's null
-    count is the same for each of its rows).
+    Duplicate rows are the extra copies of `repeated_rows`.
     """
     cols = df.columns
     nulls = sum((F.col(c).isNull().cast("int") for c in cols), F.lit(0))
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).select(
-        "_n", nulls.alias("_nulls"))
+    extra = repeated_rows(df).agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0))).first()[0]
     per_kind = {r["kind"]: r["n"] for r in kinds.groupBy("kind").agg(
         F.count(F.lit(1)).alias("n")).collect()}
-    n_rows = F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint")
-    missing = F.coalesce(F.sum(F.col("_n") * F.col("_nulls")), F.lit(0)).cast("bigint")
-    stats = groups.agg(n_rows.alias("n_rows"), missing.alias("missing_cells"),
-                       F.count(F.lit(1)).alias("n_distinct_rows"))
+    stats = df.agg(F.count(F.lit(1)).alias("n_rows"),
+                   F.coalesce(F.sum(nulls), F.lit(0)).cast("bigint").alias("missing_cells"))
     return stats.select(
         "n_rows", F.lit(len(cols)).alias("n_columns"), "missing_cells",
         F.when(F.col("n_rows") > 0,
                F.col("missing_cells") / (F.col("n_rows") * F.lit(len(cols)))).alias(
             "p_missing_cells"),
-        (F.col("n_rows") - F.col("n_distinct_rows")).alias("n_duplicate_rows"),
+        F.lit(extra).cast("bigint").alias("n_duplicate_rows"),
         *[F.lit(per_kind.get(k, 0)).cast("int").alias(f"n_{k}")
           for k in ("numeric", "categorical", "boolean", "datetime", "url")])
 
@@ -199,13 +221,18 @@ def time_span(df: DataFrame, time_col: str) -> DataFrame:
 
 # ---------------------------------------------------------------- distinct values
 
-def distinct_stats(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+def distinct_stats(df: DataFrame, cols: list[str] | None = None, counts: DataFrame | None = None) -> DataFrame:
     """Per column: non-null count, distinct values and values seen exactly once."""
     cols = cols or df.columns
-    per_col = value_counts(df, cols).groupBy("column").agg(
+    return distinct_of_counts(value_counts(df, cols) if counts is None else counts, _names(df, cols))
+
+
+def distinct_of_counts(counts: DataFrame, names: DataFrame) -> DataFrame:
+    """`distinct_stats` of the columns in `names`."""
+    per_col = counts.groupBy("column").agg(
         F.sum("freq").alias("n"), F.count(F.lit(1)).alias("n_distinct"),
         F.count_if(F.col("freq") == 1).alias("n_unique"))
-    return _names(df, cols).join(per_col, "column", "left").select(
+    return names.join(per_col, "column", "left").select(
         "column",
         F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
         F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"),
@@ -215,17 +242,22 @@ def distinct_stats(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     )
 
 
-def top_values(df: DataFrame, cols: list[str], k: int = 30) -> DataFrame:
+def top_values(df: DataFrame, cols: list[str], k: int = 30, counts: DataFrame | None = None) -> DataFrame:
     """The `k` most common values per column, plus `other` and `missing` totals."""
-    counts = value_counts(df, cols)
-    kept = top_k(counts, ["column"], [F.desc("freq"), F.asc("value")], k,
-                 key=F.hash("value"))
+    counts = value_counts(df, cols) if counts is None else _of(counts, cols)
     totals = df.agg(F.count(F.lit(1)).alias("_rows"), *[
         F.count(F.col(c)).alias(f"_nn{i}") for i, c in enumerate(cols)])
     per_col = totals.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(f"_nn{i}").alias("non_null"),
                  (F.col("_rows") - F.col(f"_nn{i}")).alias("n_missing"))
         for i, c in enumerate(cols)])))
+    return top_of_counts(counts, per_col, k)
+
+
+def top_of_counts(counts: DataFrame, per_col: DataFrame, k: int = 30) -> DataFrame:
+    """`top_values` of the columns in `per_col` (column, non_null, n_missing)."""
+    kept = top_k(counts.select("column", "value", "freq"), ["column"], [F.desc("freq"), F.asc("value")], k,
+                 key=F.hash("value"))
     kept_sum = kept.groupBy("column").agg(F.sum("freq").alias("kept"))
     extra = per_col.join(kept_sum, "column", "left").select(
         "column", F.inline(F.array(
@@ -239,9 +271,12 @@ def top_values(df: DataFrame, cols: list[str], k: int = 30) -> DataFrame:
         F.lit(None).cast("string").alias("value"), F.col("count").cast("bigint")))
 
 
-def extreme_values(df: DataFrame, cols: list[str], k: int = 10) -> DataFrame:
+def extreme_values(df: DataFrame, cols: list[str], k: int = 10, counts: DataFrame | None = None) -> DataFrame:
     """The `k` smallest and `k` largest distinct values per column, with row counts."""
-    counts = numeric_value_counts(df, cols)
+    return extremes_of_counts(numeric_value_counts(df, cols) if counts is None else _of(counts, cols), k)
+
+
+def extremes_of_counts(counts: DataFrame, k: int = 10) -> DataFrame:
     lows = top_k(counts, ["column"], [F.asc("x"), F.asc("whole")], k, key=F.hash("x", "whole")).withColumn(
         "end", F.lit("min"))
     highs = top_k(counts, ["column"], [F.desc("x"), F.desc("whole")], k, key=F.hash("x", "whole")).withColumn(
@@ -253,6 +288,23 @@ def extreme_values(df: DataFrame, cols: list[str], k: int = 10) -> DataFrame:
 
 # ---------------------------------------------------------------- numbers
 
+def moments_of_counts(counts: DataFrame, names: DataFrame) -> DataFrame:
+    """`numeric_summary` of the columns in `names`, from value counts: their means first, then the
+    moments about them."""
+    x, f = F.col("x"), F.col("freq")
+    means = counts.groupBy("column").agg(F.sum(f).alias("n"), (F.sum(x * f) / F.sum(f)).alias("mean"))
+    d = x - F.col("mean")
+    m2, m3, m4 = (F.sum(f * d**k) / F.first("n") for k in (2, 3, 4))
+    stats = counts.join(F.broadcast(means), "column").groupBy("column").agg(
+        F.first("n").alias("n"), F.sum(x * f).alias("sum"), F.first("mean").alias("mean"),
+        F.min(x).alias("min"), F.max(x).alias("max"), m2.alias("m2"), m3.alias("m3"), m4.alias("m4"),
+        *[F.sum(F.when(hit, f)).alias(name) for name, hit in (
+            ("n_zeros", x == 0), ("n_negative", x < 0), ("n_infinite", F.abs(x) == F.lit(math.inf)))])
+    return _summary(names, stats.withColumns({
+        "var": F.col("m2") * F.col("n") / F.nullif(F.col("n") - 1, F.lit(0)), "g1": F.try_divide("m3", F.col("m2")**1.5),
+        "g2": F.try_divide("m4", F.col("m2")**2) - 3}))
+
+
 def numeric_summary(df: DataFrame, cols: list[str]) -> DataFrame:
     """Moments, range, corrected skewness and kurtosis, zeros, negatives, infinities.
 
@@ -266,7 +318,11 @@ def numeric_summary(df: DataFrame, cols: list[str]) -> DataFrame:
         F.var_pop(x).alias("m2"), F.skewness(x).alias("g1"), F.kurtosis(x).alias("g2"),
         F.count_if(x == 0).alias("n_zeros"), F.count_if(x < 0).alias("n_negative"),
         F.count_if(F.abs(x) == F.lit(math.inf)).alias("n_infinite"))
-    out = _names(df, cols).join(stats, "column", "left")
+    return _summary(_names(df, cols), stats)
+
+
+def _summary(names: DataFrame, stats: DataFrame) -> DataFrame:
+    out = names.join(stats, "column", "left")
     n = F.col("n").cast("double")
     spread = (F.col("n") >= 2) & (F.col("m2") > 0)
     var = F.when(F.col("n") >= 2, F.col("var"))
@@ -312,13 +368,24 @@ def _exact_quantiles(counts: DataFrame, ps: list[float]) -> DataFrame:
 
 def quantiles(df: DataFrame, cols: list[str], ps: list[float] = QUANTILES,
               names: list[str] = QUANTILE_NAMES) -> DataFrame:
-    """Exact linear quantiles, IQR and median absolute deviation per column.
+    """Exact linear quantiles, IQR and median absolute deviation per column."""
+    numbers = {c: _as_number(df, c) for c in cols}
+    found = select_quantiles(df, numbers, sorted({*ps, 0.5}))
+    medians = {c: dict(zip(sorted({*ps, 0.5}), q))[0.5] for c, q in found.items()}
+    mads = select_quantiles(df, {c: F.abs(numbers[c] - F.lit(m)) for c, m in medians.items() if m is not None}, [0.5])
+    rows = []
+    for c in cols:
+        q = dict(zip(sorted({*ps, 0.5}), found[c]))
+        rows.append((c, *[q[p] for p in ps], *mads.get(c, [None])))
+    fields = ", ".join(f"{x} double" for x in names)
+    return df.sparkSession.createDataFrame(rows, f"column string, {fields}, mad double").select(
+        "column", *names, (F.col("q75") - F.col("q25")).alias("iqr"), "mad")
 
-    Computed from sorted-position lookups on the value-count table, so no task holds a
-    column's values; MAD is a second pass on `|x - median|`.
-    """
-    # The value-count table is read four times below; cut its lineage once.
-    counts = cut_lineage(numeric_value_counts(df, cols))
+
+def quantiles_of_counts(counts: DataFrame, columns: DataFrame, ps: list[float] = QUANTILES,
+                        names: list[str] = QUANTILE_NAMES) -> DataFrame:
+    """`quantiles` of the columns in `columns`, from stored value counts: looked up by position, so no task
+    holds a column's values. The deviations from the median are a second pass."""
     q = cut_lineage(_exact_quantiles(counts, ps))
     wide = q.groupBy("column").pivot("p", ps).agg(F.first("q"))
     for p, name in zip(ps, names):
@@ -328,7 +395,7 @@ def quantiles(df: DataFrame, cols: list[str], ps: list[float] = QUANTILES,
                   .groupBy("column", F.abs(F.col("x") - F.col("med")).alias("x"))
                   .agg(F.sum("freq").alias("freq")))
     mad = _exact_quantiles(deviations, [0.5]).select("column", F.col("q").alias("mad"))
-    return _names(df, cols).join(wide, "column", "left").join(mad, "column", "left").select(
+    return columns.join(wide, "column", "left").join(mad, "column", "left").select(
         "column", *[F.col(n).cast("double").alias(n) for n in names],
         (F.col("q75") - F.col("q25")).alias("iqr"), F.col("mad").cast("double"))
 
@@ -355,8 +422,13 @@ def distinct_approx(df: DataFrame, cols: list[str], rsd: float = 0.01) -> DataFr
 
 # ---------------------------------------------------------------- histograms
 
+def _finite(x: Column) -> Column:
+    return ~F.isnan(x) & (F.abs(x) != F.lit(math.inf))
+
+
 def bin_stats(long: DataFrame, max_bins: int = MAX_BINS) -> DataFrame:
-    """Per column of a `(column, x)` table: min, max and the number of bins `k`."""
+    """Per column of a `(column, x)` table: min, max and the number of bins `k`, over finite values."""
+    long = long.select("column", "x").filter(_finite(F.col("x")))
     stats = long.groupBy("column").agg(F.min("x").alias("lo"), F.max("x").alias("hi"),
                                        F.approx_count_distinct("x").alias("about"))
     # The estimate is off by a few percent, so well above `max_bins` the count needn't be exact.
@@ -379,12 +451,16 @@ def bin_of(x: Column, lo: Column, hi: Column, k: Column, w: Column) -> Column:
 
 
 def histogram(long: DataFrame, max_bins: int = MAX_BINS) -> DataFrame:
-    """Equal-width histogram of each column of a `(column, x)` table, empty bins included."""
+    """Equal-width histogram of each column of a `(column, x)` table, empty bins included.
+
+    Rows count as often as a column `freq` says, if there is one. Infinite values and NaN have no bin.
+    """
+    long = (long if "freq" in long.columns else long.withColumn("freq", F.lit(1))).filter(_finite(F.col("x")))
     stats = bin_stats(long, max_bins)
     counts = (long.join(F.broadcast(stats), "column")
-              .select("column", bin_of(F.col("x"), F.col("lo"), F.col("hi"), F.col("k"),
-                                       F.col("w")).alias("bin"))
-              .groupBy("column", "bin").agg(F.count(F.lit(1)).alias("count")))
+              .select("column", "freq", bin_of(F.col("x"), F.col("lo"), F.col("hi"), F.col("k"),
+                                               F.col("w")).alias("bin"))
+              .groupBy("column", "bin").agg(F.sum("freq").alias("count")))
     bins = stats.select("column", "lo", "hi", "w",
                         F.explode(F.sequence(F.lit(1), F.col("k"))).alias("bin"))
     single = F.col("hi") == F.col("lo")
@@ -397,8 +473,9 @@ def histogram(long: DataFrame, max_bins: int = MAX_BINS) -> DataFrame:
         F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
 
 
-def numeric_histogram(df: DataFrame, cols: list[str], max_bins: int = MAX_BINS) -> DataFrame:
-    return histogram(numeric_long(df, cols), max_bins)
+def numeric_histogram(df: DataFrame, cols: list[str], max_bins: int = MAX_BINS,
+                      counts: DataFrame | None = None) -> DataFrame:
+    return histogram(numeric_long(df, cols) if counts is None else _of(counts, cols), max_bins)
 
 
 def frequency_histogram(counts: DataFrame, k: int = 50, max_bins: int = MAX_BINS) -> DataFrame:
@@ -458,11 +535,11 @@ def url_parts(url: Column) -> Column:
     ), lambda x: x.isNotNull())
 
 
-def url_top_parts(df: DataFrame, cols: list[str], k: int = 30) -> DataFrame:
+def url_top_parts(df: DataFrame, cols: list[str], k: int = 30, counts: DataFrame | None = None) -> DataFrame:
     """Most frequent values of each URL part, per column; non-URL values are skipped."""
-    long = text_values(df, cols).filter(F.col("value").rlike(URL_RE))
-    parts = long.select("column", F.inline(url_parts(F.col("value"))))
-    counts = parts.groupBy("column", "part", "value").agg(F.count(F.lit(1)).alias("count"))
+    values = text_values(df, cols).withColumn("freq", F.lit(1)) if counts is None else _of(counts, cols)
+    parts = values.filter(F.col("value").rlike(URL_RE)).select("column", "freq", F.inline(url_parts(F.col("value"))))
+    counts = parts.groupBy("column", "part", "value").agg(F.sum("freq").alias("count"))
     return top_k(counts, ["column", "part"], [F.desc("count"), F.asc("value")], k,
                  key=F.hash("value")).select(
         "column", "part", F.col("rank").cast("int"), "value", "count")
@@ -515,7 +592,7 @@ def _chi2_p(chi: pd.Series, k: pd.Series) -> pd.Series:
 
 
 def uniformity(df: DataFrame, cols: list[str] | None = None, threshold: float = 0.999,
-               max_bins: int = MAX_BINS) -> DataFrame:
+               max_bins: int = MAX_BINS, counts: DataFrame | None = None) -> DataFrame:
     """Chi-squared test of each column against equal cell frequencies.
 
     Text and boolean columns use their distinct values as cells; numbers and times use
@@ -527,14 +604,17 @@ def uniformity(df: DataFrame, cols: list[str] | None = None, threshold: float =
     numeric = [c for c in cols if c not in categorical]
     cells = []
     if categorical:
-        cells.append(value_counts(df, categorical).select("column", F.col("freq").alias("f")))
+        values = value_counts(df, categorical) if counts is None else _of(counts, categorical)
+        cells.append(values.select("column", F.col("freq").alias("f")))
     if numeric:
-        cells.append(numeric_histogram(df, numeric, max_bins).select(
+        cells.append(numeric_histogram(df, numeric, max_bins, counts).select(
             "column", F.col("count").alias("f")))
-    all_cells = cells[0]
-    for extra in cells[1:]:
-        all_cells = all_cells.unionByName(extra)
-    sums = all_cells.groupBy("column").agg(
+    return uniformity_of_cells(reduce(DataFrame.unionByName, cells), threshold)
+
+
+def uniformity_of_cells(cells: DataFrame, threshold: float = 0.999) -> DataFrame:
+    """`uniformity` of columns from their cells' frequencies, `(column, f)`."""
+    sums = cells.groupBy("column").agg(
         F.count(F.lit(1)).alias("k"), F.sum("f").alias("n"),
         F.sum(F.col("f").cast("double") * F.col("f")).alias("ff"))
     # sum (f - n/k)^2 / (n/k) = k * sum(f^2) / n - n
@@ -547,63 +627,99 @@ def uniformity(df: DataFrame, cols: list[str] | None = None, threshold: float =
 
 # ---------------------------------------------------------------- correlations
 
+def _co_moments(shifts: list[float]):
+    """Batches of numeric columns to sums for every pair of them, over the rows that have both:
+    `(a, b, n, sx, sxx, sxy, odd)`, with x of column `a` less its shift."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        k = len(shifts)
+        sums = np.zeros((5, k, k))
+        for batch in batches:
+            there = np.array([x.is_valid().to_numpy(zero_copy_only=False) for x in batch.columns], dtype=np.float64)
+            x = np.array([x.to_numpy(zero_copy_only=False) for x in batch.columns]) - np.array(shifts)[:, None]
+            odd = (~np.isfinite(x)) & (there > 0)
+            x = np.where(np.isfinite(x), x, 0)
+            sums += [there @ there.T, x @ there.T, (x * x) @ there.T, x @ x.T, odd @ there.T]
+        a, b = np.divmod(np.arange(k * k), k)
+        yield pa.RecordBatch.from_arrays([pa.array(y) for y in (a, b, *sums.reshape(5, -1))], ["a", "b", "n", "sx", "sxx", "sxy", "odd"])
+    return run
+
+
+#: Spread below this share of the squares counts as rounding: the column is constant on the pair's rows.
+ROUNDING = 1e-13
+
+
 def pearson(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of every pair over rows where both are present.
 
-    Each row is unpivoted into one `(column_a, column_b, x, y)` row per pair and the
-    co-moments are aggregated per pair; partial aggregation keeps one row per pair and
-    map task before the shuffle.
+    Each task adds up the products of its columns as matrices, with masks for missing values, and
+    returns one row of sums per pair. Values are taken from a middle value of their column, so that large numbers that
+    lie close together keep their digits. The result is NaN if a row of the pair has NaN or an infinite value, and null if a
+    column is constant.
     """
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
+    spark = df.sparkSession
+    pairs = list(itertools.combinations(range(len(cols)), 2))
     if not pairs:
-        return df.sparkSession.createDataFrame(
-            [], "column_a string, column_b string, n bigint, pearson double")
-    items = F.array(*[F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                               F.col(a).cast("double").alias("x"),
-                               F.col(b).cast("double").alias("y")) for a, b in pairs])
-    sums = df.select(F.inline(items)).groupBy("column_a", "column_b").agg(
-        F.regr_count("y", "x").alias("n"), F.regr_sxy("y", "x").alias("sxy"),
-        F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
-    names = df.sparkSession.createDataFrame(pairs, "column_a string, column_b string")
-    return names.join(sums, ["column_a", "column_b"], "left").select(
-        "column_a", "column_b", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
-        F.when((F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
-               F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))).alias("pearson"))
-
-
-def _average_ranks(pairs: DataFrame, column: str) -> DataFrame:
-    """Ranks of one column's values; tied values share the average of their 1-based ranks."""
-    counts = pairs.groupBy(column).agg(F.sum("freq").alias("freq")).withColumn("column", F.lit(column))
-    return cumulative_counts(counts, "column", column, "freq").select(
-        column, (F.col("before") + (F.col("freq") + 1) / 2.0).alias(f"rank_{column}"))
+        return spark.createDataFrame([], "column_a string, column_b string, n bigint, pearson double")
+    numbers = df.select(*[F.col(c).cast("double").alias(f"x{k}") for k, c in enumerate(cols)])
+    middle = numbers.agg(*[F.percentile_approx(x, 0.5, 100).alias(x) for x in numbers.columns]).first()
+    shifts = [x if x is not None and math.isfinite(x) else 0.0 for x in middle]
+    sums = {(x["a"], x["b"]): x for x in numbers.mapInArrow(
+        _co_moments(shifts), "a long, b long, n double, sx double, sxx double, sxy double, odd double").groupBy("a", "b").agg(
+        *[F.sum(x).alias(x) for x in ("n", "sx", "sxx", "sxy", "odd")]).collect()}
+    rows = []
+    for a, b in pairs:
+        x, y = sums.get((a, b)), sums.get((b, a))
+        n, r = (int(x["n"]), None) if x else (0, None)
+        if n >= 2:
+            xx, yy = (z["sxx"] - z["sx"] ** 2 / n for z in (x, y))
+            if x["odd"] or y["odd"]:
+                r = math.nan
+            elif xx > ROUNDING * x["sxx"] and yy > ROUNDING * y["sxx"]:
+                r = (x["sxy"] - x["sx"] * y["sx"] / n) / math.sqrt(xx * yy)
+        rows.append((cols[a], cols[b], n, r))
+    return spark.createDataFrame(rows, "column_a string, column_b string, n bigint, pearson double")
 
 
 def spearman(df: DataFrame, cols: list[str]) -> DataFrame:
     """Spearman correlation per pair: Pearson of average ranks over complete rows.
 
-    Rows are first combined to distinct value pairs with their count, so a value that many
-    rows share joins its rank once per pair. The mean of the ranks is known beforehand.
+    Rows are first combined to distinct value pairs with their count, so a value that many rows share joins its
+    rank once per pair. All pairs are ranked and joined together. The mean of the ranks is known beforehand.
     """
-    out = []
-    with Scratch(df.sparkSession, "spearman") as scratch:
-        for a, b in itertools.combinations(cols, 2):
-            pairs = scratch.table(df.select(F.col(a).alias("a"), F.col(b).alias("b")).dropna()
-                                  .groupBy("a", "b").agg(F.count(F.lit(1)).alias("freq")))
-            n = pairs.agg(F.sum("freq")).first()[0] or 0
-            ranked = pairs.join(_average_ranks(pairs, "a"), "a").join(_average_ranks(pairs, "b"), "b")
-            x, y = (F.col(f"rank_{c}") - (n + 1) / 2 for c in ("a", "b"))
-            sxy, sxx, syy = ranked.agg(*[F.sum(F.col("freq") * u * v)
-                                         for u, v in ((x, y), (x, x), (y, y))]).first()
-            out.append((a, b, n, sxy / math.sqrt(sxx * syy) if n >= 2 and sxx and syy else None))
-    return df.sparkSession.createDataFrame(
-        out, "column_a string, column_b string, n bigint, spearman double")
+    spark, pairs = df.sparkSession, list(itertools.combinations(cols, 2))
+    if not pairs:
+        return spark.createDataFrame([], "column_a string, column_b string, n bigint, spearman double")
+
+    def value(c: str, other: str) -> Column:
+        return F.when(F.col(other).isNotNull() & F.col(c).isNotNull(),
+                      F.struct((_as_number(df, c) + 0.0).alias("x"), _whole(df, c).alias("whole")))
+
+    both = F.array(*[F.struct(F.lit(k).alias("pair"), value(a, b).alias("a"), value(b, a).alias("b")) for k, (a, b) in enumerate(pairs)])
+    with Scratch(spark, "spearman") as scratch:
+        values = scratch.table(df.select(F.inline(both)).where("a IS NOT NULL").groupBy("pair", "a", "b").agg(F.count(F.lit(1)).alias("freq")))
+        sides = values.select("freq", F.inline(F.array(*[
+            F.struct((F.col("pair") * 2 + k).alias("side"), F.col(f"{c}.x").alias("x"), F.col(f"{c}.whole").alias("whole"))
+            for k, c in enumerate("ab")]))).groupBy("side", "x", "whole").agg(F.sum("freq").alias("freq"))
+        ranks = cumulative_counts(sides, "side", "x", "freq", ties=["whole"]).select(
+            "side", F.struct("x", "whole").alias("value"), (F.col("before") + (F.col("freq") + 1) / 2.0).alias("rank"))
+        ranks = scratch.table(ranks)
+        ranked = values.join(F.broadcast(values.groupBy("pair").agg(F.sum("freq").alias("n"))), "pair")
+        for k, c in enumerate("ab"):
+            mine = ranks.where(F.col("side") % 2 == k).select(F.floor(F.col("side") / 2).alias("pair"), F.col("value").alias(c), F.col("rank").alias(f"rank_{c}"))
+            ranked = ranked.join(mine, ["pair", c])
+        x, y = (F.col(f"rank_{c}") - (F.col("n") + 1) / 2 for c in "ab")
+        sums = {r["pair"]: r for r in ranked.groupBy("pair").agg(F.first("n").alias("n"), *[
+            F.sum(F.col("freq") * u * v).alias(name) for name, u, v in (("xy", x, y), ("xx", x, x), ("yy", y, y))]).collect()}
+    rows = [(a, b, r["n"] if r else 0, r["xy"] / math.sqrt(r["xx"] * r["yy"]) if r and r["xx"] and r["yy"] else None)
+            for k, (a, b) in enumerate(pairs) for r in [sums.get(k)]]
+    return spark.createDataFrame(rows, "column_a string, column_b string, n bigint, spearman double")
 
 
 def interactions(df: DataFrame, targets: list[str], cols: list[str],
                  max_bins: int = MAX_BINS) -> DataFrame:
     """Joint bin counts of each target against each other column (non-empty cells).
 
-    Bins follow the histogram rule per column; all pairs are binned in one pass and
+    Bins follow the histogram rule per column, without infinite values and NaN; all pairs are binned in one pass and
     counted with one partial-then-final aggregate.
     """
     every = list(dict.fromkeys(targets + cols))
@@ -612,7 +728,7 @@ def interactions(df: DataFrame, targets: list[str], cols: list[str],
     bin_cols = []
     for c in every:
         b = bounds.get(c)
-        x = _as_number(df, c)
+        x = F.when(_finite(_as_number(df, c)), _as_number(df, c))
         bin_cols.append((F.lit(None).cast("int") if b is None else bin_of(
             x, F.lit(b["lo"]), F.lit(b["hi"]), F.lit(b["k"]), F.lit(b["w"]))).alias(f"_b_{c}"))
     binned = df.select(*bin_cols)
@@ -628,11 +744,23 @@ def interactions(df: DataFrame, targets: list[str], cols: list[str],
 
 # ---------------------------------------------------------------- rows
 
+def repeated_rows(df: DataFrame) -> DataFrame:
+    """Each row that occurs more than once (nulls equal to nulls), with its `count`.
+
+    Rows are told apart by two 64-bit hashes; only those whose hashes repeat are moved and compared in full.
+    """
+    values = [F.col(c) + 0.0 if isinstance(_dtype(df, c), (T.DoubleType, T.FloatType)) else F.col(c) for c in df.columns]
+    gaps = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in df.columns])
+    marked = df.withColumns({"_mark": F.xxhash64(*values, gaps), "_sign": F.xxhash64(F.lit(1), gaps, *values)})
+    again = marked.groupBy("_mark", "_sign").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+    return (marked.join(bounded_broadcast(again), ["_mark", "_sign"], "left_semi")
+            .groupBy(*df.columns).agg(F.count(F.lit(1)).alias("count")).where(F.col("count") > 1))
+
+
 def duplicates(df: DataFrame, order: list[Column], k: int = 10) -> DataFrame:
     """The `k` most repeated rows (nulls equal to nulls) and the total extra copies."""
     cols = df.columns
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("count")).filter(
-        F.col("count") > 1)
+    groups = repeated_rows(df)
     extra = groups.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0))).first()[0]
     top = groups.orderBy(F.desc("count"), *order).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(

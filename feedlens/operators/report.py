@@ -2,7 +2,9 @@
 
 A profile is a dict from family name to a small DataFrame. The view is written once
 as a Parquet table under the shared checkpoint folder, so the families rescan that copy,
-reading only the columns each needs, instead of re-running the cleaning.
+reading only the columns each needs, instead of re-running the cleaning. Its values are counted
+once too: distinct, frequent and extreme values, histograms, URL parts and uniformity all come from the
+stored counts.
 """
 
 from __future__ import annotations
@@ -87,19 +89,20 @@ def profile_view(df: DataFrame, settings: ProfileSettings) -> dict[str, DataFram
     bools = [c for c in cols if kind_of[c] == "boolean"]
     texts = [c for c in cols if kind_of[c] in ("categorical", "url")]
     urls = [c for c in cols if kind_of[c] == "url"]
+    counts = stage_table(P.column_counts(data, cols), "value-counts")
 
     out: dict[str, DataFrame] = {
         "overview": P.overview(data, kinds),
         "column_kinds": kinds,
         "frame_info": P.frame_info(data),
         "missing": P.missing(data),
-        "distinct": P.distinct_stats(data),
+        "distinct": P.distinct_stats(data, counts=counts),
     }
     if numeric:
         out["numeric"] = P.numeric_summary(data, numeric)
         out["quantiles"] = P.quantiles(data, numeric)
-        out["histogram"] = P.numeric_histogram(data, numeric, settings.max_bins)
-        out["extreme_values"] = P.extreme_values(data, numeric, settings.extremes)
+        out["histogram"] = P.numeric_histogram(data, numeric, settings.max_bins, counts)
+        out["extreme_values"] = P.extreme_values(data, numeric, settings.extremes, counts)
     if len(numeric) >= 2:
         out["pearson"] = P.pearson(data, numeric)
         if settings.spearman:
@@ -109,11 +112,11 @@ def profile_view(df: DataFrame, settings: ProfileSettings) -> dict[str, DataFram
     if bools:
         out["boolean"] = P.boolean_counts(data, bools)
     if texts:
-        out["top_values"] = P.top_values(data, texts, settings.top_values)
+        out["top_values"] = P.top_values(data, texts, settings.top_values, counts)
         out["frequency_histogram"] = P.frequency_histogram(
-            P.value_counts(data, texts), settings.frequency_top, settings.max_bins)
+            counts.filter(F.col("column").isin(texts)), settings.frequency_top, settings.max_bins)
     if urls:
-        out["url"] = P.url_top_parts(data, urls, settings.top_values)
+        out["url"] = P.url_top_parts(data, urls, settings.top_values, counts)
     targets = [t for t in settings.targets if t in numeric + times]
     if targets:
         out["interactions"] = P.interactions(data, targets, numeric + times, settings.max_bins)
@@ -121,7 +124,7 @@ def profile_view(df: DataFrame, settings: ProfileSettings) -> dict[str, DataFram
         tested = cols if settings.uniformity_categories else numeric + times
         if tested:
             out["uniformity"] = P.uniformity(data, tested, settings.uniform_threshold,
-                                             settings.max_bins)
+                                             settings.max_bins, counts)
     first = [F.col(c).asc_nulls_first() for c in cols]
     out["duplicates"] = P.duplicates(data, first, settings.duplicates)
     if order:
@@ -136,13 +139,14 @@ def view_alerts(df: DataFrame, settings: ProfileSettings) -> DataFrame:
     view = stage_table(df, "profile-view")
     kinds = P.column_kinds(view)
     numeric = P.numeric_columns(view)
+    counts = stage_table(P.column_counts(view, view.columns), "value-counts")
     out = {"overview": P.overview(view, kinds), "column_kinds": kinds, "missing": P.missing(view),
-           "distinct": P.distinct_stats(view), "numeric": P.numeric_summary(view, numeric),
+           "distinct": P.distinct_stats(view, counts=counts), "numeric": P.numeric_summary(view, numeric),
            "pearson": P.pearson(view, numeric)}
     tested = [c for c in view.columns if settings.uniformity_categories or not isinstance(
         view.schema[c].dataType, (T.StringType, T.BooleanType))]
     if settings.uniformity:
-        out["uniformity"] = P.uniformity(view, tested, settings.uniform_threshold, settings.max_bins)
+        out["uniformity"] = P.uniformity(view, tested, settings.uniform_threshold, settings.max_bins, counts)
     return _with_alerts(out, settings)["alerts"]
 
 

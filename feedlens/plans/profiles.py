@@ -32,12 +32,24 @@ def staged(df: DataFrame) -> DataFrame:
     return stage_table(df, "profile-view")
 
 
+def cleaned_events(spark: SparkSession, root: str) -> DataFrame:
+    return V.events_view(feed.ingest_events(spark, root))
+
+
+def cleaned_mentions(spark: SparkSession, root: str) -> DataFrame:
+    return V.mentions_view(feed.ingest_mentions(spark, root))
+
+
+# The main views as they are cleaned, for statistics that read a few columns once.
+CLEANED_VIEWS = {"events": cleaned_events, "mentions": cleaned_mentions, "gkg_main": feed.gkg_main_view}
+
+
 def events_view(spark: SparkSession, root: str) -> DataFrame:
-    return staged(V.events_view(feed.ingest_events(spark, root)))
+    return staged(cleaned_events(spark, root))
 
 
 def mentions_view(spark: SparkSession, root: str) -> DataFrame:
-    return staged(V.mentions_view(feed.ingest_mentions(spark, root)))
+    return staged(cleaned_mentions(spark, root))
 
 
 def gkg_main(spark: SparkSession, root: str) -> DataFrame:
@@ -57,12 +69,12 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def time_span(spark: SparkSession, root: str) -> DataFrame:
     return _union([
-        P.time_span(MAIN_VIEWS[view](spark, root), col).select(F.lit(view).alias("view"), "*")
+        P.time_span(CLEANED_VIEWS[view](spark, root), col).select(F.lit(view).alias("view"), "*")
         for view, col in VIEW_TIME.items()])
 
 
 def frame_info(spark: SparkSession, root: str) -> DataFrame:
-    return P.frame_info(mentions_view(spark, root))
+    return P.frame_info(cleaned_mentions(spark, root))
 
 
 def profile_column_kinds(spark: SparkSession, root: str) -> DataFrame:
@@ -79,7 +91,7 @@ def profile_overview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_missing(spark: SparkSession, root: str) -> DataFrame:
-    return P.missing(events_view(spark, root))
+    return P.missing(cleaned_events(spark, root))
 
 
 def profile_distinct(spark: SparkSession, root: str) -> DataFrame:
@@ -111,8 +123,8 @@ def profile_datetime(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_boolean(spark: SparkSession, root: str) -> DataFrame:
-    events = P.boolean_counts(events_view(spark, root), ["IsRootEvent"])
-    mentions = P.boolean_counts(mentions_view(spark, root), ["InRawText"])
+    events = P.boolean_counts(cleaned_events(spark, root), ["IsRootEvent"])
+    mentions = P.boolean_counts(cleaned_mentions(spark, root), ["InRawText"])
     return (events.select(F.lit("events").alias("view"), "*")
             .unionByName(mentions.select(F.lit("mentions").alias("view"), "*")))
 

@@ -1,35 +1,38 @@
-"""Profiles of completed windows of N slots, kept current as files arrive.
-
-After each micro-batch of the live ingest, a window of `window_slots` slots is
-profiled when it is complete — every slot has arrived, or a later slot has passed
-the window's end by `grace_slots` — and it has not been profiled yet or this batch
-added files to it (late files re-profile their window).
-
-A window profile is a per-column summary of each view of the table (events; mentions;
-annotation main and its five exploded views): rows, non-null and missing counts,
-approximate distinct values, and min, max, mean and standard deviation of numbers
-and times. All windows due in a batch are summarised in one grouped pass, written
-under `window_profiles/view=<v>/window_start=<t>` with dynamic partition overwrite,
-so a re-profiled window replaces its old rows.
+"""Profiles of completed windows of N slots of all feeds, kept current as files arrive.
+
+One stream reads the landed files of all feeds, so there is one clock: the latest slot of any feed. Each micro-batch is
+cleaned and stored by the live ingest. Then the values of every view of the new files are counted, per file. A window
+is complete when each feed has all its slots, or when the clock has passed the window's end by `grace_slots`; a
+complete window is profiled once, and again by every batch that brings a late or longer file for it.
+
+A window's profile is made from the stored counts of its files, added up, without reading records again. It has the
+statistics of the batch profiles of the same records: `summary` (missing and distinct values, moments and quantiles),
+`top_values`, `frequency_histogram`, `extreme_values`, `histogram` and `uniformity`, for all views of the feeds. All windows due
+in a batch are profiled together.
+
+Under the live folder: `<table>/value_counts` and `<table>/view_rows` by batch, `profiled_windows` by batch, and
+`window_profiles/<statistics>` by window, which a later profile replaces.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
+from feedlens import schemas as S
+from feedlens.operators import profile as P
 from feedlens.operators import views as V
+from feedlens.session import Scratch
 from feedlens.sources.manifest import SLOT_SECONDS, slot_text
-from feedlens.streaming.ingest import live_table
+from feedlens.streaming.ingest import live_table, store_batch
 
-SUMMARY_SCHEMA = ("view string, window_start timestamp, column string, n_rows bigint, "
-                  "n bigint, n_missing bigint, approx_distinct bigint, min double, "
-                  "max double, mean double, stddev double, batch_id bigint")
+STATISTICS = ("summary", "top_values", "frequency_histogram", "extreme_values", "histogram", "uniformity")
+FILE = ("source_file", "slot_ts")
+DONE = "window_start timestamp, batch long"
 
 
 def _window_start(ts: Column, window_slots: int) -> Column:
@@ -38,8 +41,7 @@ def _window_start(ts: Column, window_slots: int) -> Column:
     return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(size)))
 
 
-def table_views(table: str, records: DataFrame,
-                carry: tuple[str, ...] = ()) -> dict[str, DataFrame]:
+def table_views(table: str, records: DataFrame, carry: tuple[str, ...] = ()) -> dict[str, DataFrame]:
     """The profiled views of one feed table's live records, keeping `carry` columns."""
     if table == "events":
         return {"events": V.events_view(records, carry)}
@@ -51,104 +53,125 @@ def table_views(table: str, records: DataFrame,
     return out
 
 
-def window_summary(df: DataFrame, view: str) -> DataFrame:
-    """Per window and column summary of a view that carries `window_start`."""
-    cols = [c for c in df.columns if c != "window_start"]
-
-    def number(c: str) -> Column:
-        dt = df.schema[c].dataType
-        if isinstance(dt, T.TimestampType):
-            return F.unix_seconds(F.col(c)).cast("double")
-        if isinstance(dt, (T.NumericType,)):
-            return F.col(c).cast("double")
-        return F.lit(None).cast("double")
-
-    long = df.select("window_start", F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("text"),
-                 number(c).alias("x")) for c in cols])))
-    return long.groupBy("window_start", "column").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count("text").alias("n"),
-        (F.count(F.lit(1)) - F.count("text")).alias("n_missing"),
-        F.approx_count_distinct("text", 0.05).alias("approx_distinct"),
-        F.min("x").alias("min"), F.max("x").alias("max"), F.avg("x").alias("mean"),
-        F.stddev_samp("x").alias("stddev"),
-    ).withColumn("view", F.lit(view))
-
-
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def count_batch(spark: SparkSession, table: str, batch_id: int, live_root: str) -> None:
+    """Count the rows and values of every view, for each file that a batch stored."""
+    base, folder = f"{live_root}/{table}", f"batch={batch_id}"
+    records = live_table(spark, live_root, table).where(F.col("batch") == batch_id)
+    views = table_views(table, records, FILE)
+    counts = [P.column_counts(df, [c for c in df.columns if c not in FILE], FILE).withColumn("view", F.lit(view))
+              for view, df in views.items()]
+    rows = [df.groupBy(*FILE).agg(F.count(F.lit(1)).alias("n_rows")).withColumn("view", F.lit(view)) for view, df in views.items()]
+    reduce(DataFrame.unionByName, counts).write.mode("overwrite").parquet(f"{base}/value_counts/{folder}")
+    reduce(DataFrame.unionByName, rows).write.mode("overwrite").parquet(f"{base}/view_rows/{folder}")
 
 
-def due_windows(spark: SparkSession, table_root: str, batch_id: int, window_slots: int,
+def due_windows(spark: SparkSession, live_root: str, tables: list[str], batch_id: int, window_slots: int,
                 grace_slots: int) -> list:
-    """Window starts to profile after `batch_id` (a short list: the windows due now)."""
-    ledger = _read(spark, f"{table_root}/files")
-    if ledger is None:
-        return []
-    slots = ledger.filter(F.col("accepted") > 0).select(
-        "slot_ts", "batch", _window_start(F.col("slot_ts"), window_slots).alias("w"))
-    latest = slots.agg(F.max("slot_ts")).first()[0]
-    if latest is None:
-        return []
-    end = F.col("w") + F.make_dt_interval(secs=F.lit(window_slots * SLOT_SECONDS))
-    grace = F.make_dt_interval(secs=F.lit(grace_slots * SLOT_SECONDS))
-    windows = slots.groupBy("w").agg(
-        F.countDistinct("slot_ts").alias("n_slots"),
-        F.max((F.col("batch") == batch_id).cast("int")).alias("touched"))
-    complete = windows.filter(
-        (F.col("n_slots") >= window_slots) | (F.lit(latest).cast("timestamp") >= end + grace))
-    done = _read(spark, f"{table_root}/profiled_windows")
-    if done is not None:
-        complete = complete.join(done.filter(F.col("batch_id") < batch_id)
-                                 .select(F.col("window_start").alias("w")).distinct()
-                                 .withColumn("seen", F.lit(1)), "w", "left")
-    else:
-        complete = complete.withColumn("seen", F.lit(None))
-    due = complete.filter((F.col("touched") == 1) | F.col("seen").isNull()).select("w")
-    return [r["w"] for r in due.collect()]
-
-
-def profile_due_windows(spark: SparkSession, table: str, live_root: str, batch_id: int,
-                        window_slots: int, grace_slots: int) -> None:
-    """Profile the windows of `table` that are due after `batch_id`."""
-    table_root = f"{live_root}/{table}"
-    due = due_windows(spark, table_root, batch_id, window_slots, grace_slots)
-    if not due:
-        return
-    wanted = spark.createDataFrame([(w,) for w in due], "window_start timestamp")
-    # A day of margin on each side: only partition pruning, the window join is exact.
-    first_day = min(due).date() - timedelta(days=1)
-    last_day = (max(due) + timedelta(seconds=window_slots * SLOT_SECONDS)).date() + timedelta(days=1)
-    records = (live_table(spark, live_root, table)
-               .filter(F.col("slot_date").between(F.lit(first_day), F.lit(last_day)))
-               .withColumn("window_start", _window_start(F.col("slot_ts"), window_slots))
-               .join(F.broadcast(wanted), "window_start", "left_semi"))
-    summaries = [window_summary(df, view)
-                 for view, df in table_views(table, records, ("window_start",)).items()]
-    out = reduce(lambda a, b: a.unionByName(b), summaries).withColumn(
-        "batch_id", F.lit(batch_id).cast("bigint"))
-    # Folders are named by UTC text: local times repeat when clocks go back.
-    (out.withColumn("window", F.concat(F.lit("w"), slot_text("window_start")))
-     .repartition("view", "window").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("view", "window")
-     .parquet(f"{table_root}/window_profiles"))
-    (wanted.withColumn("batch_id", F.lit(batch_id).cast("bigint")).coalesce(1)
-     .write.mode("overwrite").parquet(f"{table_root}/profiled_windows/batch={batch_id}"))
-
-
-def read_window_profiles(spark: SparkSession, live_root: str, tables) -> DataFrame:
-    parts = [_read(spark, f"{live_root}/{t}/window_profiles") for t in tables]
-    parts = [p.drop("window") for p in parts if p is not None]
-    if not parts:
-        return spark.createDataFrame([], SUMMARY_SCHEMA)
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-
-
-def window_profiler(window_slots: int, grace_slots: int):
-    """An `after_batch` hook for `run_live_ingest` that profiles due windows."""
-    def hook(spark: SparkSession, table: str, batch_id: int, live_root: str) -> None:
-        profile_due_windows(spark, table, live_root, batch_id, window_slots, grace_slots)
-    return hook
+    """Starts of the windows to profile after a batch (a short list)."""
+    files = reduce(DataFrame.unionByName, (live_table(spark, live_root, x, "files").select("source_file", "slot_ts", "batch")
+                                           for x in tables))
+    windows = files.groupBy(_window_start(F.col("slot_ts"), window_slots).alias("window_start")).agg(
+        F.count_distinct("source_file").alias("files"), F.max("batch").alias("batch"), F.max("slot_ts").alias("latest"))
+    clock = windows.agg(F.max("latest")).first()[0]
+    end = F.col("window_start") + F.make_dt_interval(secs=F.lit((window_slots + grace_slots) * SLOT_SECONDS))
+    complete = windows.where((F.col("files") >= len(tables) * window_slots) | (F.lit(clock).cast("timestamp") >= end))
+    done = spark.read.schema(DONE).parquet(f"{live_root}/profiled_windows") if batch_id else spark.createDataFrame([], DONE)
+    seen = done.where(F.col("batch") < batch_id).select("window_start").distinct().withColumn("seen", F.lit(True))
+    due = complete.join(seen, "window_start", "left").where((F.col("batch") == batch_id) | F.col("seen").isNull())
+    return [x["window_start"] for x in due.collect()]
+
+
+def _columns(spark: SparkSession, live_root: str, tables: list[str]) -> DataFrame:
+    """(view, name, position, column_kind) of the columns of all views: `number`, `time` or `text`."""
+    rows = []
+    for table in tables:
+        for view, df in table_views(table, live_table(spark, live_root, table)).items():
+            for k, field in enumerate(df.schema):
+                kind = ("number" if isinstance(field.dataType, P.NUMERIC_TYPES) else
+                        "time" if isinstance(field.dataType, T.TimestampType) else "text")
+                rows.append((view, field.name, k + 1, kind))
+    return spark.createDataFrame(rows, "view string, name string, position int, column_kind string")
+
+
+def profile_windows(spark: SparkSession, live_root: str, tables: list[str], windows: list, window_slots: int) -> None:
+    """Profile windows from the counts of their files, and store the results in place of earlier ones."""
+    start = _window_start(F.col("slot_ts"), window_slots)
+    # Statistics are computed per `column`, which here stands for a column of a view in a window.
+    key = F.concat_ws("/", slot_text("window_start"), "view", "name").alias("column")
+
+    def merged(part: str) -> DataFrame:
+        parts = (live_table(spark, live_root, x, part) for x in tables)
+        return reduce(DataFrame.unionByName, parts).withColumn("window_start", start).where(F.col("window_start").isin(windows))
+
+    with Scratch(spark, "window-profiles") as scratch:
+        sizes = merged("view_rows").groupBy("window_start", "view").agg(F.sum("n_rows").alias("n_rows"))
+        names = scratch.table(sizes.join(F.broadcast(_columns(spark, live_root, tables)), "view").select(key, "*"))
+        values = merged("value_counts").withColumnRenamed("column", "name")
+        values = values.groupBy(key, "value", "x", "whole").agg(F.sum("freq").alias("freq"))
+        values = scratch.table(values.join(names.select("column", "column_kind"), "column"))
+
+        numbers, texts = (values.where(F.col("column_kind") == x) for x in ("number", "text"))
+        distinct = scratch.table(P.distinct_of_counts(values, names))
+        histogram = scratch.table(P.histogram(values.where("x IS NOT NULL")))
+        totals = distinct.join(names, "column").withColumn("n_missing", F.col("n_rows") - F.col("n"))
+        found = {
+            "summary": (totals.select("column", "n_missing", *distinct.columns[1:])
+                        .join(P.moments_of_counts(numbers, names).drop("n"), "column")
+                        .join(P.quantiles_of_counts(numbers, names), "column")),
+            "top_values": P.top_of_counts(texts, totals.where("column_kind = 'text'").select("column", F.col("n").alias("non_null"), "n_missing")),
+            "frequency_histogram": P.frequency_histogram(texts),
+            "extreme_values": P.extremes_of_counts(numbers),
+            "histogram": histogram,
+            "uniformity": P.uniformity_of_cells(texts.select("column", F.col("freq").alias("f")).union(histogram.select("column", "count"))),
+        }
+        places = names.select("column", "window_start", "view", "name", "position", "column_kind", "n_rows")
+
+        def save(name: str) -> None:
+            rows = places.join(found[name], "column").drop("column").withColumnRenamed("name", "column")
+            # Folders are named by UTC text: local times repeat when clocks go back.
+            (rows.withColumn("window", F.concat(F.lit("w"), slot_text("window_start"))).repartition("window")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("window")
+             .parquet(f"{live_root}/window_profiles/{name}"))
+
+        with ThreadPoolExecutor(max_workers=len(STATISTICS)) as pool:
+            list(pool.map(save, STATISTICS))
+
+
+def profile_stream(spark: SparkSession, landing: dict[str, str], work: str, window_slots: int, grace_slots: int,
+                   max_files_per_trigger: int | None = None) -> str:
+    """Ingest everything landed so far and profile the windows it completes, then stop. Returns the live root.
+
+    `landing` maps feed tables to the folders their line files land in. Calling it again with the same `work`
+    goes on after the last finished batch. `max_files_per_trigger` holds for each feed.
+    """
+    live_root, tables = f"{work}/live", list(landing)
+
+    def landed(table: str) -> DataFrame:
+        reader = spark.readStream.schema(S.LINES_SCHEMA)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        return reader.parquet(landing[table]).withColumn("table_name", F.lit(table))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+
+        def store(table: str) -> None:
+            store_batch(session, table, batch.where(F.col("table_name") == table).drop("table_name"), batch_id, live_root)
+            count_batch(session, table, batch_id, live_root)
+
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            list(pool.map(store, tables))
+        due = due_windows(session, live_root, tables, batch_id, window_slots, grace_slots)
+        if due:
+            profile_windows(session, live_root, tables, due, window_slots)
+        session.createDataFrame([(x,) for x in due], "window_start timestamp").coalesce(1).write.mode("overwrite").parquet(
+            f"{live_root}/profiled_windows/batch={batch_id}")
+
+    (reduce(DataFrame.unionByName, map(landed, tables)).writeStream.foreachBatch(sink)
+     .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start().awaitTermination())
+    return live_root
+
+
+def read_window_profiles(spark: SparkSession, live_root: str, statistics: str = "summary") -> DataFrame:
+    """One kind of statistics (of `STATISTICS`) of all windows profiled so far."""
+    return spark.read.parquet(f"{live_root}/window_profiles/{statistics}").drop("window")

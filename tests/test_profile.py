@@ -2,6 +2,8 @@
 
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +44,42 @@ def test_quantiles_both_paths(xy):
     assert [bucketed[p] for p in P.QUANTILES] == pytest.approx([1.2, 2, 2, 3, 8.6])
 
 
+@pytest.mark.parametrize("few", [100_000, 20])
+def test_quantiles_by_narrowing_ranges(spark, monkeypatch, few):
+    """Exact whatever the number of passes: even values, ties at both ends of a range, and rare values between them."""
+    monkeypatch.setattr(ranks, "FEW_VALUES", few)
+    rng = np.random.default_rng(4)
+    columns = {"even": rng.normal(size=6000), "tied": np.repeat([0.0, 1.0], 3000), "gap": np.repeat([0.0, 1.0], 3000),
+               "nearly": np.where(rng.random(6000) < 0.3, np.nan, rng.integers(0, 9, 6000))}
+    columns["gap"][2900:3100] = rng.random(200)
+    df = spark.createDataFrame(pd.DataFrame(columns)).replace(float("nan"), None)
+    ps = [0.0, 0.05, 0.49, 0.5, 0.51, 0.95, 1.0]
+    found = ranks.select_quantiles(df, {c: F.col(c) for c in columns}, ps)
+    for c, x in columns.items():
+        assert found[c] == pytest.approx(np.nanquantile(x, ps).tolist(), abs=1e-12)
+
+
+def test_correlations_with_gaps_and_large_numbers(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(400, 3)) @ rng.normal(size=(3, 3))
+    table = pd.DataFrame({"a": x[:, 0] + 1e9, "b": x[:, 1], "c": x[:, 2], "same": 7.1, "once": [1.5] + [None] * 399})
+    table.loc[rng.random(400) < 0.2, "b"] = None
+    df = spark.createDataFrame(table).replace(float("nan"), None)
+    found = {(r.column_a, r.column_b): r for r in P.pearson(df, df.columns).collect()}
+    for (a, b), r in found.items():
+        both = table[[a, b]].dropna()
+        assert r.n == len(both)
+        expected = both[a].corr(both[b]) if len(both) > 1 and both.nunique().min() > 1 else None
+        assert r.pearson == (pytest.approx(expected, abs=1e-9) if expected is not None else None)
+
+
+def test_infinite_values_have_no_bin(spark):
+    df = spark.createDataFrame([(x,) for x in (1.0, 2.0, 3.0, math.inf, -math.inf, math.nan)], "x double")
+    bins = P.numeric_histogram(df, ["x"]).collect()
+    assert sorted(r.lower for r in bins) == pytest.approx([1, 1 + 2 / 3, 1 + 4 / 3]) and {r["count"] for r in bins} == {1}
+    assert P.numeric_summary(df, ["x"]).first().n_infinite == 2
+
+
 def test_cumulative_counts_with_many_buckets(spark):
     rows = [("c", float(v), f) for v, f in [(5, 2), (1, 1), (3, 4), (9, 1), (7, 3), (2, 2)]]
     counts = spark.createDataFrame(rows, "column string, x double, freq long")
@@ -151,3 +189,26 @@ def test_approximate_statistics_within_bounds(spark):
         assert abs(rank - r.p * n) <= 0.001 * n + 1
     d = by_column(P.distinct_approx(df, ["s"]))["s"].approx_distinct
     assert abs(d - 1000) <= 50
+
+
+def test_repeated_rows_with_nulls_and_zeros(spark):
+    """Rows that differ only in where a null stands are different; both zeros are equal."""
+    rows = [("a", None, 0.0), (None, "a", 0.0), ("a", None, -0.0), ("b", None, None), ("b", None, None), ("b", None, None), (None, "a", 1.0)]
+    df = spark.createDataFrame(rows, "x string, y string, z double")
+    top = P.duplicates(df, [F.col(c).asc_nulls_first() for c in df.columns]).collect()
+    assert [(r["rank"], r.x, r["count"], r.extra_rows) for r in top] == [(1, "b", 3, 3), (2, "a", 2, 3)]
+    o = P.overview(df, P.column_kinds(df)).first()
+    assert (o.n_rows, o.n_duplicate_rows, o.missing_cells) == (7, 3, 10)
+
+
+def test_spearman_ranks_each_pair_on_its_complete_rows(spark):
+    rng = np.random.default_rng(6)
+    table = pd.DataFrame(rng.integers(0, 9, (200, 4)), columns=list("abcd")).astype(float)
+    table["b"] = (table["a"] + table["b"]).where(rng.random(200) < 0.7)
+    table["c"] = table["c"].where(rng.random(200) < 0.5)
+    table["d"] = 1.0
+    df = spark.createDataFrame(table).replace(float("nan"), None).withColumn("a", F.col("a").cast("long") + (1 << 60))
+    for r in P.spearman(df, df.columns).collect():
+        both = table[[r.column_a, r.column_b]].dropna().rank()
+        assert r.n == len(both)
+        assert r.spearman is None if "d" in (r.column_a, r.column_b) else r.spearman == pytest.approx(both.corr().iloc[0, 1])

@@ -73,3 +73,15 @@ def test_large_ids_stay_apart(spark):
     assert P.monotonicity(df, ["id"], ["n"]).first()[1:] == ("increasing", True)
     assert P.extreme_values(df, ["id"], 5).where("end = 'min'").count() == 5
     assert abs(P.spearman(df, ["id", "k"]).first().spearman - 1) < 1e-12
+
+
+def test_a_profile_counts_its_values_once(spark):
+    """Distinct, frequent and extreme values, histograms and URL parts read the stored counts, not the view."""
+    rows = [(k, f"http://host{k % 3}.example/{k}", k % 5 / 2) for k in range(40)]
+    df = spark.createDataFrame(rows, "n long, url string, x double")
+    families = R.profile_view(df, R.ProfileSettings())
+    for name in ("frequency_histogram", "extreme_values", "histogram", "url"):
+        files = families[name].inputFiles()
+        assert files and all("value-counts" in x for x in files), name
+    plan = families["top_values"]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("freq") and "count(1) AS freq" not in plan

@@ -10,7 +10,9 @@ from feedlens import schemas as S
 from feedlens.operators import ingest as I
 from feedlens.streaming import continuity as C
 from feedlens.streaming import ingest as L
-from feedlens.streaming.window_profile import read_window_profiles, window_profiler
+from feedlens.operators import profile as P
+from feedlens.operators import views as V
+from feedlens.streaming.window_profile import profile_stream, read_window_profiles
 
 LINE = "source_file string, line_no bigint, line string"
 
@@ -80,20 +82,17 @@ def test_session_reset_reads_from_start(spark, work):
 
 def test_window_profiles_follow_late_files(spark, work):
     landing = {"events": f"{work}/landing/events"}
-    hook = window_profiler(window_slots=2, grace_slots=0)
     # Slot 00:15 is missing; 00:30 passing the window's end completes window 00:00.
     land(spark, landing["events"], feed_file("20240304000000", 2) + feed_file("20240304003000", 1, 10))
-    live = L.run_live_ingest(spark, landing, work, after_batch=hook)
 
     def sizes():
-        rows = read_window_profiles(spark, live, ["events"]).filter(
-            F.col("column") == "GLOBALEVENTID")
+        live = profile_stream(spark, landing, work, window_slots=2, grace_slots=0)
+        rows = read_window_profiles(spark, live).filter(F.col("column") == "GLOBALEVENTID")
         return {(r.window_start, r.n_rows) for r in rows.collect()}
 
     assert sizes() == {(dt.datetime(2024, 3, 4, 0, 0), 2)}
     # The late 00:15 file re-profiles its window.
     land(spark, landing["events"], feed_file("20240304001500", 3, 20))
-    live = L.run_live_ingest(spark, landing, work, after_batch=hook)
     assert sizes() == {(dt.datetime(2024, 3, 4, 0, 0), 5)}
 
 
@@ -125,20 +124,32 @@ def test_continuity_statuses_across_restarts(spark, work):
     assert len(S.TABLES) * len(notices) == out.count()
 
 
-def test_window_summary_equals_batch_statistics(spark, work):
-    landing = {"events": f"{work}/landing/events"}
-    rows = (feed_file("20240304000000", 3) + feed_file("20240304001500", 2, 40)
-            + feed_file("20240304003000", 1, 90))
-    land(spark, landing["events"], rows)
-    live = L.run_live_ingest(spark, landing, work,
-                             after_batch=window_profiler(window_slots=2, grace_slots=0))
-    got = {r.column: r for r in read_window_profiles(spark, live, ["events"]).filter(
-        F.col("window_start") == dt.datetime(2024, 3, 4)).collect()}
-    batch = I.ingest_events(spark.createDataFrame(rows, LINE)).filter(
-        F.col("slot_ts") < dt.datetime(2024, 3, 4, 0, 30))
-    ids = batch.agg(F.count("GLOBALEVENTID"), F.min("GLOBALEVENTID"), F.max("GLOBALEVENTID"),
-                    F.countDistinct("GLOBALEVENTID")).first()
-    g = got["GLOBALEVENTID"]
-    assert (g.n_rows, g.n, g.min, g.max, g.approx_distinct) == (
-        ids[0], ids[0], float(ids[1]), float(ids[2]), ids[3])
-    assert got["Actor1Code"].n_missing == batch.count()
+def _rows(df, *columns):
+    return {tuple(f"{x:.9g}" if isinstance(x, float) else x for x in row) for row in df.select(*columns).collect()}
+
+
+def test_window_profiles_equal_batch_profiles(spark, work, root_odd):
+    """Two days of all feeds: files of one half arrive first, the rest late, in another batch."""
+    landing = {x: f"{work}/landing/{x}" for x in S.TABLES}
+    lines = {x: spark.read.parquet(f"{root_odd}/{name}.parquet").where("source_file < '20240306'") for x, name in S.LINE_TABLE.items()}
+    for late in (False, True):
+        for table, rows in lines.items():
+            rows.where((F.crc32("source_file") % 2 == 1) == F.lit(late)).coalesce(1).write.mode("append").parquet(landing[table])
+        live = profile_stream(spark, landing, work, window_slots=96, grace_slots=0)
+    first = F.col("window_start") == dt.datetime(2024, 3, 4)
+    assert read_window_profiles(spark, live).where(first).select("view").distinct().count() == 8
+    found = {x: read_window_profiles(spark, live, x).where(first) for x in ("summary", "top_values", "histogram", "uniformity", "extreme_values")}
+    day = {x: I.clean_table(x, rows.where("source_file < '20240305'"))[0] for x, rows in lines.items()}
+    for view, df in {"mentions": V.mentions_view(day["mentions"]), "gkg_counts": V.explode_counts(day["gkg"])}.items():
+        df = df.cache()
+        numeric = P.numeric_columns(df)
+        texts = [c for c, kind in df.dtypes if kind in ("string", "boolean")]
+        mine = {name: rows.where(F.col("view") == view) for name, rows in found.items()}
+        for expected, rows in [
+                (P.distinct_stats(df), mine["summary"]), (P.missing(df).drop("p_missing"), mine["summary"]),
+                (P.numeric_summary(df, numeric), mine["summary"].where("column_kind = 'number'")),
+                (P.quantiles(df, numeric), mine["summary"].where("column_kind = 'number'")),
+                (P.top_values(df, texts), mine["top_values"]), (P.uniformity(df), mine["uniformity"]),
+                (P.extreme_values(df, numeric), mine["extreme_values"]),
+                (P.numeric_histogram(df, numeric), mine["histogram"].where("column_kind = 'number'"))]:
+            assert _rows(expected, *expected.columns) == _rows(rows, *expected.columns)
