@@ -150,29 +150,31 @@ def classify_gkg_records(records: DataFrame) -> DataFrame:
     return _classified(records, "record", len(S.GKG_FIELDS), _gkg_rules)
 
 
-def _kept_fields(text: Column) -> Column:
-    """Number of fields, first fault apart from the width, and the kept fields of a text."""
+def _kept_fields(text: Column, names: list[str]) -> Column:
+    """Number of fields, first fault apart from the width, and the named fields of a text."""
     return F.element_at(F.transform(F.array(P.split_fields(text, "\t")), lambda f: F.struct(
         F.size(f).alias("n_fields"), _reason(_gkg_rules(f)).alias("fault"),
-        *[P.field(f, i).alias(name) for name, i in zip(S.GKG_KEPT, GKG_KEPT_POSITIONS)])), 1)
+        *[P.field(f, S.GKG_FIELDS.index(name)).alias(name) for name in names])), 1)
 
 
-def ingest_gkg(lines: DataFrame) -> DataFrame:
-    """Typed annotation records from raw annotation lines, with parsed lists and tone.
+def ingest_gkg(lines: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
+    """Typed annotation records from raw annotation lines, with parsed lists and tone. `more` names
+    fields to return besides as text.
 
     A start line with a field beyond the last kept one holds all kept fields, whatever
     continues it. So fields are cut out before the shuffle, and text is moved only for shorter
     start lines and for continuation lines; these last also count towards the width.
     """
-    is_whole = F.col("_p.n_fields") > max(GKG_KEPT_POSITIONS) + 1
+    names = [*S.GKG_KEPT, *more]
+    is_whole = F.col("_p.n_fields") > max(map(S.GKG_FIELDS.index, names)) + 1
     starts = physical_lines(
-        lines.where(F.col("line").rlike(START_RE)).select(*KEY, "line", _kept_fields(F.col("line")).alias("_p"))
+        lines.where(F.col("line").rlike(START_RE)).select(*KEY, "line", _kept_fields(F.col("line"), names).alias("_p"))
         .select(*KEY, F.when(is_whole, F.col("_p.n_fields")).alias("n_fields"),
                 F.when(is_whole, F.col("_p.fault")).alias("fault"), F.when(~is_whole, F.col("line")).alias("part"),
-                *[F.when(is_whole, F.col(f"_p.{name}")).alias(name) for name in S.GKG_KEPT]))
+                *[F.when(is_whole, F.col(f"_p.{name}")).alias(name) for name in names]))
     more_fields = F.coalesce(F.aggregate(
         "rest", F.lit(0), lambda n, x: n + F.size(P.split_fields(x["line"], "\t")) - 1), F.lit(0))
-    joined = F.when(F.col("n_fields").isNull(), _kept_fields(whole_record(F.col("part"), F.col("rest"))))
+    joined = F.when(F.col("n_fields").isNull(), _kept_fields(whole_record(F.col("part"), F.col("rest")), names))
     records = with_continuations(starts, lines).withColumn("_q", joined)
     width = F.coalesce(F.col("n_fields") + more_fields, F.col("_q.n_fields"))
     good = records.where((width == len(S.GKG_FIELDS)) & F.col("fault").isNull() & F.col("_q.fault").isNull())
@@ -191,6 +193,7 @@ def ingest_gkg(lines: DataFrame) -> DataFrame:
         P.split_list(raw("V1Persons")).alias("V1Persons"),
         P.split_list(raw("V1Organizations")).alias("V1Organizations"),
         P.parse_tone(raw("V15Tone")).alias("V15Tone"),
+        *[P.empty_to_null(raw(name)).alias(name) for name in more],
         *_lineage(),
     )
 

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 FEED_TABLES = ["event_lines", "mention_lines", "gkg_lines", "update_notices",
-               "file_listing", "code_labels"]
+               "file_listing", "code_labels", "file_arrivals"]
 
 
 def data_root() -> str:

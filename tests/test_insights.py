@@ -12,6 +12,10 @@ PAIRS = [
     (insights.country_relations_daily, insights_sql.COUNTRY_RELATIONS),
     (insights.event_briefs, insights_sql.EVENT_BRIEFS),
     (insights.weekly_drift, insights_sql.WEEKLY_DRIFT),
+    (insights.emerging_topics, insights_sql.EMERGING_TOPICS),
+    (insights.crisis_map, insights_sql.CRISIS_MAP),
+    (insights.event_emotions, insights_sql.EVENT_EMOTIONS),
+    (insights.feed_audit, insights_sql.FEED_AUDIT),
 ]
 
 
