@@ -1,46 +1,90 @@
 """Near-duplicate embeddings by iterative quantisation (ITQ).
 
-Unit vectors are centred, reduced to at most 64 principal directions and turned by a learned
-rotation that brings them close to the corners of a cube; the signs are their binary code.
-Codes are cut into 16-bit chunks, each indexed in a table of its own. A vector looks up every
-chunk as it is and with one bit flipped, so pairs that differ in fewer than two bits per chunk
-on average are always met. Candidates are then ranked by the original vectors.
+Unit vectors are centred, reduced to at most 64 principal directions and turned by learned rotations that bring them
+close to the corners of a cube; the signs are their binary code. Codes are cut into chunks, each the key of a table of its
+own, and vectors that agree in a chunk are compared by the original vectors.
 
-Equal vectors of one label are a single representative with a weight.
+Centre and rotations are learned from vectors that lie well apart, so that a large group of near copies weighs no more than
+one vector. The number of tables follows from the data: it grows until pairs at the wanted cosine, made from
+the sample, agree in a chunk almost surely.
+
+Equal vectors of one label are a single representative with a weight. Within a table, vectors are compared in blocks by matrix
+products. Only link counts and the links that hold a block's components together leave a task, never all links of a group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.llm.blocks import in_blocks
 from feedlens.llm.components import connected_components
 from feedlens.session import Scratch
 
-SAMPLE = 20_000
+SAMPLE = 5_000
 CODE_BITS = 64
-CHUNK_BITS = 16
+CHUNK_BITS = 12
+BLOCK = 512
 ROTATIONS = 50
-
-
-def learn_rotation(vectors: np.ndarray, rounds: int = ROTATIONS) -> tuple[np.ndarray, np.ndarray]:
-    """Centre and projection (dimensions x bits) that give unit vectors balanced codes."""
-    centre = vectors.mean(axis=0)
-    centred = vectors - centre
-    _, directions = np.linalg.eigh(centred.T @ centred)
+#: Cosine from which sampled vectors count as copies of each other.
+APART = 0.9
+#: Share of pairs at the threshold that may agree in no chunk.
+MISSED = 0.002
+#: A centre is left out if it lets fewer pairs than this agree in a chunk.
+FEWEST_AGREE = 0.15
+
+
+def vectors_apart(vectors: np.ndarray) -> np.ndarray:
+    """Unit vectors of which no two are nearly the same: one of each group of near copies."""
+    kept = []
+    while len(vectors):
+        kept.append(vectors[0])
+        vectors = vectors[vectors @ vectors[0] < APART]
+    return np.stack(kept)
+
+
+def learn_rotation(vectors: np.ndarray, start: int = 0, rounds: int = ROTATIONS) -> np.ndarray:
+    """Projection (dimensions x bits) that gives centred vectors balanced codes. Each `start` leads to another one."""
+    _, directions = np.linalg.eigh(vectors.T @ vectors)
     directions = directions[:, ::-1][:, :CODE_BITS]
-    reduced = centred @ directions
-    rotation, _ = np.linalg.qr(np.random.default_rng(0).normal(size=(reduced.shape[1],) * 2))
+    reduced = vectors @ directions
+    rotation, _ = np.linalg.qr(np.random.default_rng(start).normal(size=(reduced.shape[1],) * 2))
     for _ in range(rounds):
         u, _, v = np.linalg.svd(np.where(reduced @ rotation >= 0, 1.0, -1.0).T @ reduced)
         rotation = (u @ v).T
-    return centre, directions @ rotation
+    return directions @ rotation
+
+
+def chunk_values(centred: np.ndarray, projection: np.ndarray) -> np.ndarray:
+    """The chunks of the vectors' codes as whole numbers, one column per table."""
+    bits = min(CHUNK_BITS, projection.shape[1])
+    signs = (centred @ projection >= 0)[:, :projection.shape[1] // bits * bits]
+    return signs.reshape(len(centred), -1, bits) @ (1 << np.arange(bits))
+
+
+def learn_tables(vectors: np.ndarray, least: float) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Centre and projections whose chunks let pairs of cosine `least` meet."""
+    vectors, rng = vectors_apart(vectors), np.random.default_rng(1)
+    # Pairs at the threshold: half of them differ in any direction, half in those in which the vectors differ.
+    x = vectors[rng.integers(0, len(vectors), 4000)]
+    away = np.where(np.arange(4000)[:, None] % 2, rng.normal(size=x.shape), x[rng.permutation(4000)] + 1e-9 * rng.normal(size=x.shape))
+    away -= np.einsum("ij,ij->i", away, x)[:, None] * x
+    y = least * x + np.sqrt(1 - least**2) * away / np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-300)
+    for centre in (vectors.mean(axis=0), np.zeros(vectors.shape[1])):
+        projections, missed = [], np.ones(len(x), dtype=bool)
+        while missed.mean() > MISSED:
+            projections.append(learn_rotation(vectors - centre, len(projections)))
+            agree = chunk_values(x - centre, projections[-1]) == chunk_values(y - centre, projections[-1])
+            if centre.any() and agree.mean() < FEWEST_AGREE:
+                break
+            missed &= ~agree.any(axis=1)
+        else:
+            break
+    return centre, projections
 
 
 def _unit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,23 +103,68 @@ def _unit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["vec_id", "label", "unit"])
 
 
-def _coded(centre: np.ndarray, projection: np.ndarray):
-    """Batches of (id, label, unit) with their code as a 64-bit integer. Vectors of another
-    length are cut or filled with zeros for the code; their cosines use all of them."""
+def _coded(centre: np.ndarray, projections: list[np.ndarray]):
+    """Batches of (id, label, unit, copies) with the chunks of their codes. Vectors of another length are cut or
+    filled with zeros for the code; their cosines use all of them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            units = [np.frombuffer(x)[:len(centre)] for x in batch.column(2).to_pylist()]
+            if units:
+                centred = np.stack([np.pad(x, (0, len(centre) - len(x))) for x in units]) - centre
+                chunks = np.hstack([chunk_values(centred, x) for x in projections])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(chunks), pa.list_(pa.int64()))],
+                                                 ["id", "label", "unit", "copies", "chunks"])
+    return run
+
+
+def _linked(least: float):
+    """Pairs of blocks of one bucket to (id, other, linked): for each vector with links in the other block, how many vectors
+    it links to, and the smallest id that the links of the two blocks connect it with.
+
+    A pair of vectors counts in the first table in which its chunks agree.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = np.zeros(len(batch), dtype=np.uint64)
-            for k, x in enumerate(batch.column(2).to_pylist()):
-                x = np.frombuffer(x)[:len(centre)]
-                bits = (np.pad(x, (0, len(centre) - len(x))) - centre) @ projection >= 0
-                codes[k] = np.sum(bits * (np.uint64(1) << np.arange(len(bits), dtype=np.uint64)), dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes.view(np.int64))], ["id", "label", "unit", "code"])
+            for row in batch.to_pylist():
+                ids, units, copies, chunks = ([np.array(row[f"{x}_{side}"]) if x != "unit" else np.stack([np.frombuffer(y) for y in row[f"unit_{side}"]])
+                                               for side in "ab"] for x in ("id", "unit", "copies", "chunks"))
+                i, j = np.nonzero(units[0] @ units[1].T >= least)
+                new = (ids[0][i] != ids[1][j]) & ~(chunks[0][i, :row["table"]] == chunks[1][j, :row["table"]]).any(axis=1)
+                i, j = i[new], j[new]
+                if row["id_a"] == row["id_b"]:
+                    i, j = i[i < j], j[i < j]
+                if not len(i):
+                    continue
+                every, place = np.unique(np.concatenate(ids), return_inverse=True)
+                a, b = place[i], place[len(ids[0]) + j]
+                linked = np.bincount(a, copies[1][j], len(every)) + np.bincount(b, copies[0][i], len(every))
+                root, before = np.arange(len(every)), None
+                while before is None or (root != before).any():
+                    before = root.copy()
+                    np.minimum.at(root, a, before[b])
+                    np.minimum.at(root, b, before[a])
+                    root = root[root]
+                k = np.flatnonzero(linked)
+                yield pa.RecordBatch.from_arrays([pa.array(every[k]), pa.array(every[root[k]]), pa.array(linked[k].astype(np.int64))],
+                                                 ["id", "other", "linked"])
     return run
 
 
-def _cosines(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Cosine of unit vectors in double precision; null where their lengths differ."""
-    return pd.Series([np.frombuffer(x) @ np.frombuffer(y) if len(x) == len(y) else None for x, y in zip(a, b)], dtype=float)
+def _links(coded: DataFrame, least: float, scratch: Scratch) -> DataFrame:
+    """(id, other, linked) from all pairs of vectors of one label and length that agree in a chunk."""
+    bucket = F.concat_ws("/", F.length("unit"), "table", "value", "label")
+    rows = coded.select("*", F.posexplode("chunks").alias("table", "value")).select(bucket.alias("bucket"), "id", "unit", "copies", "chunks")
+    blocks = scratch.table(in_blocks(rows, "bucket", ["id"], BLOCK))
+    # A bucket of many blocks is split over tasks: each block on one side goes to one part, each on the other to all.
+    parts = blocks.groupBy("bucket").agg(F.ceil(F.count("*") / 4).cast("int").alias("parts"), F.sum(F.size("id")).alias("rows")).where("rows > 1")
+    a, b = (blocks.join(parts, "bucket").select("bucket", "parts", *[F.col(x).alias(f"{x}_{side}") for x in ("id", "unit", "copies", "chunks")])
+            for side in "ab")
+    a = a.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+    b = b.withColumn("part", F.pmod(F.xxhash64(F.col("id_b")[0]), "parts").cast("int")).drop("parts")
+    pairs = a.join(b, ["bucket", "part"]).where(F.col("id_a")[0] <= F.col("id_b")[0])
+    pairs = pairs.withColumn("table", F.split("bucket", "/")[1].cast("int")).drop("bucket", "part")
+    return (pairs.mapInArrow(_linked(least), "id long, other long, linked long")
+            .groupBy("id", "other").agg(F.sum("linked").alias("linked")))
 
 
 def near_embeddings(embeddings: DataFrame, least: float = 0.98, sample: int = SAMPLE) -> DataFrame:
@@ -83,14 +172,14 @@ def near_embeddings(embeddings: DataFrame, least: float = 0.98, sample: int = SA
 
     `embeddings` has vec_id, embedding and label. Returns vec_id, n_links (other vectors linked
     directly), component_id (smallest vec_id reachable over links) and kept (vec_id =
-    component_id), one row per row of `embeddings`. The rotation is learned from up to `sample`
+    component_id), one row per row of `embeddings`. Codes are learned from up to `sample`
     vectors, drawn by a hash of their ids; every vector is indexed.
 
     Rows whose label is null, or whose vector is null, zero or has null or non-finite
     components, link with nothing. So do rows without vec_id, whose component is null and
     which are kept. Vectors of different lengths don't link.
     """
-    spark, cosine = embeddings.sparkSession, F.pandas_udf(_cosines, "double")
+    spark = embeddings.sparkSession
     rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("string").alias("label"),
                              F.col("embedding").cast("array<double>").alias("embedding"))
     with Scratch(spark, "near-embeddings") as scratch:
@@ -99,19 +188,13 @@ def near_embeddings(embeddings: DataFrame, least: float = 0.98, sample: int = SA
         drawn = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("unit").toArrow()["unit"].to_pylist()
         size = max(map(len, drawn), default=8)
         drawn = [np.frombuffer(x) for x in drawn if len(x) == size] or [np.ones(1)]
-        model = learn_rotation(np.stack(drawn))
-        same = usable.groupBy("label", "unit").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-        classes = scratch.table(same)
-        coded = scratch.table(classes.select("id", "label", "unit")
-                              .mapInArrow(_coded(*model), "id long, label string, unit binary, code long"))
-        links = scratch.table(_close_pairs(coded.select("id", "label", "code"))
-                              .join(coded.select(F.col("id").alias("a"), F.col("unit").alias("x")), "a")
-                              .join(coded.select(F.col("id").alias("b"), F.col("unit").alias("y")), "b")
-                              .where(cosine("x", "y") >= least).select("a", "b"))
-        groups = connected_components(links, scratch)
-        both = links.union(links.select("b", "a")).toDF("id", "other")
-        linked = (both.join(classes.select(F.col("id").alias("other"), "copies"), "other")
-                  .groupBy("id").agg(F.sum("copies").alias("linked")))
+        model = learn_tables(np.stack(drawn), least)
+        classes = scratch.table(usable.groupBy("label", "unit").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
+        coded = classes.select("id", "label", "unit", "copies").mapInArrow(
+            _coded(*model), "id long, label string, unit binary, copies long, chunks array<long>")
+        links = scratch.table(_links(coded, least, scratch))
+        groups = connected_components(links.select(F.col("id").alias("a"), F.col("other").alias("b")), scratch)
+        linked = links.groupBy("id").agg(F.sum("linked").alias("linked"))
         classes = (classes.join(linked, "id", "left").join(groups, "id", "left")
                    .select("label", "unit", (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                            F.coalesce("component", "id").alias("component_id")))
@@ -120,20 +203,3 @@ def near_embeddings(embeddings: DataFrame, least: float = 0.98, sample: int = SA
                     .select("vec_id", F.lit(0).cast("long"), "vec_id"))
         out = found.union(unusable)
         return scratch.result(out.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
-
-
-def _close_pairs(coded: DataFrame) -> DataFrame:
-    """Distinct pairs (a < b) of one label that agree in a chunk but for one bit at most, and
-    differ in fewer than a quarter of all bits."""
-    mask = (1 << CHUNK_BITS) - 1
-    chunks = F.array(*(
-        F.struct(F.lit(k).alias("chunk"), F.shiftright("code", k * CHUNK_BITS).bitwiseAND(F.lit(mask)).alias("value"))
-        for k in range(CODE_BITS // CHUNK_BITS)))
-    table = coded.select("id", "label", "code", F.inline(chunks))
-    flips = F.array(*map(F.lit, [0] + [1 << k for k in range(CHUNK_BITS)]))
-    asked = (table.withColumn("flip", F.explode(flips))
-             .withColumn("value", F.col("value").bitwiseXOR(F.col("flip"))).drop("flip"))
-    a, b = table.alias("a"), asked.alias("b")
-    same = reduce(lambda x, y: x & y, (F.col(f"a.{x}") == F.col(f"b.{x}") for x in ("label", "chunk", "value")))
-    near = F.bit_count(F.col("a.code").bitwiseXOR(F.col("b.code"))) < CODE_BITS // 4
-    return a.join(b, same & near & (F.col("a.id") < F.col("b.id"))).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()

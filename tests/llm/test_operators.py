@@ -230,3 +230,20 @@ def test_embedding_links_match_all_pairs(spark):
     assert all(found[k].n_links <= count[k] for k in range(len(near)))
     assert np.mean([found[k].component_id == expected[k] for k in range(len(near))]) > 0.98
     assert all(found[k].n_links == 0 and found[k].kept for k in (900, 901, 902, 903, 904, 905, None))
+
+
+@pytest.mark.parametrize("kind", ["one group", "one group only", "shared mean"])
+def test_embedding_links_on_uneven_data(spark, kind):
+    """One group of near copies that holds 90% or all of the vectors, and unrelated vectors that point the same way."""
+    rng = np.random.default_rng(8)
+    base = rng.normal(size=(150, 64)) + (24 / 8 if kind == "shared mean" else 0)
+    first = rng.normal(size=64)
+    copies = np.repeat(base, 3, axis=0) if kind == "shared mean" else np.tile(first, (1500 if kind == "one group only" else 1350, 1))
+    near = copies + rng.normal(size=copies.shape) * (0.11 * np.linalg.norm(copies, axis=1, keepdims=True) / 8)
+    near = near if kind == "one group only" else np.concatenate([near, base])
+    unit = near / np.linalg.norm(near, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.98) & ~np.eye(len(unit), dtype=bool)
+    table = spark.createDataFrame([(k, x.tolist(), 1) for k, x in enumerate(near)], "vec_id long, embedding array<double>, label int")
+    found = {x.vec_id: x for x in embeddings.near_embeddings(table).collect()}
+    count = np.array([found[k].n_links for k in range(len(near))])
+    assert (count <= links.sum(axis=1)).all() and count.sum() >= 0.98 * links.sum() > 0
