@@ -10,8 +10,6 @@ Stages decide about rows, not ids: a doc_id may repeat, with the same text or an
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,44 +17,29 @@ from feedlens.llm import exact_duplicates, mixture, near_duplicates, pieces, qua
 from feedlens.llm.queries import tokenizer_file
 from feedlens.session import stage_table
 
-#: More rows than a file has.
-FILE_ROWS = 1 << 40
-
-
-def _is_one_folder(docs: DataFrame) -> bool:
-    """Whether `docs` is just what the Parquet files of a single path hold."""
-    plan = docs._jdf.queryExecution().analyzed()
-    return bool(re.fullmatch(r"Relation \[.*\] parquet", plan.toString().strip())) and plan.relation().location().rootPaths().size() == 1
-
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """Documents with a unique `row_key`, the same whenever they are read: the number of the
-    row's file and its place there. What isn't read from one folder is written first."""
-    if not _is_one_folder(docs):
-        docs = stage_table(docs, "documents")
-    place = docs.metadataColumn("_metadata")
-    files = sorted(x.file for x in docs.select(place["file_path"].alias("file")).distinct().collect())
-    numbers = docs.sparkSession.createDataFrame([(x, k * FILE_ROWS) for k, x in enumerate(files)], "row_file string, first_key long")
-    return (docs.select("*", place["file_path"].alias("row_file"), place["row_index"].alias("row_place"))
-            .join(F.broadcast(numbers), "row_file")
-            .select(*docs.columns, (F.col("first_key") + F.col("row_place")).alias("row_key")))
+    """Documents as rows (row_key, doc): a unique key that stays the same whenever they are read, and all their
+    columns in one, so that no name can clash with those that a stage needs."""
+    return stage_table(docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct("*").alias("doc")), "documents")
 
 
 def _texts(rows: DataFrame) -> DataFrame:
     """Texts under their row's key, for operators that tell documents apart by doc_id."""
-    return rows.select(F.col("row_key").alias("doc_id"), "text")
+    return rows.select(F.col("row_key").alias("doc_id"), "doc.text")
 
 
 def _one_of_each(rows: DataFrame, groups: DataFrame, chosen: Column) -> DataFrame:
     """The chosen row of each group. `groups` has row_key and group; `chosen` aggregates the
     doc_id and row_key of a group's rows to a struct with the row_key that stays."""
-    kept = (groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("group").agg(chosen.alias("chosen"))
+    kept = (groups.join(rows.select("row_key", "doc.doc_id"), "row_key").groupBy("group").agg(chosen.alias("chosen"))
             .select("chosen.row_key"))
-    return rows.join(kept, "row_key", "left_semi").drop("row_key")
+    return rows.join(kept, "row_key", "left_semi").select("doc.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the co-trained classifier doesn't reject."""
+    """Documents that the co-trained classifier doesn't reject. A null or empty text is judged by what is
+    known of the document besides."""
     return quality.keep_good(docs, quality.learn_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
 
 
@@ -76,14 +59,16 @@ def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the 5:2:1 mixture of their sources takes them."""
+    """Documents as often as the 5:2:1 mixture of their sources takes them. Those without words are never taken."""
     rows = _keyed(docs)
-    copies = mixture.mix_sources(rows, row_key="row_key").where("copies > 0").select("row_key", F.col("copies").alias("n"))
-    return rows.join(copies, "row_key").withColumn("turn", F.explode(F.sequence(F.lit(1), "n"))).select(*docs.columns)
+    copies = mixture.mix_sources(rows.select("row_key", "doc.doc_id", "doc.source", "doc.text"), row_key="row_key")
+    taken = copies.where("copies > 0").select("row_key", F.explode(F.sequence(F.lit(1), "copies")))
+    return rows.join(taken, "row_key").select("doc.*")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, with an end id, and the text that they decode to."""
+    """Token ids of every document, with an end id, and the text that they decode to. A null or empty text has
+    the end id alone."""
     return pieces.encode_and_decode(docs, tokenizer_file("piece_bpe_32k.model"))
 
 
