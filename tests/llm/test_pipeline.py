@@ -31,6 +31,16 @@ def test_copies_are_dropped_by_row(spark, stage):
     assert {x.doc_id for x in found if x.text == "shared text"} == {7 if stage is corpus_pipeline.distinct_texts else 5}
 
 
+def test_columns_of_any_name_stay_as_they_are(spark, odd_docs):
+    names = ["turn", "n", "row_key", "row_file", "row_place", "first_key", "copies", "doc", "group", "Chosen", "place", "col"]
+    docs = odd_docs.selectExpr("*", *[f"crc32(concat(coalesce(text, ''), '{x}')) AS `{x}`" for x in names])
+    whole = {tuple(x) for x in docs.collect()}
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, ROOT)
+        assert found.columns == docs.columns and {tuple(x) for x in found.collect()} <= whole
+    assert corpus_pipeline.encoded(spark, docs, ROOT).count() == docs.count()
+
+
 def test_files_read_twice_are_copies(spark, tmp_path):
     path = f"file://{tmp_path}/docs"
     _documents(spark, [(1, "one", "a"), (2, "two", "a")]).write.parquet(path)
