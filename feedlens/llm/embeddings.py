@@ -40,11 +40,11 @@ FEWEST_AGREE = 0.15
 
 def vectors_apart(vectors: np.ndarray) -> np.ndarray:
     """Unit vectors of which no two are nearly the same: one of each group of near copies."""
-    kept = []
-    while len(vectors):
-        kept.append(vectors[0])
-        vectors = vectors[vectors @ vectors[0] < APART]
-    return np.stack(kept)
+    apart = np.ones(len(vectors), dtype=bool)
+    for k in range(len(vectors)):
+        if apart[k]:
+            apart[k + 1:] &= vectors[k + 1:] @ vectors[k] < APART
+    return vectors[apart]
 
 
 def learn_rotation(vectors: np.ndarray, start: int = 0, rounds: int = ROTATIONS) -> np.ndarray:
