@@ -24,36 +24,48 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from feedlens.llm import text
+
 SHARD_TOKENS = 1_000_000
 #: Replacements that pay for a rule: each saves one number, a rule takes three.
 PAYING = 4
-KEPT_WORDS = 500_000
+KEPT_PIECES = 500_000
+SLOT_BITS = 20
+#: Bytes that are letters or digits, and those of punctuation beside which a word can be cut.
+IS_PLAIN = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
+IS_SIGN = np.array([32 < b < 127 and not chr(b).isalnum() and chr(b) != "|" for b in range(256)])
 SHARD = ("part int, number long, tokens long, doc_ids array<long>, doc_tokens array<long>, first_new int, "
          "left array<int>, right array<int>, lengths array<int>, symbols array<int>")
 
 
 class WordIds(dict):
-    """Token ids (little-endian, 32 bits) of words that white space sets apart, by the word's
-    bytes. Made for tokenizers that drop white space and never join words."""
+    """Token ids (little-endian, 32 bits) of pieces of text, by the piece's bytes. Made for
+    tokenizers that drop white space and never join letters or digits with punctuation."""
 
     def __init__(self, definition: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.bar, = self._ids("|")
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """All ids of each text."""
-        split = [x.split() for x in texts]
-        if new := list(set().union(*split).difference(self)):
-            if len(self) + len(new) > KEPT_WORDS:
+    def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of a block of texts, and each text's range of them."""
+        found, rows = _pieces(data, bounds)
+        distinct = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if new := [x for x in distinct if x not in self]:
+            if len(self) + len(new) > KEPT_PIECES:
                 self.clear()
-                new = list(set().union(*split))
+                new = distinct
             for first in range(0, len(new), 1000):
                 self._learn(new[first:first + 1000])
-        return [b"".join(map(self.__getitem__, x)) for x in split]
+        ids = list(map(self.__getitem__, distinct))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        place = found.indices.to_numpy()
+        ends = np.concatenate(([0], np.cumsum(sizes[place])))
+        source = np.repeat((np.cumsum(sizes) - sizes)[place] - ends[:-1], sizes[place]) + np.arange(ends[-1])
+        return np.frombuffer(b"".join(ids), dtype=np.int32)[source], ends[rows]
 
     def _learn(self, new: list[bytes]) -> None:
-        """Encode words in one call, with a bar between them; those with a bar, alone."""
+        """Encode pieces in one call, with a bar between them; those with a bar, alone."""
         plain = [x for x in new if b"|" not in x]
         ids = np.array(self._ids(" | ".join(x.decode() for x in plain) + " |"), dtype=np.int32)
         ends = np.flatnonzero(ids == self.bar)
@@ -64,9 +76,30 @@ class WordIds(dict):
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
+def _pieces(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The pieces of a block of texts in order, and each text's range of them.
+
+    White space separates pieces. A word is also cut where a letter or digit meets
+    punctuation, but not behind an apostrophe, which may belong to the letters after it, nor
+    beside a bar, which may belong to a special token.
+    """
+    gap, sign = text.IS_SPACE[data], IS_SIGN[data]
+    plain = IS_PLAIN[data]
+    accented = np.zeros(len(data), dtype=bool)
+    accented[1:] = (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    starts = np.zeros(len(data) + 1, dtype=bool)
+    starts[1:-1] = gap[:-1] | (plain | accented)[:-1] & sign[1:] | (sign & (data != ord("'")))[:-1] & plain[1:]
+    starts[bounds] = True
+    starts = starts[:-1] & ~gap
+    offsets = np.append(np.flatnonzero(starts[~gap]), len(data) - np.count_nonzero(gap))
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1,
+                                   [None, pa.py_buffer(offsets), pa.py_buffer(data[~gap])])
+    return pieces.dictionary_encode(), np.searchsorted(np.flatnonzero(starts), bounds)
+
+
 @lru_cache(maxsize=1)
 def word_ids(definition: str) -> WordIds:
-    """One set of known words for each Python worker."""
+    """One set of known pieces for each Python worker."""
     return WordIds(definition)
 
 
@@ -75,7 +108,7 @@ def _paying_pairs(codes: np.ndarray) -> np.ndarray:
     another, so that their occurrences never overlap. `codes` has those of a symbol paired
     with itself without overlaps."""
     codes = np.sort(codes)
-    starts = np.flatnonzero(np.concatenate(([True], codes[1:] != codes[:-1])))
+    starts = np.flatnonzero(np.concatenate(([True], codes[1:] != codes[:-1]))[:len(codes)])
     counts = np.diff(starts, append=len(codes))
     pairs, counts = codes[starts[counts >= PAYING]], counts[counts >= PAYING]
     pairs = pairs[np.argsort(-counts, kind="stable")]
@@ -94,37 +127,59 @@ def _paying_pairs(codes: np.ndarray) -> np.ndarray:
     return np.array(chosen, dtype=np.uint64)
 
 
+def _slots(codes: np.ndarray) -> np.ndarray:
+    return (text.mix(codes) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
 def compress(symbols: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """First new symbol, left and right symbols and expansion length of each rule, and the
-    sequence left once no pair in it occurs `PAYING` times."""
+    sequence left once no pair in it occurs `PAYING` times.
+
+    A pair that is too rare stays so, since only pairs with new symbols can arise. So each
+    round looks only at places (`open`) whose pair is new or was frequent before. Pairs are
+    first counted by hash slot, which never counts one too low.
+    """
     first_new = int(symbols.max(initial=0)) + 1
-    left, right, lengths = [], [], [np.ones(first_new, dtype=np.int32)]
-    symbols, new = symbols.astype(np.uint64), first_new
+    left, right, lengths = [], [], np.ones(first_new, dtype=np.int32)
+    symbols = symbols.astype(np.int32)
+    open = np.ones(len(symbols), dtype=bool)
+    slot_pair = np.zeros(1 << SLOT_BITS, dtype=np.int32)
     while len(symbols) > 1:
-        codes = symbols[:-1] << np.uint64(32) | symbols[1:]
-        places = np.arange(len(codes))
-        repeats = np.concatenate(([False], codes[1:] == codes[:-1]))
-        apart = np.flatnonzero((places - np.maximum.accumulate(np.where(repeats, 0, places))) % 2 == 0)
-        codes = codes[apart]
+        places = np.flatnonzero(open[:-1])
+        a, b = symbols[places], symbols[places + 1]
+        same = np.flatnonzero(a == b)
+        if len(same):
+            run = np.concatenate(([True], np.diff(places[same]) > 1))
+            first = np.maximum.accumulate(np.where(run, places[same], 0))
+            apart = np.ones(len(places), dtype=bool)
+            apart[same[(places[same] - first) % 2 == 1]] = False
+            places, a, b = places[apart], a[apart], b[apart]
+        codes = a.astype(np.uint64) << np.uint64(32) | b.astype(np.uint64)
+        slots = _slots(codes)
+        frequent = np.bincount(slots, minlength=1 << SLOT_BITS)[slots] >= PAYING
+        open[places[~frequent]] = False
+        places, codes, slots = places[frequent], codes[frequent], slots[frequent]
         pairs = _paying_pairs(codes)
         if not len(pairs):
             break
-        order = np.argsort(pairs)
-        place = np.minimum(np.searchsorted(pairs[order], codes), len(pairs) - 1)
-        found = pairs[order][place] == codes
-        hits = apart[found]
-        a, b = (pairs >> np.uint64(32)).astype(np.int32), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int32)
-        known = np.concatenate(lengths)
-        left.append(a)
-        right.append(b)
-        lengths.append(known[a] + known[b])
-        symbols[hits] = (new + order[place[found]]).astype(np.uint64)
+        # Of pairs that share a slot, one is replaced now and the others later.
+        pair_slots = _slots(pairs)
+        slot_pair[pair_slots] = np.arange(len(pairs))
+        pairs = pairs[slot_pair[pair_slots] == np.arange(len(pairs))]
+        slot_pair[_slots(pairs)] = np.arange(len(pairs))
+        which = np.minimum(slot_pair[slots], len(pairs) - 1)
+        found = pairs[which] == codes
+        hits = places[found]
+        left.append((pairs >> np.uint64(32)).astype(np.int32))
+        right.append((pairs & np.uint64(0xFFFFFFFF)).astype(np.int32))
+        symbols[hits] = len(lengths) + which[found]
+        lengths = np.concatenate((lengths, lengths[left[-1]] + lengths[right[-1]]))
+        open[hits] = open[np.maximum(hits - 1, 0)] = True
         keep = np.ones(len(symbols), dtype=bool)
         keep[hits + 1] = False
-        symbols, new = symbols[keep], new + len(pairs)
+        symbols, open = symbols[keep], open[keep]
     none = [np.zeros(0, dtype=np.int32)]
-    return (first_new, np.concatenate(left or none), np.concatenate(right or none),
-            np.concatenate(lengths[1:] or none), symbols.astype(np.int32))
+    return first_new, np.concatenate(left or none), np.concatenate(right or none), lengths[first_new:], symbols
 
 
 def expand(first_new: int, left: np.ndarray, right: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -153,6 +208,10 @@ def read_range(shard: dict, start: int, end: int) -> np.ndarray:
     return ids[skip:skip + end - start]
 
 
+def _one_list(values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
 def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int) -> None:
     """Encode every whole text and write all ids to `path`, in ascending order of doc_id.
 
@@ -161,30 +220,28 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int) -> No
     doc_id are stored one after another.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, tail = word_ids(definition), array("i", [end_id]).tobytes()
-        part, number, doc_ids, ids, size = 0, 0, [], [], 0
+        known = word_ids(definition)
+        part, number, doc_ids, ids, sizes = 0, 0, [], [], []
 
         def shard() -> pa.RecordBatch:
-            values = np.frombuffer(b"".join(ids), dtype=np.int32)
+            values = np.concatenate(ids)
             first_new, *columns = compress(values)
             return pa.RecordBatch.from_arrays(
                 [pa.array([part], pa.int32()), pa.array([number]), pa.array([len(values)]),
-                 pa.array([doc_ids], pa.list_(pa.int64())), pa.array([[len(x) // 4 for x in ids]], pa.list_(pa.int64())),
-                 pa.array([first_new], pa.int32()), *(pa.array([x], pa.list_(pa.int32())) for x in columns)],
+                 _one_list(pa.concat_arrays(doc_ids)), _one_list(pa.array(np.concatenate(sizes))),
+                 pa.array([first_new], pa.int32()), *(_one_list(pa.array(x)) for x in columns)],
                 ["part", "number", "tokens", "doc_ids", "doc_tokens", "first_new", "left", "right", "lengths", "symbols"])
 
         for batch in batches:
-            for first in range(0, len(batch), 200):
-                rows = batch.slice(first, 200)
-                part = rows.column(2)[0].as_py()
-                texts = rows.column(1).cast(pa.binary()).fill_null(b"").to_pylist()
-                for doc_id, x in zip(rows.column(0).to_pylist(), known.encode(texts)):
-                    doc_ids.append(doc_id)
-                    ids.append(x + tail)
-                    size += len(x) // 4 + 1
-                    if size >= SHARD_TOKENS:
-                        yield shard()
-                        number, doc_ids, ids, size = number + 1, [], [], 0
+            for first, end, data, bounds in text.blocks(batch.column(1)):
+                part = batch.column(2)[0].as_py()
+                found, rows = known.encode(data, bounds)
+                doc_ids.append(batch.column(0)[first:end])
+                ids.append(np.insert(found, rows[1:], end_id))
+                sizes.append(np.diff(rows) + 1)
+                if sum(map(len, ids)) >= SHARD_TOKENS:
+                    yield shard()
+                    number, doc_ids, ids, sizes = number + 1, [], [], []
         if doc_ids:
             yield shard()
 
