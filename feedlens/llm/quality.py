@@ -2,7 +2,8 @@
 
 One classifier sees only the text, the other only the page's metadata (source, language and
 length). In each round either one labels the unlabelled pages it is sure about, and the other
-learns from them too. On labelled pages kept aside, both scores are then calibrated into one
+learns from them too. All unlabelled pages take part: they are scored where they lie, and only
+sums of their features, by label and group of sources, come back to be learned from. On labelled pages kept aside, both scores are then calibrated into one
 chance of good quality, which weighs each view by what it has proved to know.
 """
 
@@ -23,6 +24,7 @@ SURE = 0.98
 SHAPE_BITS = 14
 SHARES = 4
 META_BITS = 12
+GROUPS = 8
 
 #: Letters count as lower or upper case, digits as one; other characters stay themselves.
 SHAPE = np.array([97 if b >= 128 or chr(b).islower() else 65 if chr(b).isupper() else 48 if chr(b).isdigit() else b
@@ -60,10 +62,11 @@ class Logistic:
         self.weights = np.zeros(features)
         self.bias = 0.0
 
-    def fit(self, entries: tuple, labels: np.ndarray, rounds: int = 200, rate: float = 0.5, decay: float = 1e-4) -> None:
+    def fit(self, entries: tuple, labels: np.ndarray, weights: np.ndarray, rounds: int = 200, rate: float = 0.5,
+            decay: float = 1e-4) -> None:
         row, feature, value = entries
         seen, bias_seen = np.full(len(self.weights), 1e-8), 1e-8
-        importance = np.where(labels > 0, 0.5 / max(labels.sum(), 1), 0.5 / max((1 - labels).sum(), 1))
+        importance = weights * np.where(labels > 0, 0.5 / max(weights @ labels, 1), 0.5 / max(weights @ (1 - labels), 1))
         for _ in range(rounds):
             off = (labels - 1 / (1 + np.exp(-np.clip(self.margin(entries, len(labels)), -30, 30)))) * importance
             step = np.bincount(feature, weights=value * off[row], minlength=len(self.weights)) - decay * self.weights
@@ -122,42 +125,90 @@ def _some(entries: tuple, rows: np.ndarray) -> tuple:
     return place[entries[0][keep]], entries[1][keep], entries[2][keep]
 
 
+def _sure(margin: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """1 or 0 where a view's calibrated margin is sure of that label, else -1."""
+    chance = 1 / (1 + np.exp(-np.clip(scale[0] * margin + scale[1], -30, 30)))
+    return np.where(chance >= SURE, 1, np.where(chance <= 1 - SURE, 0, -1))
+
+
+def _lessons(docs: DataFrame, model: QualityModel, scales: list[np.ndarray]) -> list[tuple[tuple, np.ndarray, np.ndarray]]:
+    """What the documents that one view is sure about teach the other, for the text view and the
+    metadata view: entries of the mean document of each label and group of sources, labels,
+    and numbers of documents."""
+    shared = docs.sparkSession.sparkContext.broadcast((model, scales))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, scales = shared.value
+        # The last row takes the documents that no view is sure about.
+        sums = [np.zeros((2 * GROUPS + 1, len(view.weights))) for view in (model.content, model.metadata)]
+        for batch in batches:
+            metadata, first = batch.column(0).flatten().to_numpy().reshape(len(batch), -1), 0
+            by_metadata = _sure(model.metadata.margin(_entries(batch.column(0)), len(batch)), scales[1])
+            for grams, rows, shares in _text_view(batch.column(1)):
+                here = slice(first, first + len(shares))
+                first += len(shares)
+                by_text = _sure(model.text_margin(grams, rows, shares), scales[0])
+                to_text, to_metadata = (np.where(x >= 0, x * GROUPS + metadata[here, 0] % GROUPS, 2 * GROUPS)
+                                        for x in (by_metadata[here], by_text))
+                count = np.diff(rows)
+                sums[0][:, :-SHARES] += np.bincount(
+                    np.repeat(to_text << SHAPE_BITS, count) + grams, weights=np.repeat(1 / np.maximum(count, 1), count),
+                    minlength=len(sums[0]) << SHAPE_BITS).reshape(len(sums[0]), -1)
+                np.add.at(sums[0][:, -SHARES:], to_text, shares)
+                np.add.at(sums[1], (to_metadata[:, None], metadata[here]), 1)
+        for view, x in enumerate(sums):
+            kind, feature = np.nonzero(x[:-1])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(kind), view, dtype=np.int32)), pa.array(kind.astype(np.int32)),
+                 pa.array(feature.astype(np.int32)), pa.array(x[kind, feature])], ["view", "kind", "feature", "value"])
+
+    found = (docs.select(F.array(*_metadata(docs)), "text")
+             .mapInArrow(run, "view int, kind int, feature int, value double")
+             .groupBy("view", "kind", "feature").agg(F.sum("value").alias("value"))
+             .orderBy("view", "kind", "feature").toPandas())
+    shared.unpersist()
+    lessons = []
+    for view in range(2):
+        kind, feature, value = (found.loc[found["view"] == view, x].to_numpy() for x in ("kind", "feature", "value"))
+        # Every document has the constant share once, or each of its metadata features.
+        once = feature == (1 << SHAPE_BITS) + SHARES - 1 if view == 0 else np.full(len(kind), 1 / len(_metadata(docs)))
+        count = np.bincount(kind, weights=value * once, minlength=2 * GROUPS)
+        lessons.append(((kind, feature, value / count[kind]), np.arange(2 * GROUPS) // GROUPS, count))
+    return lessons
+
+
 def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel:
-    """Co-train on up to `sample` labelled and `sample` unlabelled documents, drawn by a hash
-    of their ids; a fifth of the labelled ones calibrates. `labels` has doc_id and quality
+    """Co-train on up to `sample` labelled documents, drawn by a hash of their ids, and on all
+    others as unlabelled ones; a fifth of the drawn ones calibrates. Unlabelled documents
+    weigh at most as much as the labelled ones together. `labels` has doc_id and quality
     (1 good, 0 bad). Unless both labels occur, every document counts as good.
     """
     known = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", F.col("quality").cast("int").alias("quality"))
-    by_hash = (F.xxhash64("doc_id"), F.col("doc_id"))
-    some = known.orderBy(*by_hash).limit(sample)
-    others = docs.select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti").orderBy(*by_hash).limit(sample)
-    drawn = some.union(others.select("doc_id", F.lit(None).cast("int")))
+    drawn = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
     rows = (docs.select("doc_id", F.array(*_metadata(docs)).alias("metadata"), "text")
-            .join(F.broadcast(drawn), "doc_id").select("quality", "metadata", "text")
+            .join(drawn, "doc_id").select("quality", "metadata", "text")
             .mapInArrow(_sample_features, "quality int, metadata array<int>, features array<int>, shares array<float>").toArrow())
     model = QualityModel()
-    quality = rows["quality"].to_pandas().fillna(-1).to_numpy(dtype=int)
-    given = np.flatnonzero(quality >= 0)
-    fit_rows, held = given[np.arange(len(given)) % 5 > 0], given[np.arange(len(given)) % 5 == 0]
+    quality = rows["quality"].to_numpy()
+    fit_rows, held = (np.flatnonzero((np.arange(len(quality)) % 5 == 0) == x) for x in (False, True))
     if min(len(set(quality[fit_rows])), len(set(quality[held]))) < 2:
         return model
     shares = rows["shares"].combine_chunks().flatten().to_numpy().astype(np.float64)
     views = ((model.content, _entries(rows["features"].combine_chunks(), shares)),
              (model.metadata, _entries(rows["metadata"].combine_chunks())))
-    learned = [quality.copy(), quality.copy()]
-    for x in learned:
-        x[held] = -1
-    for _ in range(ROUNDS):
+    others = docs.join(drawn, "doc_id", "left_anti")
+    nothing = np.zeros(0, dtype=np.int64)
+    lessons = [((nothing, nothing, nothing), nothing, nothing)] * 2
+    for step in range(ROUNDS):
         margins = []
-        for (view, entries), label in zip(views, learned):
-            use = np.flatnonzero(label >= 0)
-            view.fit(_some(entries, use), label[use])
+        for (view, entries), (taught, taught_labels, count) in zip(views, lessons):
+            row, feature, value = _some(entries, fit_rows)
+            weights = count * min(1, len(fit_rows) / max(count.sum(), 1))
+            view.fit((np.append(row, taught[0] + len(fit_rows)), np.append(feature, taught[1]), np.append(value, taught[2])),
+                     np.append(quality[fit_rows], taught_labels), np.append(np.ones(len(fit_rows)), weights))
             margins.append(view.margin(entries, len(quality)))
-        for k, margin in enumerate(margins):
-            a, b = _calibrate(margin[fit_rows, None], quality[fit_rows])
-            chance = 1 / (1 + np.exp(-np.clip(a * margin + b, -30, 30)))
-            free = quality < 0
-            learned[1 - k][free] = np.where(chance >= SURE, 1, np.where(chance <= 1 - SURE, 0, -1))[free]
+        if step < ROUNDS - 1:
+            lessons = _lessons(others, model, [_calibrate(x[fit_rows, None], quality[fit_rows]) for x in margins])
     model.mixture = _calibrate(np.stack([x[held] for x in margins], axis=1), quality[held])
     return model
 

@@ -212,6 +212,19 @@ def test_quality_of_held_out_documents(documents, labels, odd_docs):
     assert quality.keep_good(odd_docs, model).columns == odd_docs.columns
 
 
+def test_quality_learns_from_every_unlabelled_document(spark):
+    """A source that no label covers is known as bad from the texts of its documents."""
+    def text(good, k):
+        return f"The council met on day {k} and agreed to mend the old bridge." if good else f"$$$ WIN {k} WIN $$$ !!! " * 3
+
+    rows = [(k, text(k % 2, k), "seen") for k in range(200)] + [(k, text(0, k), "unseen") for k in range(200, 300)]
+    docs = spark.createDataFrame([(*x, "en", 60) for x in rows], "doc_id long, text string, source string, lang string, n_chars int")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(200)], "doc_id long, quality int")
+    model = quality.learn_quality(docs, labels)
+    source, = docs.where("source = 'unseen'").select(quality._metadata(docs)[0]).first()
+    assert model.metadata.weights[source] < -0.1
+
+
 def test_embedding_links_match_all_pairs(spark):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(40, 32))
