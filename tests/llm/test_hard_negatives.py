@@ -58,6 +58,41 @@ def test_feasible_ranges_keep_every_row_that_can_score():
     assert fewest < 20
 
 
+def test_tasks_get_rows_one_by_one(spark, monkeypatch):
+    """No task gets anchors and buckets paired up: what goes into it grows with the rows, not with their pairs."""
+    _searched, seen, given = hard_negatives._searched, spark.sparkContext.accumulator(0), []
+
+    def searched(*settings):
+        run = _searched(*settings)
+
+        def bytes_added(batch):
+            seen.add(batch.nbytes)
+            return batch
+
+        return lambda batches: run(map(bytes_added, batches))
+
+    monkeypatch.setattr(hard_negatives, "_searched", searched)
+    rng = np.random.default_rng(4)
+    for n in (500, 1000):
+        table = spark.createDataFrame([(k, x.tolist(), k % 3) for k, x in enumerate(rng.normal(size=(n, 8)))],
+                                      "vec_id long, embedding array<double>, label int")
+        before = seen.value
+        hard_negatives.hard_negatives(table, F.col("vec_id") % 2 == 0)
+        given.append(seen.value - before)
+    assert 0 < given[1] <= 2.2 * given[0]
+
+
+def test_anchors_in_several_groups(spark, monkeypatch):
+    """Groups of anchors and parts of the rows together find what one task finds."""
+    rng = np.random.default_rng(6)
+    table = spark.createDataFrame([(k, x.tolist(), k % 3) for k, x in enumerate(rng.normal(size=(300, 8)))],
+                                  "vec_id long, embedding array<double>, label int")
+    whole = set(map(tuple, hard_negatives.hard_negatives(table, F.col("vec_id") % 5 == 0).collect()))
+    monkeypatch.setattr(hard_negatives, "GROUP_ANCHORS", 7)
+    monkeypatch.setattr(hard_negatives, "PART_ROWS", 50)
+    assert whole and set(map(tuple, hard_negatives.hard_negatives(table, F.col("vec_id") % 5 == 0).collect())) == whole
+
+
 def test_no_rows(spark):
     table = spark.createDataFrame([], SCHEMA)
     assert hard_negatives.hard_negatives(table, F.col("vec_id") % 10 == 0).count() == 0
