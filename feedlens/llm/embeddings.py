@@ -8,6 +8,9 @@ Centre and rotations are learned from vectors that lie well apart, so that a lar
 one vector. The number of tables follows from the data: it grows until pairs at the wanted cosine, made from
 the sample, agree in a chunk almost surely.
 
+Most vectors have no near copy. Codes alone go to all tables first, and only vectors that share a chunk with one whose whole
+code is as close as those of linked pairs follow them there.
+
 Equal vectors of one label are a single representative with a weight. Within a table, vectors are compared in blocks by matrix
 products. Only link counts and the links that hold a block's components together leave a task, never all links of a group.
 """
@@ -36,6 +39,8 @@ APART = 0.9
 MISSED = 0.002
 #: A centre is left out if it lets fewer pairs than this agree in a chunk.
 FEWEST_AGREE = 0.15
+#: In chunks that more vectors share, all vectors are compared, whatever their codes.
+CROWD = 8192
 
 
 def vectors_apart(vectors: np.ndarray) -> np.ndarray:
@@ -63,11 +68,11 @@ def chunk_values(centred: np.ndarray, projection: np.ndarray) -> np.ndarray:
     """The chunks of the vectors' codes as whole numbers, one column per table."""
     bits = min(CHUNK_BITS, projection.shape[1])
     signs = (centred @ projection >= 0)[:, :projection.shape[1] // bits * bits]
-    return signs.reshape(len(centred), -1, bits) @ (1 << np.arange(bits))
+    return (signs.reshape(len(centred), -1, bits) @ (1 << np.arange(bits))).astype(np.int16)
 
 
-def learn_tables(vectors: np.ndarray, least: float) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Centre and projections whose chunks let pairs of cosine `least` meet."""
+def learn_tables(vectors: np.ndarray, least: float) -> tuple[np.ndarray, list[np.ndarray], int]:
+    """Centre and projections whose chunks let pairs of cosine `least` meet, and the most bits in which such pairs differ."""
     vectors, rng = vectors_apart(vectors), np.random.default_rng(1)
     # Pairs at the threshold: half of them differ in any direction, half in those in which the vectors differ.
     x = vectors[rng.integers(0, len(vectors), 4000)]
@@ -75,16 +80,18 @@ def learn_tables(vectors: np.ndarray, least: float) -> tuple[np.ndarray, list[np
     away -= np.einsum("ij,ij->i", away, x)[:, None] * x
     y = least * x + np.sqrt(1 - least**2) * away / np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-300)
     for centre in (vectors.mean(axis=0), np.zeros(vectors.shape[1])):
-        projections, missed = [], np.ones(len(x), dtype=bool)
+        projections, missed, differ = [], np.ones(len(x), dtype=bool), np.zeros(len(x), dtype=int)
         while missed.mean() > MISSED:
             projections.append(learn_rotation(vectors - centre, len(projections)))
-            agree = chunk_values(x - centre, projections[-1]) == chunk_values(y - centre, projections[-1])
+            change = chunk_values(x - centre, projections[-1]) ^ chunk_values(y - centre, projections[-1])
+            agree = change == 0
             if centre.any() and agree.mean() < FEWEST_AGREE:
                 break
             missed &= ~agree.any(axis=1)
+            differ += np.bitwise_count(change).sum(axis=1, dtype=int)
         else:
             break
-    return centre, projections
+    return centre, projections, int(differ.max())
 
 
 def _unit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,11 +119,63 @@ def _coded(centre: np.ndarray, projections: list[np.ndarray]):
             if units:
                 centred = np.stack([np.pad(x, (0, len(centre) - len(x))) for x in units]) - centre
                 chunks = np.hstack([chunk_values(centred, x) for x in projections])
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(chunks), pa.list_(pa.int64()))],
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(chunks), pa.list_(pa.int16()))],
                                                  ["id", "label", "unit", "copies", "chunks"])
     return run
 
 
+def _close(farthest: int):
+    """Sorted rows of (bucket, id, chunks) to the ids of those that differ in at most `farthest` bits from another row of
+    their bucket. All rows of a bucket of more than `CROWD` count."""
+    def close(buckets: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        found, i, step = np.zeros(len(buckets), dtype=bool), np.arange(len(buckets)), 1
+        while len(i := i[i < len(buckets) - step]) and len(i := i[buckets[i] == buckets[i + step]]):
+            a = i[~(found[i] & found[i + step])]
+            a = a[np.bitwise_count(codes[a] ^ codes[a + step]).sum(axis=1, dtype=int) <= farthest]
+            found[a] = found[a + step] = True
+            step += 1
+        return found
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def result(ids: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(np.unique(ids))], ["id"])
+
+        # The last bucket of a batch may go on in the next one. Of a crowded one, only its number is kept.
+        rest, crowded = None, None
+        for batch in batches:
+            if not len(batch):
+                continue
+            buckets, ids = batch["bucket"].to_numpy(), batch["id"].to_numpy()
+            codes = batch["chunks"].flatten().to_numpy().reshape(len(batch), -1)
+            codes = np.pad(codes, ((0, 0), (0, -codes.shape[1] % 4))).view(np.int64)
+            if crowded is not None:
+                more = np.searchsorted(buckets, crowded, "right")
+                yield result(ids[:more])
+                buckets, ids, codes = buckets[more:], ids[more:], codes[more:]
+                if not len(ids):
+                    continue
+                crowded = None
+            if rest:
+                buckets, ids, codes = (np.concatenate(x) for x in zip(rest, (buckets, ids, codes)))
+            last = np.searchsorted(buckets, buckets[-1])
+            yield result(ids[:last][close(buckets[:last], codes[:last])])
+            rest = buckets[last:], ids[last:], codes[last:]
+            if len(rest[0]) > CROWD:
+                yield result(rest[1])
+                rest, crowded = None, buckets[-1]
+        if rest:
+            yield result(rest[1][close(rest[0], rest[2])])
+    return run
+
+
+def _with_company(coded: DataFrame, farthest: int) -> DataFrame:
+    """The vectors that may have links, by their codes."""
+    bucket = F.xxhash64(F.length("unit"), "label", "table", "value").alias("bucket")
+    rows = coded.select("*", F.posexplode("chunks").alias("table", "value")).select(bucket, "id", "chunks")
+    close = rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_close(farthest), "id long").distinct()
+    return coded.join(close, "id", "left_semi")
+
+
 def _linked(least: float):
     """Pairs of blocks of one bucket to (id, other, linked): for each vector with links in the other block, how many vectors
     it links to, and the smallest id that the links of the two blocks connect it with.
@@ -188,11 +247,11 @@ def near_embeddings(embeddings: DataFrame, least: float = 0.98, sample: int = SA
         drawn = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("unit").toArrow()["unit"].to_pylist()
         size = max(map(len, drawn), default=8)
         drawn = [np.frombuffer(x) for x in drawn if len(x) == size] or [np.ones(1)]
-        model = learn_tables(np.stack(drawn), least)
+        centre, projections, farthest = learn_tables(np.stack(drawn), least)
         classes = scratch.table(usable.groupBy("label", "unit").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
-        coded = classes.select("id", "label", "unit", "copies").mapInArrow(
-            _coded(*model), "id long, label string, unit binary, copies long, chunks array<long>")
-        links = scratch.table(_links(coded, least, scratch))
+        coded = scratch.table(classes.select("id", "label", "unit", "copies").mapInArrow(
+            _coded(centre, projections), "id long, label string, unit binary, copies long, chunks array<short>"))
+        links = scratch.table(_links(_with_company(coded, farthest), least, scratch))
         groups = connected_components(links.select(F.col("id").alias("a"), F.col("other").alias("b")), scratch)
         linked = links.groupBy("id").agg(F.sum("linked").alias("linked"))
         classes = (classes.join(linked, "id", "left").join(groups, "id", "left")

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -260,3 +261,35 @@ def test_embedding_links_on_uneven_data(spark, kind):
     found = {x.vec_id: x for x in embeddings.near_embeddings(table).collect()}
     count = np.array([found[k].n_links for k in range(len(near))])
     assert (count <= links.sum(axis=1)).all() and count.sum() >= 0.98 * links.sum() > 0
+
+
+def test_only_vectors_with_near_copies_are_compared(spark, monkeypatch):
+    """Vectors without a near copy don't follow their codes to the tables."""
+    def linked(least):
+        def bytes_added(batch):
+            seen.add(batch.nbytes)
+            return batch
+
+        return lambda batches: run(least)(map(bytes_added, batches))
+
+    run, seen = embeddings._linked, spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(embeddings, "_linked", linked)
+    vectors = np.random.default_rng(3).normal(size=(6000, 32))
+    vectors[:20] = vectors[20:40] + 0.01
+    table = spark.createDataFrame([(k, x.tolist(), 1) for k, x in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    assert embeddings.near_embeddings(table).where("n_links = 1").count() == 40
+    assert 0 < seen.value < vectors.nbytes / 2
+
+
+@pytest.mark.parametrize("crowd", [3, 40, 1000])
+def test_close_codes_across_batches(monkeypatch, crowd):
+    """Buckets that go on over several batches, and crowded ones, lose no pair of close codes."""
+    monkeypatch.setattr(embeddings, "CROWD", crowd)
+    rng = np.random.default_rng(1)
+    buckets, codes = np.sort(rng.integers(0, 12, 300) ** 2), rng.integers(0, 4096, (300, 5)).astype(np.int16)
+    codes[::7] = codes[3]
+    rows = pa.RecordBatch.from_arrays([pa.array(buckets), pa.array(np.arange(300)), pa.array(list(codes), pa.list_(pa.int16()))], ["bucket", "id", "chunks"])
+    found = {x for batch in embeddings._close(12)(rows.slice(k, 11) for k in range(0, 300, 11)) for x in batch["id"].to_pylist()}
+    differ = np.bitwise_count(codes[:, None] ^ codes[None]).sum(axis=2) + 99 * (buckets[:, None] != buckets) + 99 * np.eye(300, dtype=int)
+    close = set(np.flatnonzero((differ <= 12).any(axis=1)))
+    assert close <= found and (crowd < 1000 or close == found)
