@@ -53,16 +53,42 @@ def table_views(table: str, records: DataFrame, carry: tuple[str, ...] = ()) ->
     return out
 
 
+def _per_view(rows: DataFrame, views: list[str], name: str) -> DataFrame:
+    """One row for each view in place of one column for each."""
+    return rows.select(*[c for c in rows.columns if c not in views], F.inline(F.array(*[
+        F.struct(F.lit(x).alias("view"), F.col(x).alias(name)) for x in views])))
+
+
+def count_annotations(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Value counts and row counts of all annotation views, per file.
+
+    An exploded view repeats a record's main columns for each item. Their values are counted once for all views,
+    as often as the record has rows in each, so that only the items themselves are exploded.
+    """
+    sizes = {"gkg_main": F.lit(1)} | {f"gkg_{name}": F.greatest(F.size(column), F.lit(1)) for name, (column, _) in V.EXPLODED.items()}
+    views = list(sizes)
+    main = V.gkg_main_view(records.withColumns(sizes), (*FILE, *views))
+    cols = [c for c in main.columns if c not in (*FILE, *views)]
+    counts = [_per_view(P.column_counts(main, cols, FILE, tuple(views)), views, "freq")]
+    for name in V.EXPLODED:
+        items = V.explode_view(records, name, FILE).drop(*cols)
+        counts.append(P.column_counts(items, [c for c in items.columns if c not in FILE], FILE).withColumn("view", F.lit(f"gkg_{name}")))
+    rows = main.groupBy(*FILE).agg(*[F.sum(x).alias(x) for x in views])
+    return reduce(DataFrame.unionByName, counts), _per_view(rows, views, "n_rows")
+
+
 def count_batch(spark: SparkSession, table: str, batch_id: int, live_root: str) -> None:
     """Count the rows and values of every view, for each file that a batch stored."""
     base, folder = f"{live_root}/{table}", f"batch={batch_id}"
     records = live_table(spark, live_root, table).where(F.col("batch") == batch_id)
-    views = table_views(table, records, FILE)
-    counts = [P.column_counts(df, [c for c in df.columns if c not in FILE], FILE).withColumn("view", F.lit(view))
-              for view, df in views.items()]
-    rows = [df.groupBy(*FILE).agg(F.count(F.lit(1)).alias("n_rows")).withColumn("view", F.lit(view)) for view, df in views.items()]
-    reduce(DataFrame.unionByName, counts).write.mode("overwrite").parquet(f"{base}/value_counts/{folder}")
-    reduce(DataFrame.unionByName, rows).write.mode("overwrite").parquet(f"{base}/view_rows/{folder}")
+    if table == "gkg":
+        counts, rows = count_annotations(records)
+    else:
+        (view, df), = table_views(table, records, FILE).items()
+        counts = P.column_counts(df, [c for c in df.columns if c not in FILE], FILE).withColumn("view", F.lit(view))
+        rows = df.groupBy(*FILE).agg(F.count(F.lit(1)).alias("n_rows")).withColumn("view", F.lit(view))
+    counts.write.mode("overwrite").parquet(f"{base}/value_counts/{folder}")
+    rows.write.mode("overwrite").parquet(f"{base}/view_rows/{folder}")
 
 
 def due_windows(spark: SparkSession, live_root: str, tables: list[str], batch_id: int, window_slots: int,
@@ -82,22 +108,23 @@ def due_windows(spark: SparkSession, live_root: str, tables: list[str], batch_id
 
 
 def _columns(spark: SparkSession, live_root: str, tables: list[str]) -> DataFrame:
-    """(view, name, position, column_kind) of the columns of all views: `number`, `time` or `text`."""
+    """(view, name, position, column_kind, number) of the columns of all views. Kinds are `number`, `time` and `text`."""
     rows = []
     for table in tables:
         for view, df in table_views(table, live_table(spark, live_root, table)).items():
             for k, field in enumerate(df.schema):
                 kind = ("number" if isinstance(field.dataType, P.NUMERIC_TYPES) else
                         "time" if isinstance(field.dataType, T.TimestampType) else "text")
-                rows.append((view, field.name, k + 1, kind))
-    return spark.createDataFrame(rows, "view string, name string, position int, column_kind string")
+                rows.append((view, field.name, k + 1, kind, len(rows)))
+    return spark.createDataFrame(rows, "view string, name string, position int, column_kind string, number int")
 
 
 def profile_windows(spark: SparkSession, live_root: str, tables: list[str], windows: list, window_slots: int) -> None:
     """Profile windows from the counts of their files, and store the results in place of earlier ones."""
     start = _window_start(F.col("slot_ts"), window_slots)
-    # Statistics are computed per `column`, which here stands for a column of a view in a window.
-    key = F.concat_ws("/", slot_text("window_start"), "view", "name").alias("column")
+    columns = _columns(spark, live_root, tables)
+    # Statistics are computed per `column`, which here is the number of a column of a view in a window.
+    key = (F.unix_seconds("window_start") * columns.count() + F.col("number")).alias("column")
 
     def merged(part: str) -> DataFrame:
         parts = (live_table(spark, live_root, x, part) for x in tables)
@@ -105,10 +132,9 @@ def profile_windows(spark: SparkSession, live_root: str, tables: list[str], wind
 
     with Scratch(spark, "window-profiles") as scratch:
         sizes = merged("view_rows").groupBy("window_start", "view").agg(F.sum("n_rows").alias("n_rows"))
-        names = scratch.table(sizes.join(F.broadcast(_columns(spark, live_root, tables)), "view").select(key, "*"))
-        values = merged("value_counts").withColumnRenamed("column", "name")
-        values = values.groupBy(key, "value", "x", "whole").agg(F.sum("freq").alias("freq"))
-        values = scratch.table(values.join(names.select("column", "column_kind"), "column"))
+        names = scratch.table(sizes.join(F.broadcast(columns), "view").select(key, "*"))
+        values = merged("value_counts").withColumnRenamed("column", "name").join(F.broadcast(columns), ["view", "name"])
+        values = scratch.table(values.groupBy(key, "column_kind", "value", "x", "whole").agg(F.sum("freq").alias("freq")))
 
         numbers, texts = (values.where(F.col("column_kind") == x) for x in ("number", "text"))
         distinct = scratch.table(P.distinct_of_counts(values, names))

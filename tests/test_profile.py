@@ -88,6 +88,24 @@ def test_cumulative_counts_with_many_buckets(spark):
     assert got == {1.0: 0, 2.0: 1, 3.0: 3, 5.0: 7, 7.0: 9, 9.0: 12}
 
 
+def test_values_at_positions_of_repeated_values(spark):
+    """Groups that span several sorted parts, and parts with several batches; equal values needn't be combined first."""
+    rng = np.random.default_rng(3)
+    rows = [(g, float(x), int(f)) for g, n in (("a", 900), ("b", 1), ("c", 300)) for x, f in zip(rng.integers(0, 50, n), rng.integers(1, 4, n))]
+    counts = spark.createDataFrame(rows, "column string, x double, freq long")
+    batch = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 70)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        found = {(r.column, r.p): r.q for r in P._exact_quantiles(counts, P.QUANTILES).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", True)
+    for g in "abc":
+        values = np.repeat(*np.array([(x, f) for c, x, f in rows if c == g], dtype=int).T)
+        assert [found[g, p] for p in P.QUANTILES] == pytest.approx(np.quantile(values, P.QUANTILES))
+
+
 def test_correlations(xy):
     assert by_column(P.pearson(xy, ["x", "y"]), "column_a")["x"].pearson == pytest.approx(
         0.737043, rel=1e-5)

@@ -12,7 +12,7 @@ from feedlens.streaming import continuity as C
 from feedlens.streaming import ingest as L
 from feedlens.operators import profile as P
 from feedlens.operators import views as V
-from feedlens.streaming.window_profile import profile_stream, read_window_profiles
+from feedlens.streaming.window_profile import FILE, count_annotations, profile_stream, read_window_profiles
 
 LINE = "source_file string, line_no bigint, line string"
 
@@ -153,3 +153,25 @@ def test_window_profiles_equal_batch_profiles(spark, work, root_odd):
                 (P.extreme_values(df, numeric), mine["extreme_values"]),
                 (P.numeric_histogram(df, numeric), mine["histogram"].where("column_kind = 'number'"))]:
             assert _rows(expected, *expected.columns) == _rows(rows, *expected.columns)
+
+
+def test_main_columns_of_annotations_are_counted_once(spark):
+    """Exploded views repeat a record's main columns; their values are counted without exploding them."""
+    # Made-up annotation records with several themes and places, or none.
+    rows = []
+    for k, (themes, places) in enumerate([("TAX;WAR;TAX;", 2), ("", 0), ("WAR;", 1), ("", 3)]):
+        fields = [""] * 27
+        fields[:5] = [f"20240304001500-{k}", "20240304001500", "1", f"site{k % 2}.example", f"https://site.example/{k}"]
+        fields[7], fields[15] = themes, f"{k % 2}.5,1,2,3,4,5,60"
+        fields[9] = ";".join(f"4#Town {x}#FR#FR01#{x}.5#2.25#77" for x in range(places))
+        rows.append(("20240304001500.gkg.csv", k + 1, "\t".join(fields)))
+    records = I.clean_table("gkg", spark.createDataFrame(rows, LINE))[0].cache()
+    assert records.count() == 4
+    counts, sizes = count_annotations(records)
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("column, V2DocumentIdentifier,") == 1
+    found = {(r.view, r.n_rows) for r in sizes.collect()}
+    assert {("gkg_main", 4), ("gkg_themes", V.explode_themes(records).count()), ("gkg_locations", 7)} <= found
+    for view, df in {"gkg_main": V.gkg_main_view(records, FILE), "gkg_locations": V.explode_view(records, "locations", FILE)}.items():
+        expected = P.column_counts(df, [c for c in df.columns if c not in FILE], FILE)
+        assert _rows(expected, *expected.columns) == _rows(counts.where(F.col("view") == view), *expected.columns)
