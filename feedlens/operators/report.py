@@ -3,8 +3,8 @@
 A profile is a dict from family name to a small DataFrame. The view is written once
 as a Parquet table under the shared checkpoint folder, so the families rescan that copy,
 reading only the columns each needs, instead of re-running the cleaning. Its values are counted
-once too: distinct, frequent and extreme values, histograms, URL parts and uniformity all come from the
-stored counts.
+once too: column kinds, distinct, frequent and extreme values, moments, quantiles, histograms, URL parts and
+uniformity all come from the stored counts.
 """
 
 from __future__ import annotations
@@ -75,32 +75,35 @@ def describe_columns(columns: list[str]) -> dict[str, str]:
     return {c: DESCRIPTIONS.get(c, _words(c)) for c in columns}
 
 
-def profile_view(df: DataFrame, settings: ProfileSettings) -> dict[str, DataFrame]:
+def profile_view(df: DataFrame, settings: ProfileSettings, counts: DataFrame | None = None) -> dict[str, DataFrame]:
     """All statistic families of one view. `settings.order` names a total row order
-    (for samples and monotonicity); order columns are not profiled themselves."""
+    (for samples and monotonicity); order columns are not profiled themselves. `counts` are the
+    view's stored `column_counts`, if the caller has them."""
     order = list(settings.order)
     view = stage_table(df, "profile-view")
     cols = [c for c in view.columns if c not in order]
     data = view.select(*cols)
-    kinds = P.column_kinds(data)
+    if counts is None:
+        counts = stage_table(P.column_counts(data, cols), "value-counts")
+    kinds = P.column_kinds(data, counts=counts)
     kind_of = {r["column"]: r["kind"] for r in kinds.collect()}
     numeric = [c for c in cols if kind_of[c] == "numeric"]
     times = [c for c in cols if kind_of[c] == "datetime"]
     bools = [c for c in cols if kind_of[c] == "boolean"]
     texts = [c for c in cols if kind_of[c] in ("categorical", "url")]
     urls = [c for c in cols if kind_of[c] == "url"]
-    counts = stage_table(P.column_counts(data, cols), "value-counts")
+    repeated = stage_table(P.repeated_rows(data), "repeated-rows")
 
     out: dict[str, DataFrame] = {
-        "overview": P.overview(data, kinds),
+        "overview": P.overview(data, kinds, repeated),
         "column_kinds": kinds,
         "frame_info": P.frame_info(data),
         "missing": P.missing(data),
         "distinct": P.distinct_stats(data, counts=counts),
     }
     if numeric:
-        out["numeric"] = P.numeric_summary(data, numeric)
-        out["quantiles"] = P.quantiles(data, numeric)
+        out["numeric"] = P.numeric_summary(data, numeric, counts)
+        out["quantiles"] = P.quantiles(data, numeric, counts=counts)
         out["histogram"] = P.numeric_histogram(data, numeric, settings.max_bins, counts)
         out["extreme_values"] = P.extreme_values(data, numeric, settings.extremes, counts)
     if len(numeric) >= 2:
@@ -119,14 +122,14 @@ def profile_view(df: DataFrame, settings: ProfileSettings) -> dict[str, DataFram
         out["url"] = P.url_top_parts(data, urls, settings.top_values, counts)
     targets = [t for t in settings.targets if t in numeric + times]
     if targets:
-        out["interactions"] = P.interactions(data, targets, numeric + times, settings.max_bins)
+        out["interactions"] = P.interactions(data, targets, numeric + times, settings.max_bins, counts)
     if settings.uniformity:
         tested = cols if settings.uniformity_categories else numeric + times
         if tested:
             out["uniformity"] = P.uniformity(data, tested, settings.uniform_threshold,
                                              settings.max_bins, counts)
     first = [F.col(c).asc_nulls_first() for c in cols]
-    out["duplicates"] = P.duplicates(data, first, settings.duplicates)
+    out["duplicates"] = P.duplicates(data, first, settings.duplicates, repeated)
     if order:
         out["samples"] = P.samples(view, order, settings.samples)
         if numeric:
@@ -137,11 +140,11 @@ def profile_view(df: DataFrame, settings: ProfileSettings) -> dict[str, DataFram
 def view_alerts(df: DataFrame, settings: ProfileSettings) -> DataFrame:
     """The alerts of one view, without the statistics that no alert needs."""
     view = stage_table(df, "profile-view")
-    kinds = P.column_kinds(view)
     numeric = P.numeric_columns(view)
     counts = stage_table(P.column_counts(view, view.columns), "value-counts")
+    kinds = P.column_kinds(view, counts=counts)
     out = {"overview": P.overview(view, kinds), "column_kinds": kinds, "missing": P.missing(view),
-           "distinct": P.distinct_stats(view, counts=counts), "numeric": P.numeric_summary(view, numeric),
+           "distinct": P.distinct_stats(view, counts=counts), "numeric": P.numeric_summary(view, numeric, counts),
            "pearson": P.pearson(view, numeric)}
     tested = [c for c in view.columns if settings.uniformity_categories or not isinstance(
         view.schema[c].dataType, (T.StringType, T.BooleanType))]

@@ -23,7 +23,7 @@ from feedlens.session import cut_lineage, stage_table, work_dir
 from feedlens.sources.profile_sink import load_meta, load_profile, save_profile
 
 STORED_ORDER = ("slot_ts", "source_file", "line_no")
-VIEWS_AT_ONCE = 4
+VIEWS_AT_ONCE = 6
 TITLES = {
     "events": "Events", "mentions": "Mentions", "gkg_main": "Annotations",
     "gkg_locations": "Annotation locations", "gkg_counts": "Annotation counts",
@@ -39,9 +39,9 @@ def _span_label(df: DataFrame, time_col: str) -> str:
 
 
 def profile_and_save(spark: SparkSession, df: DataFrame, view: str, time_col: str,
-                     dest: str, order: tuple[str, ...] = ()) -> DataFrame:
+                     dest: str, order: tuple[str, ...] = (), counts: DataFrame | None = None) -> DataFrame:
     settings = replace(R.PRESETS[view], order=order)
-    families = R.profile_view(df, settings)
+    families = R.profile_view(df, settings, counts)
     label = _span_label(df, time_col)
     profiled = [c for c in df.columns if c not in order]
     return save_profile(spark, families, dest, view, label,
@@ -71,6 +71,23 @@ def annotation_views(gkg: DataFrame) -> dict[str, tuple[DataFrame, tuple[str, ..
     return {"gkg_main": (V.gkg_main_view(gkg, STORED_ORDER), STORED_ORDER)} | exploded
 
 
+def annotation_counts(gkg: DataFrame) -> dict[str, DataFrame]:
+    """Stored value counts of each annotation view.
+
+    An exploded view repeats a record's main columns for each item. Their values are counted once for all views, as
+    often as the record has rows in each, so that only the items themselves are exploded.
+    """
+    sizes = V.annotation_sizes()
+    main = V.gkg_main_view(gkg.withColumns(sizes), tuple(sizes))
+    cols = [c for c in main.columns if c not in sizes]
+    shared = stage_table(P.column_counts(main, cols, weights=tuple(sizes)), "value-counts")
+    counts = {view: shared.select("column", "value", "x", "whole", F.col(view).alias("freq")) for view in sizes}
+    for name in V.EXPLODED:
+        items = V.explode_view(gkg, name).drop(*cols)
+        counts[f"gkg_{name}"] = counts[f"gkg_{name}"].unionByName(stage_table(P.column_counts(items, items.columns), "value-counts"))
+    return counts
+
+
 def all_views(spark: SparkSession, root: str) -> dict[str, tuple[DataFrame, tuple[str, ...]]]:
     """The eight profiled views with their stored order; annotations are cleaned once."""
     return {
@@ -89,8 +106,10 @@ def _each_view(views: dict, job) -> DataFrame:
 def profile_gkg(spark: SparkSession, root: str) -> DataFrame:
     """Main view and the five exploded views; the cleaned records are written once."""
     dest = work_dir(spark, "profiles")
-    views = annotation_views(stage_table(feed.ingest_gkg(spark, root), "gkg-records"))
-    return _each_view(views, lambda view, df, order: profile_and_save(spark, df, view, "V21DATE", dest, order))
+    gkg = stage_table(feed.ingest_gkg(spark, root), "gkg-records")
+    counts = annotation_counts(gkg)
+    return _each_view(annotation_views(gkg), lambda view, df, order: profile_and_save(
+        spark, df, view, "V21DATE", dest, order, counts[view]))
 
 
 def profile_sink(spark: SparkSession, root: str) -> DataFrame:

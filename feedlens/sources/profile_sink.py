@@ -42,7 +42,8 @@ def save_profile(spark: SparkSession, families: dict[str, DataFrame], dest: str,
 
 
 def _row_counts(spark: SparkSession, index: list[tuple]) -> DataFrame:
-    counts = [(family, spark.read.parquet(path).count()) for _, _, family, path in index]
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        counts = list(pool.map(lambda saved: (saved[2], spark.read.parquet(saved[3]).count()), index))
     return spark.createDataFrame(counts, "family string, rows bigint")
 
 

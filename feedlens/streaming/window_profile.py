@@ -65,7 +65,7 @@ def count_annotations(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     An exploded view repeats a record's main columns for each item. Their values are counted once for all views,
     as often as the record has rows in each, so that only the items themselves are exploded.
     """
-    sizes = {"gkg_main": F.lit(1)} | {f"gkg_{name}": F.greatest(F.size(column), F.lit(1)) for name, (column, _) in V.EXPLODED.items()}
+    sizes = V.annotation_sizes()
     views = list(sizes)
     main = V.gkg_main_view(records.withColumns(sizes), (*FILE, *views))
     cols = [c for c in main.columns if c not in (*FILE, *views)]

@@ -230,3 +230,28 @@ def test_spearman_ranks_each_pair_on_its_complete_rows(spark):
         both = table[[r.column_a, r.column_b]].dropna().rank()
         assert r.n == len(both)
         assert r.spearman is None if "d" in (r.column_a, r.column_b) else r.spearman == pytest.approx(both.corr().iloc[0, 1])
+
+
+def test_statistics_from_value_counts(spark):
+    """The same as from the rows. A constant has no spread, though its sum divided by its number is rounded."""
+    rows = [(0.1, k % 4 / 3, k, "http://a.example/", None) for k in range(1, 4)] + [(0.1, None, 2 ** 60, None, None)] * 3
+    df = spark.createDataFrame(rows, "same double, x double, id long, url string, none string")
+    counts, numbers = P.column_counts(df, df.columns), ["same", "x", "id"]
+    for found in (P.numeric_summary, P.quantiles):
+        expected, got = by_column(found(df, numbers)), by_column(found(df, numbers, counts=counts))
+        for c in numbers:
+            assert all(a == b or a == pytest.approx(b, rel=1e-9) for a, b in zip(got[c], expected[c])), (got[c], expected[c])
+    assert by_column(P.column_kinds(df)) == by_column(P.column_kinds(df, counts=counts))
+    cells = [sorted(P.interactions(df, ["x"], numbers, counts=c).collect()) for c in (None, counts)]
+    assert cells[0] and cells[0] == cells[1]
+
+
+def test_monotonicity_with_nan_and_gaps(spark):
+    """NaN is above all numbers and equal to itself, also where ranges meet."""
+    nan = math.nan
+    rows = [(k, *x) for k, x in enumerate([(1.0, nan, nan), (None, nan, 3.0), (2.0, 5.0, None), (nan, None, nan), (nan, 4.0, 1.0)])]
+    df = spark.createDataFrame(rows, "k long, up double, down double, wave double")
+    for ranges in (1, 3, 5):
+        got = by_column(P.monotonicity(df, ["up", "down", "wave"], ["k"], ranges=ranges))
+        assert [(got[c].monotonic, got[c].strict) for c in ("up", "down", "wave")] == [
+            ("increasing", False), ("decreasing", False), ("none", False)]

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+from feedlens.operators import ingest as I
 from feedlens.operators import profile as P
 from feedlens.operators import report as R
 from feedlens.plans import reports
@@ -85,3 +86,19 @@ def test_a_profile_counts_its_values_once(spark):
         assert files and all("value-counts" in x for x in files), name
     plan = families["top_values"]._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("freq") and "count(1) AS freq" not in plan
+
+
+def test_main_columns_of_exploded_views_are_counted_once(spark):
+    """From records, not from the exploded rows; a record with an empty list still has a row in each view."""
+    rows = []
+    for k, themes in enumerate(["WAR;TAX;WAR;", "", "TAX;"]):
+        fields = [f"20240304001500-{k}", "20240304001500", "1", f"site{k % 2}.example", f"https://site.example/{k}"] + [""] * 22
+        fields[7], fields[15] = themes, f"{k % 2}.5,1,2,3,4,5,60"
+        rows.append(("20240304001500.gkg.csv", k + 1, "\t".join(x or " " for x in fields)))
+    gkg = I.ingest_gkg(spark.createDataFrame(rows, "source_file string, line_no int, line string")).localCheckpoint()
+    assert gkg.count() == 3
+    counts = reports.annotation_counts(gkg)
+    for view, (df, order) in reports.annotation_views(gkg).items():
+        data = df.drop(*order)
+        expected = P.column_counts(data, data.columns)
+        assert sorted(map(str, counts[view].collect())) == sorted(map(str, expected.collect())), view
