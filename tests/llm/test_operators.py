@@ -1,5 +1,6 @@
 """Each corpus operator against a brute-force version, on small and odd tables."""
 
+import json
 import hashlib
 import os
 import re
@@ -128,6 +129,44 @@ def test_token_files_round_trip(request, spark, tmp_path, table):
         start += len(ids)
 
 
+@pytest.mark.parametrize("change", [
+    None, lambda x: x["normalizer"]["normalizers"].pop(), lambda x: x["model"].update(end_of_word_suffix=None),
+    lambda x: x["added_tokens"][0].update(content="the")])
+def test_words_encoded_by_the_model_alone_equal_the_library(change):
+    definition = json.loads(tokenizer_file("word_bpe_49k.json"))
+    if change:
+        change(definition)
+    definition = json.dumps(definition)
+    # Made-up texts.
+    texts = ["The théâtre's ÉTÉ, don't we'll 'tis STRASSE Straße", "", "a|b <|endoftext|> <|EndOfText|> x1y22 é e\u0301 H\u0331",
+             "Ünder×über÷all naïve-ÿ Þorn ŸES другие слова 漢字 µm ªº", "there other bathe The the"]
+    raw = [x.encode() for x in texts]
+    known, library = token_store.WordIds(definition), Tokenizer.from_str(definition)
+    assert known.has_words == (change is None)
+    for _ in range(2):
+        ids, rows = known.encode(np.frombuffer(b"".join(raw), dtype=np.uint8), np.cumsum([0, *map(len, raw)]))
+        assert [ids[a:b].tolist() for a, b in zip(rows, rows[1:])] == [library.encode(x, add_special_tokens=False).ids for x in texts]
+
+
+def test_reading_token_files_moves_no_shard(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "one two"), (2, None)], "doc_id long, text string")
+    token_store.write_tokens(docs, f"file://{tmp_path}/tokens", tokenizer_file("word_bpe_49k.json").decode(), 1)
+    # As for tables too large to be sent to every task.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = token_store.read_tokens(spark, f"file://{tmp_path}/tokens")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_pairs_are_found_alike_in_large_vocabularies():
+    symbols = np.random.default_rng(5).integers(0, 6, 3_000).astype(np.int32)
+    few, many = (token_store._by_pair(symbols, np.arange(len(symbols) - 1), most) for most in (6, 1 << 30))
+    assert all(np.array_equal(a, b) for a, b in zip(few, many))
+
+
 def test_a_range_of_a_shard_decodes_alone():
     rng = np.random.default_rng(3)
     ids = rng.integers(0, 900, (10, 4))[rng.integers(0, 10, 5_000)].ravel().astype(np.int32)
