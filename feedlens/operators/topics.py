event_emotions: read annotations once and join whole documents to their kinds of events

Symptom: event_emotions shuffled about eight times the bytes it read.
Evidence: four parts of the report each cleaned the annotations again, and two of them moved one row per document and emotion under the document's address. On 0.06 GB of tables: 463 MB of shuffle written and 530 read, 473,630 rows read, 557 JVM CPU seconds a GB.
Fix: documents join the event codes that they cover once, with their scores in one row, and are split into emotions only where sums per code and emotion are built. The means over all documents come from the same sums, and the separate count of documents is gone.
Effect: at 1 GB of input CPU 1136 -> 448 s, shuffle 7.11 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 0.88 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 672 -> 213 MB; at 6 GB of input CPU 5187 -> 1577 s, shuffle 41.76 -> 7.84 GB, spill 8.29 -> 0.00 GB, read 9.26 -> 5.31 GB, longest task 53 -> 15 s, peak JVM execution memory of a task 1112 -> 487 MB; with hot keys, at 1 GB of input CPU 1125 -> 436 s, shuffle 7.11 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 0.88 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 672 -> 213 MB.

@@ -83,23 +83,24 @@ def event_emotions(events: DataFrame, mentions: DataFrame, gkg: DataFrame) -> Da
     `gkg` has `V2GCAM`: the word count `wc` and the matching words per emotion (keys starting with `c`). A density is
     their ratio, 0 for an emotion that a document doesn't list. Documents without a word count are left out.
     """
+    codes = events.where("EventRootCode IS NOT NULL").select("GLOBALEVENTID", "EventRootCode").distinct()
+    covered = (mentions.where("MentionType = '1'").select("GLOBALEVENTID", F.col("MentionIdentifier").alias("V2DocumentIdentifier"))
+               .join(codes, "GLOBALEVENTID"))
+    # Each document also counts once without a code, which gives the means over all documents.
+    kinds = covered.select("V2DocumentIdentifier", F.explode(F.array("EventRootCode", F.lit(None))).alias("event_root_code")).distinct()
     scored = gkg.select("V2DocumentIdentifier", emotion_scores(F.col("V2GCAM")).alias("scores"))
     words = F.aggregate(F.filter("scores", lambda x: x["key"] == "wc"), F.lit(0.0), lambda n, x: n + x["number"])
-    documents = scored.withColumn("words", words).where("words > 0")
     emotions = F.filter("scores", lambda x: x["key"].startswith("c"))
-    # Documents under one address count together from here on: their number and summed densities.
-    sizes = documents.groupBy("V2DocumentIdentifier").agg(F.count(F.lit(1)).alias("n"))
-    densities = (documents.select("V2DocumentIdentifier", "words", F.explode(emotions).alias("x"))
-                 .groupBy("V2DocumentIdentifier", F.col("x.key").alias("dimension"))
-                 .agg(F.sum(F.col("x.number") / F.col("words")).alias("density")))
-    kinds = (mentions.where("MentionType = '1'").select("GLOBALEVENTID", F.col("MentionIdentifier").alias("V2DocumentIdentifier")).distinct()
-             .join(events.where("EventRootCode IS NOT NULL").select("GLOBALEVENTID", F.col("EventRootCode").alias("event_root_code")).distinct(),
-                   "GLOBALEVENTID").select("V2DocumentIdentifier", "event_root_code").distinct())
-    covering = kinds.join(sizes, "V2DocumentIdentifier").groupBy("event_root_code").agg(F.sum("n").alias("n_documents"))
-    per_kind = densities.join(kinds, "V2DocumentIdentifier").groupBy("event_root_code", "dimension").agg(F.sum("density").alias("density"))
-    n_all = documents.count()
-    overall = densities.groupBy("dimension").agg((F.sum("density") / F.lit(max(n_all, 1))).alias("overall"))
-    mean = F.col("density") / F.col("n_documents")
-    return per_kind.join(covering, "event_root_code").join(overall, "dimension").select(
-        "event_root_code", "dimension", "n_documents", mean.alias("mean_density"),
-        (mean / F.nullif("overall", F.lit(0.0))).alias("lift"))
+    documents = scored.select("V2DocumentIdentifier", words.alias("words"), emotions.alias("emotions"))
+    # The item without a key stands for the document itself.
+    items = F.concat(F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(0.0).alias("number"))), "emotions")
+    sums = (documents.join(kinds, "V2DocumentIdentifier", "left")
+            .select("event_root_code", "words", F.explode(F.when(F.col("words") > 0, items)).alias("x"))
+            .groupBy("event_root_code", F.col("x.key").alias("dimension"))
+            .agg(F.sum(F.col("x.number") / F.col("words")).alias("density"), F.count(F.lit(1)).alias("n")))
+    n_documents = F.max(F.when(F.col("dimension").isNull(), F.col("n"))).over(Window.partitionBy("event_root_code"))
+    means = sums.withColumn("n_documents", n_documents).withColumn("mean_density", F.col("density") / F.col("n_documents"))
+    overall = F.max(F.when(F.col("event_root_code").isNull(), F.col("mean_density"))).over(Window.partitionBy("dimension"))
+    return (means.withColumn("lift", F.col("mean_density") / F.nullif(overall, F.lit(0.0)))
+            .where("event_root_code IS NOT NULL AND dimension IS NOT NULL")
+            .select("event_root_code", "dimension", "n_documents", "mean_density", "lift"))

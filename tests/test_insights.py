@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from feedlens.operators import network
+from feedlens.operators import network, topics
 from feedlens.plans import insights, insights_sql
 from tests.compare import compare, duck
 
@@ -59,3 +59,28 @@ def test_entity_scores(spark):
 def test_entity_scores_sum_to_one(spark, root01):
     scores = [r.score for r in insights.entity_influence(spark, root01).collect()]
     assert sum(scores) == pytest.approx(1, abs=1e-3)
+
+
+def test_emotions_of_odd_documents(spark):
+    """Repeated records count again, repeated mentions don't; documents without address or mention count in all."""
+    events = spark.createDataFrame([(1, "01"), (1, "01"), (1, "02"), (2, "01"), (3, None), (None, "03")],
+                                   "GLOBALEVENTID long, EventRootCode string")
+    mentions = spark.createDataFrame(
+        [(1, "1", "a"), (1, "1", "a"), (2, "1", "a"), (2, "1", "b"), (3, "1", "c"), (None, "1", "c"), (1, "2", "c"), (1, "1", None),
+         (2, "1", "d")], "GLOBALEVENTID long, MentionType string, MentionIdentifier string")
+    gkg = spark.createDataFrame(
+        [("a", "wc:10,c1:5,c1:1"), ("a", "wc:10,c1:2,x2:4"), ("b", "wc:4,c2:1,c3:0"), ("c", "wc:10,c1:10"), (None, "wc:5,c2:5"),
+         ("d", "wc:8"), ("a", "wc:0,c1:3"), ("b", "c1:3"), ("b", None), (None, None)], "V2DocumentIdentifier string, V2GCAM string")
+    want = {("01", "c1"): (4, 0.8 / 4, (0.8 / 4) / (1.8 / 6)), ("01", "c2"): (4, 0.25 / 4, (0.25 / 4) / (1.25 / 6)),
+            ("01", "c3"): (4, 0.0, None), ("02", "c1"): (2, 0.8 / 2, (0.8 / 2) / (1.8 / 6))}
+    got = {(r[0], r[1]): tuple(r[2:]) for r in topics.event_emotions(events, mentions, gkg).collect()}
+    assert got.keys() == want.keys()
+    for key, row in want.items():
+        assert got[key] == pytest.approx(row), key
+    assert topics.event_emotions(events, mentions, gkg.limit(0)).count() == 0
+
+
+def test_emotions_read_annotations_once(spark, root01):
+    """One read finds the records, one the lines that continue them."""
+    text = insights.event_emotions(spark, root01)._jdf.queryExecution().executedPlan().toString()
+    assert text.count("gkg_lines.parquet") == 2
