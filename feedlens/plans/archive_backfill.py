@@ -58,7 +58,7 @@ def load_archives(spark: SparkSession, folder: str, store_root: str, table: str,
             {x: F.lit(0).cast("long") for x in ("records_stored", "records_rejected")})
         if paths:
             content = scratch.table(read_archives(spark, paths))
-            found = content.where("line_no IS NULL").select("source_file", "whole")
+            found = scratch.table(content.where("line_no IS NULL").select("source_file", "whole"))
             files = scratch.table(wanted.join(found.where("whole"), "source_file", "left_semi").select("source_file", "slot_date"))
             lines = content.where("line_no IS NOT NULL").select("source_file", "line_no", "line")
             counts = load_files(table, lines, files, base, scratch, put).select(

@@ -45,12 +45,13 @@ def load_files(table: str, lines: DataFrame, files: DataFrame, base: str, scratc
     """Clean `lines`, which are all lines of `files` (source_file, slot_date), and store accepted rows and rejects
     under `base` in place of those files' earlier ones, by `put`. Returns `files` with accepted and rejected."""
     spark, stored = lines.sparkSession, files
+    in_days = F.col("slot_date").isin([x["slot_date"] for x in files.select("slot_date").distinct().collect()])
     parts = {"accepted": "records", "rejected": "rejects"}
     for (count, part), rows in zip(parts.items(), I.clean_table(table, lines)):
         rows = rows.withColumn("slot_date", utc_date(slot_from_file_name("source_file")))
         put(rows, files, f"{base}/{part}", scratch)
         counts = (store.scan(spark, f"{base}/{part}", ["source_file", "slot_date"], schema=rows.schema)
-                  .join(files, ["source_file", "slot_date"], "left_semi")
+                  .where(in_days).join(files, ["source_file", "slot_date"], "left_semi")
                   .groupBy("source_file").agg(F.count(F.lit(1)).alias(count)))
         stored = stored.join(counts, "source_file", "left").fillna(0, [count])
     return stored

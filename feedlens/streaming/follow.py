@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.parse import utc_date
 from feedlens.plans.archive_backfill import archive_report, ledger, load_archives
-from feedlens.schemas import TABLES
+from feedlens.schemas import TABLE_SUFFIX, TABLES
 from feedlens.sources import store
 from feedlens.sources.manifest import feed_file, slot_interval, update_manifest
 
@@ -49,13 +49,13 @@ def follow_notices(notices: DataFrame, batch_id: int, archives: str, store_root:
     if not days:
         return
     retried = {max(days) - timedelta(days=k) for k in range(retry_days)}
-    pattern = "{" + ",".join(sorted(f"{x:%Y%m%d}" for x in days | retried)) + "}*.zip"
+    pattern = "{" + ",".join(sorted(f"{x:%Y%m%d}" for x in days | retried)) + "}*"
 
     def load(table: str) -> None:
         asked = wanted.where(F.col("table_name") == table).drop("table_name")
         lacking = ledger(spark, store_root, table).where(F.col("slot_date").isin(list(retried)) & (F.col("status") != "stored"))
         load_archives(spark, archives, store_root, table, asked.unionByName(lacking.select(*asked.columns)).distinct(),
-                      pattern, store.append_files)
+                      f"{pattern}.{TABLE_SUFFIX[table]}.zip", store.append_files)
 
     with ThreadPoolExecutor(max_workers=len(TABLES)) as pool:
         list(pool.map(load, TABLES))

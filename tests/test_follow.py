@@ -74,3 +74,18 @@ def test_a_batch_that_fails_half_way_is_made_good(feed, monkeypatch, lost):
         feed.run()
     monkeypatch.setattr(store, "append_files", whole)
     assert feed.run() == ({"2345": (False, "missing", 0, 0), "0000": (True, "stored", 2, 1)}, [1, 2])
+
+
+def test_other_days_are_not_read(spark, feed, tmp_path):
+    """What a batch stored is counted in its own days, however much the live table holds besides."""
+    feed.publish(SLOTS[1], [1, 2])
+    feed.notice(SLOTS[1])
+    for part in ("records", "rejects"):
+        other_day = tmp_path / "work" / "live" / "events" / part / "slot_date=2020-01-01"
+        other_day.mkdir(parents=True)
+        # Made-up content that no reader can open.
+        (other_day / "part-0.parquet").write_bytes(b"not a table")
+    live = follow.follow_feed(spark, f"{tmp_path}/notices", str(feed.folder), feed.work)
+    got = {(x.slot_ts.strftime("%H%M"), x.status, x.records_stored, x.records_rejected)
+           for x in follow.followed_archives(spark, live).collect()}
+    assert got == {("2345", "missing", 0, 0), ("0000", "stored", 2, 1)}
