stream_hourly_counts: merge earlier lines only into files that grew, and read the ledger once

Symptom: stream_hourly_counts read its lines about eight times and ran some thirty small stages for each batch and table.
Evidence: every batch after the first compared its lines with all stored lines of the same days and shuffled both, although no file had come in parts. Hourly counts joined the ledger of files with itself and then again with the hours to update. On 9 MB of tables: 275,009 rows read, 182 stages, 32.4 MB shuffled, 60 CPU seconds.
Fix: the ledger tells which files of a batch are known already; without any, the lines are stored as they came. Accepted and rejected rows per file are counted in one grouping, and hours are updated from one read of the ledger.
Effect: at 1 GB of input CPU 1080 -> 950 s, shuffle 3.08 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 5.50 -> 4.58 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 2793 -> 2218 s, shuffle 18.45 -> 12.61 GB, spill 0.00 -> 0.00 GB, read 33.04 -> 27.65 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 789 -> 789 MB; with hot keys, at 1 GB of input CPU 1095 -> 1116 s, shuffle 3.08 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 4.59 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -36,33 +36,35 @@ from feedlens.sources.manifest import slot_text
 
 LINE_VERSIONS = T.StructType([*S.LINES_SCHEMA.fields, T.StructField("batch", T.LongType()),
                               T.StructField("slot_day", T.StringType())])
+LEDGER = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("slot_ts", T.TimestampType()),
+                       T.StructField("accepted", T.LongType()), T.StructField("rejected", T.LongType()),
+                       T.StructField("batch", T.LongType())])
 
 
 def _grown_files(spark: SparkSession, table_root: str, lines: DataFrame, batch_id: int) -> DataFrame:
     """All lines so far of the feed files to which `lines` adds any.
 
-    Earlier lines are read for the slot days of the batch only.
+    Most files land whole in one batch. Earlier lines are read only if the ledger knows a file of the
+    batch, and only for the slot days of such files.
     """
     lines = lines.select("source_file", "line_no", "line",
                          F.substring("source_file", 1, 8).alias("slot_day"))
     try:
-        stored = spark.read.schema(LINE_VERSIONS).parquet(f"{table_root}/lines")
+        ledger = spark.read.schema(LEDGER).parquet(f"{table_root}/files")
     except AnalysisException:
         return lines
-    days = [r["slot_day"] for r in lines.select("slot_day").distinct().collect()]
+    known = (lines.select("source_file", "slot_day").distinct()
+             .join(ledger.filter(F.col("batch") < batch_id), "source_file", "left_semi"))
+    days = [r["slot_day"] for r in known.select("slot_day").distinct().collect()]
+    if not days:
+        return lines
+    stored = spark.read.schema(LINE_VERSIONS).parquet(f"{table_root}/lines")
     earlier = stored.filter(F.col("slot_day").isin(days) & (F.col("batch") < batch_id)).drop("batch")
     grown = lines.join(earlier, ["source_file", "line_no"], "left_anti").select("source_file").distinct()
     return (lines.unionByName(earlier).join(grown, "source_file", "left_semi")
             .dropDuplicates(["source_file", "line_no"]))
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path).select("source_file")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def store_batch(spark: SparkSession, table: str, lines: DataFrame, batch_id: int,
                 live_root: str, start_slot: str | None = None) -> None:
     """Clean one micro-batch of landed lines and write its live-table folders."""
@@ -79,16 +81,14 @@ def store_batch(spark: SparkSession, table: str, lines: DataFrame, batch_id: int
      .write.mode("overwrite").partitionBy("slot_date").parquet(f"{table_root}/records/{folder}"))
     rejected.write.mode("overwrite").parquet(f"{table_root}/rejects/{folder}")
 
-    stored = _read_or_empty(spark, f"{table_root}/records/{folder}", "source_file string")
-    quarantined = _read_or_empty(spark, f"{table_root}/rejects/{folder}", "source_file string")
+    def files_of(part: str, accepted: bool) -> DataFrame:
+        return (spark.read.schema("source_file string").parquet(f"{table_root}/{part}/{folder}")
+                .select("source_file", F.lit(accepted).alias("accepted")))
+
     per_file = (
-        stored.groupBy("source_file").agg(F.count(F.lit(1)).alias("accepted"))
-        .join(quarantined.groupBy("source_file").agg(F.count(F.lit(1)).alias("rejected")),
-              "source_file", "full")
-        .select("source_file", slot_from_file_name("source_file").alias("slot_ts"),
-                F.coalesce("accepted", F.lit(0)).alias("accepted"),
-                F.coalesce("rejected", F.lit(0)).alias("rejected"))
-    )
+        files_of("records", True).unionByName(files_of("rejects", False))
+        .groupBy("source_file").agg(F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected"))
+        .select("source_file", slot_from_file_name("source_file").alias("slot_ts"), "accepted", "rejected"))
     per_file.coalesce(1).write.mode("overwrite").parquet(f"{table_root}/files/{folder}")
 
 
@@ -144,8 +144,12 @@ def run_live_ingest(spark: SparkSession, landing: dict[str, str], work: str,
 def live_table(spark: SparkSession, live_root: str, table: str, part: str = "records"):
     """Read one live table (`records`, `rejects` or `files`) of one feed: of each feed file,
     the rows of the last batch that stored it."""
-    latest = (spark.read.parquet(f"{live_root}/{table}/files")
-              .groupBy("source_file").agg(F.max("batch").alias("batch")))
+    ledger = spark.read.schema(LEDGER).parquet(f"{live_root}/{table}/files")
+    if part == "files":
+        # One row per file and batch, so the last one is found without a join.
+        last = F.max(F.struct("batch", "slot_ts", "accepted", "rejected")).alias("last")
+        return ledger.groupBy("source_file").agg(last).select("source_file", "last.*")
+    latest = ledger.groupBy("source_file").agg(F.max("batch").alias("batch"))
     return (spark.read.parquet(f"{live_root}/{table}/{part}")
             .join(latest, ["source_file", "batch"], "left_semi"))
 
@@ -170,10 +174,11 @@ def _utc_hour(ts: str):
 
 
 def _hours_of(ledger: DataFrame) -> DataFrame:
-    return (ledger.filter(F.col("accepted") > 0)
-            .groupBy(_utc_hour("slot_ts").alias("window_start"))
-            .agg(F.sum("accepted").cast("bigint").alias("records"),
-                 F.countDistinct("source_file").alias("files")))
+    """Records, files and last batch per hour of a ledger that has one row per file."""
+    has_records = F.col("accepted") > 0
+    return (ledger.groupBy(_utc_hour("slot_ts").alias("window_start"))
+            .agg(F.sum("accepted").alias("records"), F.count_if(has_records).alias("files"), F.max("batch").alias("last_batch"))
+            .filter(F.col("files") > 0))
 
 
 def update_hourly_counts(spark: SparkSession, table: str, batch_id: int,
@@ -184,18 +189,14 @@ def update_hourly_counts(spark: SparkSession, table: str, batch_id: int,
     the ledger of every batch so far, so late or repeated files and replays of a batch
     leave the counts right.
     """
-    table_root = f"{live_root}/{table}"
-    ledger = live_table(spark, live_root, table, "files")
-    touched = (ledger.filter(F.col("batch") == batch_id)
-               .select(_utc_hour("slot_ts").alias("window_start")).distinct())
-    counts = _hours_of(ledger.withColumn("_h", _utc_hour("slot_ts"))
-                       .join(touched.withColumnRenamed("window_start", "_h"), "_h", "left_semi"))
+    counts = _hours_of(live_table(spark, live_root, table, "files")).filter(
+        (F.col("last_batch") == batch_id) & F.col("window_start").isNotNull())
     # Folders are named by UTC text: local times repeat when clocks go back.
-    (counts.withColumn("updated_by_batch", F.lit(batch_id).cast("bigint"))
-     .withColumn("hour", F.concat(F.lit("h"), slot_text("window_start")))
-     .repartition("hour").write.mode("overwrite")
+    (counts.select("window_start", "records", "files", F.col("last_batch").alias("updated_by_batch"),
+                   F.concat(F.lit("h"), slot_text("window_start")).alias("hour"))
+     .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("hour")
-     .parquet(f"{table_root}/hourly"))
+     .parquet(f"{live_root}/{table}/hourly"))
 
 
 def live_hourly_counts(spark: SparkSession, live_root: str, tables=S.TABLES) -> DataFrame:

@@ -69,6 +69,33 @@ def test_restart_repeat_and_out_of_order(spark, work):
     assert hours == expected and kept == expected
 
 
+def test_lines_of_other_files_are_not_read_again(spark, work, monkeypatch):
+    """Only a file that gains lines is merged with what was stored of it; other files, even of its day, are not."""
+    live = f"{work}/live"
+    merged = []
+    whole = L._grown_files
+
+    def noted(*args):
+        out = whole(*args)
+        merged.append("Join" in out._jdf.queryExecution().optimizedPlan().toString())
+        return out
+
+    monkeypatch.setattr(L, "_grown_files", noted)
+    # Made-up feed files: events and an unreadable line; the last file's name holds no time.
+    parts = [feed_file("20240304001500", 3), feed_file("20240304003000", 2, 10) + feed_file("20240304003000", 2, 10),
+             feed_file("20240304001500", 3) + [("20240304001500.export.CSV", 5, event_line(9, "20240304001500"))],
+             feed_file("20240304001500", 3), [("no-time.export.CSV", 1, event_line(8, "20240304001500"))]]
+    for k, rows in enumerate(parts):
+        L.store_batch(spark, "events", spark.createDataFrame(rows, LINE), k, live)
+        L.update_hourly_counts(spark, "events", k, live)
+    assert merged == [False, False, True, True, False]
+    ledger = {(r.source_file[:14], r.batch, r.accepted, r.rejected) for r in L.live_table(spark, live, "events", "files").collect()}
+    assert ledger == {("20240304001500", 2, 4, 1), ("20240304003000", 1, 2, 1), ("no-time.export", 4, 1, 0)}
+    assert L.live_table(spark, live, "events").count() == 7
+    hours = [(r.window_start, r.records, r.files) for r in L.live_hourly_counts(spark, live, ["events"]).collect()]
+    assert hours == [(dt.datetime(2024, 3, 4), 6, 2)]
+
+
 def test_session_reset_reads_from_start(spark, work):
     landing = {"events": f"{work}/landing/events"}
     rows = feed_file("20240310234500", 2) + feed_file("20240311000000", 3, 50)
